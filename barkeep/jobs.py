@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.functions.timestamps import canonical_text
+from barkeep.functions.timestamps import canonical_text, iso_datetime
 from barkeep.operators.catalog import (
     catalog, landed_responses, resolve_symbols as resolve, route_feeds as route, sized_broadcast,
     unrouted_tickers as unrouted,
@@ -256,3 +256,237 @@ def seed_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = write_history(merge.seed_table(ordered), path, sort=False)
     log.info("seed_history: %d rows written to %s", rows, path)
     return spark.read.parquet(path)
+
+
+def hourly_upsert_latest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scheduled hourly job: merge only the newest hourly run that yields bars."""
+    L = Landed.at(spark, tables_dir)
+    history = L.bar_history
+    bars = extract.hourly_bars(L)
+    runs = L.fetch_runs.select("run_id", "as_of")
+    with_bars = bars.select("run_id").distinct().join(sized_broadcast(runs), "run_id")
+    chosen = with_bars.select(F.max(F.struct("as_of", "run_id")).getField("run_id")).scalar()
+    delta = bars.where(F.col("run_id") == chosen)
+    table = merge.merge_hourly(_stored(L, "whole"), delta).select(*BAR_COLUMNS)
+    return _write_merge(
+        spark, "hourly_upsert_latest_run", table, delta, type_history(history, "mixed").select(*BAR_COLUMNS)
+    )
+
+
+# ---------------------------------------------------------------- ordering
+
+
+def _hourly_table(L: Landed) -> DataFrame:
+    return merge.merge_hourly(_stored(L, "whole"), extract.hourly_bars(L)).select(*BAR_COLUMNS)
+
+
+def sort_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The repaired (backfill) table with its 1-based stored position."""
+    table, _ = _backfill_merged(Landed.at(spark, tables_dir))
+    return number_rows(table, bar_order()).select("position", *BAR_COLUMNS)
+
+
+def latest_n_bars(spark: SparkSession, tables_dir: str, n: int = 24) -> DataFrame:
+    """The newest ``n`` bars of every series of the merged table."""
+    top = latest_n(_hourly_table(Landed.at(spark, tables_dir)), n)
+    return top.select("Instrument", "TimeFrame", "DateTime", F.col("rank").cast("int"), *PRICES, "Source")
+
+
+def lookback_bars(spark: SparkSession, tables_dir: str, period: str = "7 days") -> DataFrame:
+    """Merged bars inside the trailing period that ends at the latest run time."""
+    L = Landed.at(spark, tables_dir)
+    as_of = L.fetch_runs.select(F.max("as_of")).scalar()
+    return lookback(_hourly_table(L), as_of, period).select(*BAR_COLUMNS)
+
+
+def export_history_csv(spark: SparkSession, tables_dir: str, also_parquet: bool = False) -> DataFrame:
+    """Write the merged table as headered CSV and return what reads back."""
+    from barkeep.sources.history import read_history
+
+    L = Landed.at(spark, tables_dir)
+    table = _hourly_table(L)
+    path = scratch_path(spark, "export_csv")
+    rows = write_history(table, path, fmt="csv")
+    if also_parquet:
+        write_history(table, f"{path}_parquet")
+    log.info("export_history_csv: %d rows written to %s", rows, path)
+    back = read_history(spark, path, fmt="csv")
+    return type_history(back, "mixed").select(*BAR_COLUMNS)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def feed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars accepted per run and feed under that run kind's rules."""
+    return reports.feed_counts(extract.bars_by_kind(Landed.at(spark, tables_dir)))
+
+
+def archive_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows each whole job produces: seed_history, hourly_upsert and backfill_repair."""
+    L = Landed.at(spark, tables_dir)
+    seed = merge.seed_table(extract.seed_bars(L))
+    hourly = _hourly_table(L)
+    backfill, _ = _backfill_merged(L)
+    parts = [
+        reports.row_count(df).select(F.lit(name).alias("job"), "rows")
+        for name, df in (("seed_history", seed), ("hourly_upsert", hourly), ("backfill_repair", backfill))
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def net_bars_added(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The backfill's net change: result rows minus history rows."""
+    L = Landed.at(spark, tables_dir)
+    table, delta = _backfill_merged(L)
+    return reports.net_bars_added(L.bar_history, delta, table)
+
+
+def _run_ids(L: Landed) -> DataFrame:
+    return (
+        L.series_payloads.select("run_id")
+        .unionByName(L.quote_frames.select("run_id"))
+        .unionByName(L.quote_blocks.select("run_id"))
+        .distinct()
+    )
+
+
+def run_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch run: responses by outcome, frame responses, bars and late responses."""
+    L = Landed.at(spark, tables_dir)
+    status = pl.parse_bodies(L.series_payloads).select("run_id", "status")
+    counts = reports.feed_counts(extract.bars_by_kind(L))
+    return reports.run_health(L.fetch_runs, status, _responses(L), counts)
+
+
+def payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series responses that lost bars, with the first reason; written with raw bodies."""
+    L = Landed.at(spark, tables_dir)
+    bad = reports.payload_quarantine(reports.payload_status(L.series_payloads, L.feeds))
+    path = scratch_path(spark, "payload_quarantine")
+    bad.write.parquet(path)
+    return spark.read.parquet(path).drop("body")
+
+
+def incomplete_bars_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored and landed bars the hourly merge would discard, with what they lack."""
+    L = Landed.at(spark, tables_dir)
+    raw = L.bar_history.withColumnRenamed("DateTime", "raw_datetime")
+    stored = raw.select(
+        F.lit("history").alias("origin"), "row_seq",
+        F.lit(None).cast("long").alias("fetch_seq"), F.lit(None).cast("int").alias("pos"),
+        "Instrument", "TimeFrame", iso_datetime("raw_datetime", keep_fraction=False).alias("DateTime"),
+        "raw_datetime", *PRICES,
+    )
+    landed = extract.landed_bars(L).select(
+        F.lit("landed").alias("origin"), F.lit(None).cast("long").alias("row_seq"), "fetch_seq", "pos",
+        "Instrument", "TimeFrame", "DateTime", F.lit(None).cast("string").alias("raw_datetime"), *PRICES,
+    )
+    both = stored.unionByName(landed).withColumn("missing", missing_fields())
+    out = both.where(F.col("missing") != "").select(
+        "origin", "row_seq", "fetch_seq", "pos", "Instrument", "TimeFrame", "DateTime", "raw_datetime", "missing"
+    )
+    path = scratch_path(spark, "incomplete_bars_quarantine")
+    out.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def bar_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored bars the hourly merge replaces with different values or another vendor."""
+    L = Landed.at(spark, tables_dir)
+    old = keep_last(complete_only(_stored(L, "whole")), ["row_seq"], KEY)
+    new = _merge_hourly_with_origin(L, extract.hourly_bars(L))
+    return reports.bar_revisions(old, new)
+
+
+def damaged_bars_after_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys complete before the backfill that lack Open or Close after it."""
+    L = Landed.at(spark, tables_dir)
+    stored = _stored(L, "mixed").where(F.col("DateTime").isNotNull())
+    before = keep_last(stored, ["row_seq"], KEY)
+    after, _ = _backfill_merged(L)
+    return reports.damaged_bars(before, after)
+
+
+def duplicate_history_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys stored more than once, with copies, versions and the last row_seq."""
+    return reports.duplicate_history_keys(_stored(Landed.at(spark, tables_dir), "mixed"))
+
+
+def dst_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frame bars whose different zone offsets collapse onto one wall-clock key."""
+    return reports.dst_key_collisions(_frame_times(Landed.at(spark, tables_dir)))
+
+
+def empty_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs that landed nothing in any landed table."""
+    L = Landed.at(spark, tables_dir)
+    return reports.empty_runs(L.fetch_runs, _run_ids(L))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses that landed after a response of the same ticker from a later run."""
+    L = Landed.at(spark, tables_dir)
+    return reports.late_arrivals(_responses(L), L.fetch_runs)
+
+
+def missing_feeds_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the routed feeds it should have delivered but did not."""
+    L = Landed.at(spark, tables_dir)
+    counts = reports.feed_counts(extract.bars_by_kind(L))
+    return reports.missing_feeds(L.fetch_runs, L.feeds, counts, _responses(L), _run_ids(L))
+
+
+# ---------------------------------------------------------------- replays
+
+
+def _replay_runs_of(L: Landed, after=None) -> DataFrame:
+    runs = L.fetch_runs.where(F.col("kind").isin(HOURLY_RUN, BACKFILL_RUN))
+    if after is not None:
+        runs = runs.where(F.col("as_of") > after)
+    return runs.select("run_id", "kind", "as_of")
+
+
+def _run_bars(L: Landed, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    tagged = runs.select("run_id", F.col("kind").alias("run_kind"))
+    hourly = extract.hourly_bars(L, tagged.where(F.col("run_kind") == HOURLY_RUN))
+    backfill = extract.backfill_bars(L, tagged.where(F.col("run_kind") == BACKFILL_RUN))
+    return hourly, backfill
+
+
+def replay_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table after every hourly and backfill run, in run order, each by its own rules."""
+    from barkeep.plans.replay import replay, stored_start
+
+    L = Landed.at(spark, tables_dir)
+    _require_parseable(L.bar_history)
+    runs = _replay_runs_of(L)
+    hourly, backfill = _run_bars(L, runs)
+    return replay(stored_start(_stored(L, "mixed")), runs, hourly, backfill)
+
+
+def rebuild_from_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disaster recovery: the seed result, then every later run in order; written to a new folder."""
+    from barkeep.plans.replay import replay, seed_start
+
+    L = Landed.at(spark, tables_dir)
+    seed = complete_only(extract.seed_bars(L))
+    latest_seed = L.fetch_runs.where(F.col("kind") == "seed").select(F.max("as_of")).scalar()
+    runs = _replay_runs_of(L, after=latest_seed)
+    hourly, backfill = _run_bars(L, runs)
+    table = replay(seed_start(seed), runs, hourly, backfill)
+    path = scratch_path(spark, "rebuild_from_seed")
+    rows = write_history(table, path)
+    log.info("rebuild_from_seed: %d rows written to %s", rows, path)
+    return spark.read.parquet(path)
+
+
+def hourly_upsert_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly merge on a (TimeFrame, month)-partitioned copy, rewriting touched partitions only."""
+    from barkeep.plans.partitioned import merge_into_partitions, write_partitioned
+
+    L = Landed.at(spark, tables_dir)
+    path = scratch_path(spark, "partitioned_history")
+    write_partitioned(_stored(L, "whole"), path)
+    merge_into_partitions(spark, path, extract.hourly_bars(L))
+    return spark.read.parquet(path).select(*BAR_COLUMNS)
