@@ -490,3 +490,71 @@ def hourly_upsert_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame
     write_partitioned(_stored(L, "whole"), path)
     merge_into_partitions(spark, path, extract.hourly_bars(L))
     return spark.read.parquet(path).select(*BAR_COLUMNS)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _streams(spark: SparkSession, tables_dir: str, max_files: int | None = None):
+    from barkeep.streaming.ingest import StreamingLanded
+
+    return StreamingLanded(Landed.at(spark, tables_dir).spark, tables_dir.rstrip("/"), max_files=max_files)
+
+
+def stream_landed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalize landed responses continuously into an append-only bar log."""
+    from barkeep.streaming.ingest import landed_bar_log, run_to_end
+
+    S = _streams(spark, tables_dir)
+    root = scratch_path(spark, "stream_landed_bars")
+    run_to_end(landed_bar_log(S, f"{root}/log", f"{root}/_checkpoint"))
+    return spark.read.parquet(f"{root}/log").select(*LANDED_COLUMNS)
+
+
+def stream_payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine bad series responses (with raw bodies) as they land."""
+    from barkeep.streaming.ingest import quarantine_log, run_to_end
+
+    S = _streams(spark, tables_dir)
+    root = scratch_path(spark, "stream_payload_quarantine")
+    run_to_end(quarantine_log(S, f"{root}/quarantine", f"{root}/_checkpoint"))
+    return spark.read.parquet(f"{root}/quarantine").drop("body")
+
+
+def stream_feed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-run, per-feed bar counts kept current as responses land."""
+    from barkeep.streaming.ingest import current_counts, feed_count_log, run_to_end
+
+    S = _streams(spark, tables_dir)
+    root = scratch_path(spark, "stream_feed_counts")
+    run_to_end(feed_count_log(S, f"{root}/counts", f"{root}/_checkpoint"))
+    return current_counts(spark.read.parquet(f"{root}/counts"))
+
+
+def _stream_merge(spark: SparkSession, tables_dir: str, name: str):
+    from barkeep.streaming.ingest import hourly_delta_log, run_to_end
+    from barkeep.streaming.table import VersionedBars
+
+    L = Landed.at(spark, tables_dir)
+    base = _stored(L, "whole")
+    S = _streams(spark, tables_dir)
+    root = scratch_path(spark, name)
+    run_to_end(hourly_delta_log(S, f"{root}/delta_log", f"{root}/_checkpoint"))
+    store = VersionedBars(spark, f"{root}/table", create=True)
+    store.apply(base, spark.read.parquet(f"{root}/delta_log"))
+    return store, base
+
+
+def stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly merge applied continuously as hourly responses land."""
+    store, base = _stream_merge(spark, tables_dir, "stream_upsert")
+    return store.current(base).select(*BAR_COLUMNS)
+
+
+def stream_latest_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live board: the newest bar of every series of the continuously merged table."""
+    store, base = _stream_merge(spark, tables_dir, "stream_latest_bars")
+    board = store.board()
+    if board is None:
+        board = latest_n(base.select(*BAR_COLUMNS), 1).select("Instrument", "TimeFrame", "DateTime", *PRICES, "Source")
+    return board
