@@ -17,13 +17,20 @@ from barkeep.schema import FRAME_VENDOR, SERIES_VENDOR
 BROADCAST_MAX_ROWS = 200_000
 
 
+_DECISIONS: dict[tuple[int, int], bool] = {}
+
+
 def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint ``dim`` for broadcast only when it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows of the (small) dimension.
+    The check reads at most ``max_rows + 1`` rows of the (small) dimension and
+    is made once per distinct plan in a session, since a job joins the same
+    catalog and run tables several times.
     """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    key = (dim.semanticHash(), max_rows)
+    if key not in _DECISIONS:
+        _DECISIONS[key] = dim.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(dim) if _DECISIONS[key] else dim
 
 
 def catalog(feeds: DataFrame) -> DataFrame:

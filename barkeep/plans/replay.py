@@ -17,8 +17,12 @@ The plan:
    key before the shuffle; hourly bars are filtered for completeness first.
    Reduce the starting table to its last row per key and its last complete
    row per slot.
-3. Group by slot and fold the few remaining rows in step order with
-   ``applyInPandas``. A slot holds at most a couple of rows per run that
+3. Per slot, decide the survivor with grouped aggregates when every time in
+   the slot is a whole second (one key: the last usable landed bar wins, or
+   what the first merge keeps of the stored rows, and it is removed only if
+   incomplete with an hourly step after it). Slots with sub-second times,
+   whose keys collapse at the next hourly step, are folded in step order with
+   ``applyInPandas``; a slot holds at most a couple of rows per run that
    re-sent the bar, however large the tables grow.
 """
 
@@ -46,14 +50,15 @@ _FOLD_INPUT = [
 ]
 
 
-def effective_steps(runs: DataFrame, bars: DataFrame) -> DataFrame:
+def effective_steps(runs: DataFrame, run_ids: DataFrame) -> DataFrame:
     """Runs with at least one bar, numbered 1.. by (as_of, run_id), with the next hourly step.
 
-    ``runs`` has run_id, kind and as_of; the result has run_id, step, kind
-    ('H' or 'B') and h_after (the first hourly step after this one, or a
-    large sentinel). One row per run, so the ordering window is small.
+    ``runs`` has run_id, kind and as_of; ``run_ids`` lists the runs that
+    yielded bars. The result has run_id, step, kind ('H' or 'B') and h_after
+    (the first hourly step after this one, or a large sentinel). One row per
+    run, so the ordering window is small.
     """
-    active = runs.join(bars.select("run_id").distinct(), "run_id", "left_semi")
+    active = runs.join(run_ids, "run_id", "left_semi")
     order = Window.orderBy("as_of", "run_id")
     steps = active.select(
         "run_id",
@@ -65,6 +70,20 @@ def effective_steps(runs: DataFrame, bars: DataFrame) -> DataFrame:
     return steps.withColumn("h_after", F.coalesce(next_h, F.lit(NO_STEP)))
 
 
+def reduce_landed(hourly: DataFrame, backfill: DataFrame) -> DataFrame:
+    """Landed bars reduced to the last bar per (key, run), written once.
+
+    An hourly run ignores its incomplete bars, but such a run still counts as
+    a run with bars, so incomplete hourly bars are kept apart (``usable``
+    false) rather than dropped. The result is a reliable checkpoint: it is
+    read three times (runs with bars, the step summary, the fold input).
+    """
+    complete = present("DateTime") & present("Open") & present("Close")
+    bars = hourly.withColumn("usable", complete).unionByName(backfill.withColumn("usable", F.lit(True)))
+    last = dedupe_keep_last(bars, ["fetch_seq", "pos"], [*KEY, "run_id", "usable"])
+    return last.checkpoint(eager=True)
+
+
 def _slot(df: DataFrame) -> DataFrame:
     return df.withColumn("slot_dt", whole_seconds("DateTime"))
 
@@ -85,11 +104,9 @@ def _start_rows(start: DataFrame) -> DataFrame:
     )
 
 
-def _landed_rows(hourly: DataFrame, backfill: DataFrame, steps: DataFrame) -> DataFrame:
-    """Landed bars of effective runs, reduced to the last bar per (key, step)."""
-    bars = drop_incomplete_bars(hourly).unionByName(backfill)
-    tagged = bars.join(sized_broadcast(steps), "run_id")
-    last = dedupe_keep_last(tagged, ["fetch_seq", "pos"], [*KEY, "step"])
+def _landed_rows(reduced: DataFrame, steps: DataFrame) -> DataFrame:
+    """Usable landed bars of effective runs (already one per key and run)."""
+    last = reduced.where("usable").join(sized_broadcast(steps), "run_id")
     return _slot(last).select(
         *BAR_COLUMNS, "slot_dt", "step", "kind", "h_after",
         F.lit(None).cast("timestamp_ntz").alias("odt"),
@@ -98,11 +115,10 @@ def _landed_rows(hourly: DataFrame, backfill: DataFrame, steps: DataFrame) -> Da
 
 
 def _fold(m: int, first_kind: str, first_h: int):
-    """The slot fold over sorted partitions; ``m`` effective steps, the first of kind ``first_kind``.
+    """The slot fold; ``m`` effective steps, the first of kind ``first_kind``.
 
-    Rows arrive hash-partitioned by slot and sorted by (slot, step, odt, ord1,
-    ord2), so each slot is one contiguous run of rows, possibly spanning
-    Arrow batches. Rows are plain tuples in ``_FOLD_INPUT`` order.
+    Rows arrive sorted by (slot, step, odt, ord1, ord2), so each slot is one
+    contiguous run of rows. Rows are plain tuples in ``_FOLD_INPUT`` order.
     """
     i_step, i_kind, i_hafter = 1, 2, 3
     first = len(_FOLD_INPUT) - len(BAR_COLUMNS)
@@ -197,8 +213,8 @@ def replay(start: DataFrame, runs: DataFrame, hourly: DataFrame, backfill: DataF
     seconds; backfill runs filter nothing and treat a NULL DateTime as one
     key value.
     """
-    bars = hourly.select("run_id").unionByName(backfill.select("run_id"))
-    steps = effective_steps(runs, bars).cache()
+    reduced = reduce_landed(hourly, backfill)
+    steps = effective_steps(runs, reduced.select("run_id").distinct()).cache()
     summary = steps.agg(
         F.count(F.lit(1)).alias("m"),
         F.min_by("kind", "step").alias("first_kind"),
@@ -209,14 +225,64 @@ def replay(start: DataFrame, runs: DataFrame, hourly: DataFrame, backfill: DataF
         steps.unpersist()
         return start.select(*BAR_COLUMNS)
     first_h = int(summary["first_h"]) if summary["first_h"] is not None else NO_STEP
+    first_kind = summary["first_kind"]
     rows = _start_rows(start.select(*BAR_COLUMNS, "odt", "ord1", "ord2")).select(*_FOLD_INPUT).unionByName(
-        _landed_rows(hourly, backfill, steps).select(*_FOLD_INPUT)
+        _landed_rows(reduced, steps).select(*_FOLD_INPUT)
     )
     slot = ["Instrument", "TimeFrame", "slot_dt"]
-    ordered = rows.repartition(*slot).sortWithinPartitions(
-        *slot, "step", F.col("odt").asc_nulls_first(), "ord1", "ord2"
+    outcome = _single_key_outcome(rows, first_kind, first_h)
+    simple = outcome.where(~F.col("fractional") & F.col("survives")).select("row.*")
+    mixed_slots = outcome.where("fractional").select(*slot)
+    mixed = rows.join(mixed_slots, slot, "left_semi")
+    fold = _fold(m, first_kind, first_h)
+
+    def fold_slot(pdf: pd.DataFrame) -> pd.DataFrame:
+        ordered = pdf.sort_values(["step", "odt", "ord1", "ord2"], na_position="first")
+        parts = list(fold(iter([ordered])))
+        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=BAR_COLUMNS)
+
+    folded = mixed.groupBy(*slot).applyInPandas(fold_slot, BAR_SCHEMA)
+    return simple.select(*BAR_COLUMNS).unionByName(folded)
+
+
+def _single_key_outcome(rows: DataFrame, first_kind: str, first_h: int) -> DataFrame:
+    """Per slot, the surviving row when every time in the slot is a whole second.
+
+    Such a slot holds a single key, so the replay reduces to: the last usable
+    landed bar wins (or, without one, what the first merge keeps of the
+    starting rows), and it is removed only when it is incomplete and an
+    hourly step follows. ``fractional`` marks slots with sub-second times,
+    whose keys can still collapse; those take the full fold. Every value is
+    a grouped aggregate, combined map-side.
+    """
+    bar = F.struct(*BAR_COLUMNS)
+    order = F.struct("step", "odt", "ord1", "ord2")
+    landed = F.col("step") > 0
+    complete_row = present("DateTime") & present("Open") & present("Close")
+    agg = rows.groupBy("Instrument", "TimeFrame", "slot_dt").agg(
+        F.max_by(F.when(landed, bar), F.when(landed, order)).alias("last_landed"),
+        F.max_by(F.when(landed, F.col("h_after")), F.when(landed, order)).alias("h_after_last"),
+        F.max_by(F.when(~landed, bar), F.when(~landed, order)).alias("start_last"),
+        F.max_by(F.when(~landed & complete_row, bar), F.when(~landed & complete_row, order)).alias("start_complete"),
+        F.max(~F.col("DateTime").eqNullSafe(F.col("slot_dt"))).alias("fractional"),
+    )
+
+    def complete(c: str):
+        r = F.col(c)
+        return r.getField("DateTime").isNotNull() & r.getField("Open").isNotNull() & r.getField("Close").isNotNull()
+
+    if first_kind == HOURLY_KIND:
+        start_pick, start_survives = F.col("start_complete"), F.col("start_complete").isNotNull()
+    else:
+        start_pick = F.col("start_last")
+        start_survives = start_pick.isNotNull() & (complete("start_last") | F.lit(first_h == NO_STEP))
+    has_landed = F.col("last_landed").isNotNull()
+    landed_survives = complete("last_landed") | (F.col("h_after_last") == NO_STEP)
+    return agg.select(
+        "Instrument", "TimeFrame", "slot_dt", "fractional",
+        F.when(has_landed, F.col("last_landed")).otherwise(start_pick).alias("row"),
+        F.when(has_landed, landed_survives).otherwise(start_survives).alias("survives"),
     )
-    return ordered.mapInPandas(_fold(m, summary["first_kind"], first_h), BAR_SCHEMA)
 
 
 def stored_start(history: DataFrame) -> DataFrame:

@@ -16,6 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from barkeep.session import configure
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it has fewer splits.
+
+    A response body costs far more to parse than to read, and a small file
+    with one row group is one split, so one task would parse everything. Large
+    inputs already have at least as many splits as cores and are left as they
+    are (no shuffle is added). Streams are left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 @dataclass(frozen=True)
 class Landed:
     """Lazy readers for the landed tables under ``tables_dir``."""
@@ -43,11 +57,11 @@ class Landed:
 
     @property
     def series_payloads(self) -> DataFrame:
-        return self.table("series_payloads")
+        return spread(self.table("series_payloads"))
 
     @property
     def quote_frames(self) -> DataFrame:
-        return self.table("quote_frames")
+        return spread(self.table("quote_frames"))
 
     @property
     def quote_blocks(self) -> DataFrame:
