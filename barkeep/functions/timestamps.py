@@ -19,6 +19,8 @@ ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
 MONTH_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:(\d{2}))?$"
 # Text before a trailing zone offset (+HH:MM, -HHMM or Z).
 OFFSET_SUFFIX = r"^(.*?)(([+-])(\d{2}):?(\d{2})|Z)?$"
+# The trailing zone offset alone.
+OFFSET_ONLY = r"(Z|[+-]\d{2}:?\d{2})$"
 
 
 def _col(c: Column | str) -> Column:
@@ -81,7 +83,7 @@ def whole_seconds(c: Column | str) -> Column:
 def strip_offset(c: Column | str, keep_fraction: bool = True) -> Column:
     """Wall-clock time written before a zone offset, not converted to UTC."""
     c = _col(c)
-    return iso_datetime(F.regexp_extract(c, OFFSET_SUFFIX, 1), keep_fraction=keep_fraction)
+    return iso_datetime(F.regexp_replace(c, OFFSET_ONLY, ""), keep_fraction=keep_fraction)
 
 
 def offset_minutes(c: Column | str) -> Column:
