@@ -228,14 +228,28 @@ def hourly_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every backfill run's bars with no completeness filter; log net bars added."""
+    """Merge every backfill run's bars with no completeness filter; log net bars added.
+
+    Stored and landed rows are counted by observations on the write itself,
+    so reporting the net change costs no extra pass over either input.
+    """
+    from pyspark.sql import Observation
+
     L = Landed.at(spark, tables_dir)
     history = L.bar_history
     _require_parseable(history)
-    table, delta = _backfill_merged(L)
-    out = _write_merge(spark, "backfill_repair", table, delta, type_history(history, "mixed").select(*BAR_COLUMNS))
-    log.info("backfill_repair: net bars added %s", reports.net_bars_added(history, delta, out).first())
-    return out
+    seen = Observation("backfill_inputs")
+    stored = _stored(L, "mixed").observe(seen, F.count(F.lit(1)).alias("history_rows"))
+    delta = extract.backfill_bars(L)
+    if delta.isEmpty():
+        log.info("backfill_repair: no bar fetched; stored table left untouched")
+        return type_history(history, "mixed").select(*BAR_COLUMNS)
+    table = merge.merge_backfill(stored, delta).select(*BAR_COLUMNS)
+    path = scratch_path(spark, "backfill_repair")
+    rows = write_history(table, path)
+    log.info("backfill_repair: %d rows written to %s; net bars added %d", rows, path,
+             rows - seen.get.get("history_rows", 0))
+    return spark.read.parquet(path)
 
 
 def seed_history(spark: SparkSession, tables_dir: str) -> DataFrame:

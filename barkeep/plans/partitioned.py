@@ -17,6 +17,15 @@ from barkeep.plans.merge import merge_hourly
 from barkeep.schema import BAR_COLUMNS
 
 PARTITIONS = ["TimeFrame", "month"]
+# Files per partition directory: rows of one (TimeFrame, month) are spread
+# over this many writers by a hash of the key, so an instrument holding a
+# large share of a month does not make one task write it all.
+WRITERS_PER_PARTITION = 16
+
+
+def _spread(df: DataFrame) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("Instrument", "DateTime"), F.lit(WRITERS_PER_PARTITION))
+    return df.repartition(*PARTITIONS, bucket)
 
 
 def month_of(c: str = "DateTime"):
@@ -29,7 +38,7 @@ def write_partitioned(bars: DataFrame, path: str) -> None:
     (
         bars.where(F.col("DateTime").isNotNull())
         .withColumn("month", month_of())
-        .repartition(*PARTITIONS)
+        .transform(_spread)
         .write.partitionBy(*PARTITIONS)
         .parquet(path)
     )
@@ -53,6 +62,6 @@ def merge_into_partitions(spark: SparkSession, path: str, delta: DataFrame) -> N
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        merged.repartition(*PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
+        _spread(merged).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

@@ -28,8 +28,6 @@ The plan:
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,7 +36,7 @@ from barkeep.functions.timestamps import whole_seconds
 from barkeep.operators.catalog import sized_broadcast
 from barkeep.operators.dedupe import dedupe_keep_last
 from barkeep.operators.filters import drop_incomplete_bars, present
-from barkeep.schema import BACKFILL_RUN, BAR_COLUMNS, BAR_SCHEMA, HOURLY_RUN, KEY, PRICES
+from barkeep.schema import BAR_COLUMNS, BAR_SCHEMA, HOURLY_RUN, KEY
 
 NO_STEP = 2**31 - 1
 HOURLY_KIND = "H"
@@ -296,5 +294,3 @@ def seed_start(seed: DataFrame) -> DataFrame:
     """A seed result as replay start: stored order is key, then arrival."""
     return seed.withColumns({"odt": F.col("DateTime"), "ord1": F.col("fetch_seq"), "ord2": F.col("pos").cast("long")})
 
-
-__all__ = ["BACKFILL_RUN", "PRICES", "present", "replay", "seed_start", "stored_start"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from barkeep.functions.timestamps import OFFSET_SUFFIX, offset_minutes, strip_offset, utc_from_offset
 from barkeep.operators.catalog import catalog, sized_broadcast
 from barkeep.operators.filters import present
-from barkeep.schema import BAR_COLUMNS, HOURLY, KEY, PRICES, SEED, SERIES_VENDOR
+from barkeep.schema import HOURLY, KEY, PRICES, SEED, SERIES_VENDOR
 from barkeep.sources.payloads import ACCEPTED, EMPTY, NO_VALUES, UNPARSEABLE, with_bar_maps
 
 FEED_GROUP = ["run_id", "Instrument", "TimeFrame", "Source"]
@@ -220,9 +220,3 @@ def damaged_bars(before: DataFrame, after: DataFrame) -> DataFrame:
     bad = after.where(~(present("Open") & present("Close")))
     return bad.join(good, KEY, "left_semi").select(*KEY, *PRICES, "Source")
 
-
-__all__ = [
-    "BAR_COLUMNS", "bar_revisions", "damaged_bars", "dst_key_collisions", "duplicate_history_keys",
-    "empty_runs", "feed_counts", "late_arrivals", "missing_feeds", "net_bars_added", "payload_quarantine",
-    "payload_status", "row_count", "run_health", "strip_timezone_audit",
-]
