@@ -96,7 +96,9 @@ def _start_rows(start: DataFrame) -> DataFrame:
     order = ["odt", "ord1", "ord2"]
     last_per_key = dedupe_keep_last(start, order, KEY)
     last_complete = dedupe_keep_last(_slot(drop_incomplete_bars(start)), order, ["Instrument", "TimeFrame", "slot_dt"])
-    both = _slot(last_per_key).unionByName(last_complete).distinct()
+    # A row can be both; the aggregates and the fold tolerate the repeat, so
+    # no distinct (and no extra shuffle) is needed.
+    both = _slot(last_per_key).unionByName(last_complete)
     return both.withColumns(
         {"step": F.lit(0), "kind": F.lit(None).cast("string"), "h_after": F.lit(None).cast("int")}
     )
