@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.functions.timestamps import canonical_text, iso_datetime
+from barkeep.functions.timestamps import canonical_text, iso_datetime, mixed_datetime
 from barkeep.operators.catalog import (
     catalog, landed_responses, resolve_symbols as resolve, route_feeds as route, sized_broadcast,
     unrouted_tickers as unrouted,
@@ -32,6 +32,7 @@ from barkeep.schema import (
 from barkeep.session import scratch_path
 from barkeep.sources import payloads as pl
 from barkeep.sources.history import import_history as type_history
+from barkeep.sources.history import read_history
 from barkeep.sources.landed import Landed
 from barkeep.sources.quotes import flatten_quote_blocks as blocks_to_bars
 from barkeep.sources.quotes import read_quote_frames as frames_to_bars
@@ -188,8 +189,8 @@ def union_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _require_parseable(history: DataFrame) -> None:
     """Fail before any write when a stored DateTime is neither ISO nor month-first."""
-    bad = type_history(history.withColumnRenamed("DateTime", "_raw").withColumn("DateTime", F.col("_raw")), "mixed")
-    offender = bad.where(F.col("_raw").isNotNull() & F.col("DateTime").isNull()).select("_raw").limit(1).collect()
+    text = F.col("DateTime").cast("string")
+    offender = history.where(text.isNotNull() & mixed_datetime(text).isNull()).select(text).limit(1).collect()
     if offender:
         raise ValueError(f"unparseable DateTime in stored table: {offender[0][0]!r}")
 
@@ -315,8 +316,6 @@ def lookback_bars(spark: SparkSession, tables_dir: str, period: str = "7 days")
 
 def export_history_csv(spark: SparkSession, tables_dir: str, also_parquet: bool = False) -> DataFrame:
     """Write the merged table as headered CSV and return what reads back."""
-    from barkeep.sources.history import read_history
-
     L = Landed.at(spark, tables_dir)
     table = _hourly_table(L)
     path = scratch_path(spark, "export_csv")
@@ -510,9 +509,10 @@ def hourly_upsert_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _streams(spark: SparkSession, tables_dir: str, max_files: int | None = None):
+    from barkeep.session import configure
     from barkeep.streaming.ingest import StreamingLanded
 
-    return StreamingLanded(Landed.at(spark, tables_dir).spark, tables_dir.rstrip("/"), max_files=max_files)
+    return StreamingLanded(configure(spark), tables_dir.rstrip("/"), max_files=max_files)
 
 
 def stream_landed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
