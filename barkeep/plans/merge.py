@@ -68,3 +68,13 @@ def merge_backfill(history: DataFrame, delta: DataFrame) -> DataFrame:
 def seed_table(bars: DataFrame) -> DataFrame:
     """The seed result: bars with Close, DateTime and Open; repeated keys kept."""
     return drop_incomplete_bars(drop_missing_close(bars)).select(*BAR_COLUMNS)
+
+
+def incremental_upsert(history: DataFrame, delta: DataFrame) -> DataFrame:
+    """The hourly merge under its pipeline name (see :func:`merge_hourly`)."""
+    return merge_hourly(history, delta)
+
+
+def backfill_repair(history: DataFrame, delta: DataFrame) -> DataFrame:
+    """The backfill merge under its pipeline name (see :func:`merge_backfill`)."""
+    return merge_backfill(history, delta)

@@ -162,3 +162,13 @@ def series_bars(
         iso_datetime(F.col("m").getItem("datetime"), keep_fraction=keep_fraction).alias("DateTime"),
         *[price_from_text(F.col("m").getItem(p.lower())).alias(p) for p in ("Open", "High", "Low", "Close")],
     )
+
+
+def isolate_bad_payloads(payloads: DataFrame, mode: str) -> DataFrame:
+    """Confine a malformed bar to its own response.
+
+    ``atomic`` drops every bar of a response whose timestamps are not all ISO
+    (as a seed does); ``prefix`` keeps the bars before the first malformed one
+    (as the hourly and backfill merges do). See :func:`series_bars`.
+    """
+    return series_bars(payloads, mode)

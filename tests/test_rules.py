@@ -168,3 +168,28 @@ def test_csv_round_trip_keeps_nulls_and_format(spark):
     assert lines[1].value.startswith("2024-01-02 09:00:00,1.0,,")
     back = import_history(read_history(spark, path, "csv"), "mixed").select(*BAR_COLUMNS)
     assert sorted(back.collect()) == sorted(h.collect())
+
+
+def test_column_transforms(spark):
+    from barkeep.operators.columns import (
+        canonical_timestamps, coerce_prices, enforce_bar_types, parse_timestamps, project_bars, strip_timezone,
+        tag_provenance,
+    )
+
+    raw = spark.createDataFrame(
+        [("2024-01-02T09:00:00.500", "1.5", "x", "NaN", "2", "extra")],
+        "DateTime string, Open string, High string, Low string, Close string, Volume string",
+    )
+    tagged = tag_provenance(raw, "EURUSD", "1h", "TwelveData")
+    assert project_bars(tagged).columns == BAR_COLUMNS
+    r = coerce_prices(tagged).first()
+    assert (r.Open, r.High, r.Low, r.Close) == (1.5, None, None, 2.0)
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        enforce_bar_types(tagged).collect()
+    assert str(parse_timestamps(raw, keep_fraction=False).first().DateTime) == "2024-01-02 09:00:00"
+    assert parse_timestamps(raw.withColumn("DateTime", F.lit("junk")), errors="coerce").first().DateTime is None
+    with pytest.raises(Exception, match="unparseable DateTime"):
+        parse_timestamps(raw.withColumn("DateTime", F.lit("junk"))).collect()
+    assert canonical_timestamps(raw).first().DateTime == "2024-01-02 09:00:00"
+    zoned = raw.withColumn("DateTime", F.lit("2024-10-14 09:00:00-04:00"))
+    assert str(strip_timezone(zoned).first().DateTime) == "2024-10-14 09:00:00"
