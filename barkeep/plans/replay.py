@@ -14,9 +14,8 @@ The plan:
    ``(as_of, run_id)``; for each, note the next hourly step after it. This is
    one row per run.
 2. Reduce landed bars to the last bar per (key, run) with a partial top-1 per
-   key before the shuffle; hourly bars are filtered for completeness first.
-   Reduce the starting table to its last row per key and its last complete
-   row per slot.
+   key before the shuffle, and write that once; incomplete hourly bars are
+   kept apart so that a run with only such bars still counts.
 3. Per slot, decide the survivor with grouped aggregates when every time in
    the slot is a whole second (one key: the last usable landed bar wins, or
    what the first merge keeps of the stored rows, and it is removed only if
@@ -87,21 +86,24 @@ def _slot(df: DataFrame) -> DataFrame:
 
 
 def _start_rows(start: DataFrame) -> DataFrame:
-    """The starting table reduced to what any merge can still pick.
+    """Starting rows in fold layout (step 0), with their slot."""
+    return _slot(start).withColumns(
+        {"step": F.lit(0), "kind": F.lit(None).cast("string"), "h_after": F.lit(None).cast("int")}
+    ).select(*_FOLD_INPUT)
+
 
-    ``start`` carries odt, ord1 and ord2 (its own row order). A first
-    backfill step keeps the last row per key; a first hourly step keeps the
-    last complete row per slot. Nothing else can survive the first merge.
+def _reduce_start(rows: DataFrame) -> DataFrame:
+    """Starting rows reduced to what the first merge can still pick.
+
+    A first backfill step keeps the last row per key; a first hourly step
+    keeps the last complete row per slot. Only the (rare) slots that take the
+    full fold are reduced this way; a row that is both appears twice, which
+    the fold tolerates.
     """
     order = ["odt", "ord1", "ord2"]
-    last_per_key = dedupe_keep_last(start, order, KEY)
-    last_complete = dedupe_keep_last(_slot(drop_incomplete_bars(start)), order, ["Instrument", "TimeFrame", "slot_dt"])
-    # A row can be both; the aggregates and the fold tolerate the repeat, so
-    # no distinct (and no extra shuffle) is needed.
-    both = _slot(last_per_key).unionByName(last_complete)
-    return both.withColumns(
-        {"step": F.lit(0), "kind": F.lit(None).cast("string"), "h_after": F.lit(None).cast("int")}
-    )
+    last_per_key = dedupe_keep_last(rows, order, KEY)
+    last_complete = dedupe_keep_last(drop_incomplete_bars(rows), order, ["Instrument", "TimeFrame", "slot_dt"])
+    return last_per_key.unionByName(last_complete)
 
 
 def _landed_rows(reduced: DataFrame, steps: DataFrame) -> DataFrame:
@@ -226,14 +228,20 @@ def replay(start: DataFrame, runs: DataFrame, hourly: DataFrame, backfill: DataF
         return start.select(*BAR_COLUMNS)
     first_h = int(summary["first_h"]) if summary["first_h"] is not None else NO_STEP
     first_kind = summary["first_kind"]
-    rows = _start_rows(start.select(*BAR_COLUMNS, "odt", "ord1", "ord2")).select(*_FOLD_INPUT).unionByName(
-        _landed_rows(reduced, steps).select(*_FOLD_INPUT)
-    )
     slot = ["Instrument", "TimeFrame", "slot_dt"]
+    start_rows = _start_rows(start.select(*BAR_COLUMNS, "odt", "ord1", "ord2"))
+    landed_rows = _landed_rows(reduced, steps).select(*_FOLD_INPUT)
+    rows = start_rows.unionByName(landed_rows)
+    # Whole-second slots: one grouped aggregate, combined map-side, over the
+    # full tables. This is the only shuffle of the stored table.
     outcome = _single_key_outcome(rows, first_kind, first_h)
     simple = outcome.where(~F.col("fractional") & F.col("survives")).select("row.*")
-    mixed_slots = outcome.where("fractional").select(*slot)
-    mixed = rows.join(mixed_slots, slot, "left_semi")
+    # Slots with sub-second times are found with a filter, reduced and folded.
+    sub_second = ~F.col("DateTime").eqNullSafe(F.col("slot_dt"))
+    mixed_slots = sized_broadcast(rows.where(sub_second).select(*slot).distinct())
+    mixed = _reduce_start(start_rows.join(mixed_slots, slot, "left_semi")).unionByName(
+        landed_rows.join(mixed_slots, slot, "left_semi")
+    )
     fold = _fold(m, first_kind, first_h)
 
     def fold_slot(pdf: pd.DataFrame) -> pd.DataFrame:
