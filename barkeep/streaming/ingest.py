@@ -71,8 +71,13 @@ def quarantine_log(landed: StreamingLanded, path: str, checkpoint: str, **kw) ->
 
 
 def hourly_delta_log(landed: StreamingLanded, path: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Append the bars of hourly runs, extracted under the hourly rules, as they land."""
-    bars = extract.hourly_bars(landed).select(*extract.LANDED_COLUMNS)
+    """Append the bars of hourly runs, extracted under the hourly rules, as they land.
+
+    ``batch_ts`` is the micro-batch's timestamp (``current_timestamp()`` is
+    fixed per micro-batch in a streaming query), so the log keeps which rows
+    arrived together and in which order the batches came.
+    """
+    bars = extract.hourly_bars(landed).select(*extract.LANDED_COLUMNS, F.current_timestamp().alias("batch_ts"))
     return append_to(bars, path, checkpoint, **kw)
 
 

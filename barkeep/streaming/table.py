@@ -1,11 +1,12 @@
 """A versioned bar table advanced from an append-only delta log.
 
-Each version is written to its own folder; a version becomes current only
+The log holds the bars of each micro-batch under its ``batch_ts``. Every
+batch with bars becomes one version: the current table merged with that
+batch's bars, written to its own folder. A version becomes current only
 after its row is appended to the ``_commits`` table, which records the
-folder, the last ``fetch_seq`` it includes and its live board. A failed
-apply leaves an uncommitted folder that readers never see, and applying the
-same log rows again changes nothing, because the hourly merge is idempotent
-and rows up to the committed ``fetch_seq`` are skipped.
+folder, the batch it includes and its live board. A failed apply leaves an
+uncommitted folder that readers never see, and a batch is never applied
+twice because batches up to the committed one are skipped.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from barkeep.sources.sinks import write_history
 class VersionedBars:
     """Bar table versions under ``root`` with an append-only commit table."""
 
-    COMMIT_SCHEMA = "version long, upto long, path string, board string"
+    COMMIT_SCHEMA = "version long, batch_ts timestamp, path string, board string"
 
     def __init__(self, spark: SparkSession, root: str, create: bool = False):
         """Open the store at ``root``; ``create=True`` starts a new, empty one."""
@@ -48,21 +49,25 @@ class VersionedBars:
         return None if c is None else self.spark.read.parquet(c["board"])
 
     def apply(self, base: DataFrame, log: DataFrame) -> bool:
-        """Merge log rows newer than the last commit into a new version.
+        """Apply every logged batch newer than the last commit, one version per batch.
 
         ``base`` is the stored table (with ``row_seq``) used before the first
-        commit. Returns False, writing nothing, when no new bar is in the log.
+        commit. Returns False, writing nothing, when no new batch has bars.
+        The batch list is one row per micro-batch.
         """
         c = self.latest_commit()
-        upto = None if c is None else c["upto"]
-        new = log if upto is None else log.where(F.col("fetch_seq") > F.lit(upto))
-        bound = new.agg(F.max("fetch_seq")).first()[0]
-        if bound is None:
-            return False
+        pending = log if c is None else log.where(F.col("batch_ts") > F.lit(c["batch_ts"]))
+        batches = [r[0] for r in pending.select("batch_ts").distinct().orderBy("batch_ts").collect()]
+        for batch_ts in batches:
+            self._apply_batch(base, log.where(F.col("batch_ts") == F.lit(batch_ts)), batch_ts)
+        return bool(batches)
+
+    def _apply_batch(self, base: DataFrame, bars: DataFrame, batch_ts) -> None:
+        c = self.latest_commit()
         current = base if c is None else self.spark.read.parquet(c["path"]).withColumn(
             "row_seq", F.lit(None).cast("long")
         )
-        merged = merge_hourly(current, new).select(*BAR_COLUMNS).withColumn("row_seq", F.lit(None).cast("long"))
+        merged = merge_hourly(current, bars).select(*BAR_COLUMNS).withColumn("row_seq", F.lit(None).cast("long"))
         version = 1 if c is None else c["version"] + 1
         tag = f"{version:06d}-{uuid.uuid4().hex[:8]}"
         path, board = f"{self.root}/v{tag}", f"{self.root}/board-v{tag}"
@@ -70,8 +75,7 @@ class VersionedBars:
         written = self.spark.read.parquet(path)
         top = latest_n_bars(written, 1).select("Instrument", "TimeFrame", "DateTime", *PRICES, "Source")
         top.write.parquet(board)
-        row = [(version, int(bound), path, board)]
-        self.spark.createDataFrame(row, self.COMMIT_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.commits_path)
-        return True
+        row = [(version, batch_ts, path, board)]
+        self.spark.createDataFrame(row, self.COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.commits_path
+        )

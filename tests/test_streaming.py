@@ -101,6 +101,8 @@ def test_streams_survive_restarts_and_equal_batch(spark, landing):
         jobs.hourly_upsert(spark, d).collect()
     )
     assert norm_rows(store.board().collect()) == norm_rows(jobs.stream_latest_bars(spark, d).collect())
+    # One version per micro-batch that carried bars, over two waves of one file per source.
+    assert spark.read.parquet(f"{out}/table/_commits").count() >= 2
 
 
 def test_versioned_table_apply_is_idempotent(spark, landing):
