@@ -31,13 +31,37 @@ def read_history(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
         raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
         typed = raw.withColumns({p: F.col(p).cast("double") for p in PRICES if p in raw.columns})
         if "row_seq" not in typed.columns:
-            typed = typed.withColumn("row_seq", F.monotonically_increasing_id())
+            typed = with_line_order(typed)
+        else:
+            typed = typed.withColumn("row_seq", F.col("row_seq").cast("long"))
         return typed
     if fmt == "parquet":
         return spark.read.parquet(path)
     raise ValueError(f"unsupported history format {fmt!r}")
 
 
+def with_line_order(scan: DataFrame) -> DataFrame:
+    """Add ``row_seq``: the 1-based line position across all files of a text scan.
+
+    Files are ordered by path (Spark names the parts of one write in order),
+    lines within a file by the start of their split and their ordinal in it.
+    The ordinal comes from ``monotonically_increasing_id`` evaluated at the
+    scan, and the positions from a range-partitioned numbering, so no single
+    task sees the whole table.
+    """
+    from barkeep.operators.ordering import number_rows
+
+    tagged = scan.withColumns(
+        {
+            "_file": F.col("_metadata.file_path"),
+            "_block": F.col("_metadata.file_block_start"),
+            "_line": F.monotonically_increasing_id(),
+        }
+    )
+    numbered = number_rows(tagged, [F.col("_file"), F.col("_block"), F.col("_line")], name="row_seq")
+    return numbered.drop("_file", "_block", "_line")
+
+
 def import_history(history: DataFrame, mode: str = "mixed") -> DataFrame:
     """Type the DateTime text of the stored table; nothing is dropped or merged.
 

@@ -193,3 +193,23 @@ def test_column_transforms(spark):
     assert canonical_timestamps(raw).first().DateTime == "2024-01-02 09:00:00"
     zoned = raw.withColumn("DateTime", F.lit("2024-10-14 09:00:00-04:00"))
     assert str(strip_timezone(zoned).first().DateTime) == "2024-10-14 09:00:00"
+
+
+def test_csv_import_recovers_line_order_across_files_and_splits(spark):
+    # Made-up stored rows: one key repeated with a marker in Close giving its line number.
+    rows = [(i, T, 1.0, 1.0, 1.0, float(i), "A", "1h", "yfinance") for i in range(60)]
+    h = spark.createDataFrame(rows, HIST).drop("row_seq")
+    path = tempfile.mkdtemp(prefix="barkeep-lines-") + "/csv"
+    h.coalesce(1).orderBy("Close").repartitionByRange(3, "Close").sortWithinPartitions("Close").write.option(
+        "header", True
+    ).csv(path)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        back = read_history(spark, path, "csv")
+        order = [r.Close for r in back.orderBy("row_seq").collect()]
+        last = merge_hourly(import_history(back, "whole"), delta(spark, [])).first()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert order == [float(i) for i in range(60)]
+    assert last.Close == 59.0
