@@ -496,13 +496,13 @@ def rebuild_from_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_upsert_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly merge on a (TimeFrame, month)-partitioned copy, rewriting touched partitions only."""
-    from barkeep.plans.partitioned import merge_into_partitions, write_partitioned
+    from barkeep.plans.partitioned import merge_into_partitions, read_partitioned, write_partitioned
 
     L = Landed.at(spark, tables_dir)
     path = scratch_path(spark, "partitioned_history")
     write_partitioned(_stored(L, "whole"), path)
     merge_into_partitions(spark, path, extract.hourly_bars(L))
-    return spark.read.parquet(path).select(*BAR_COLUMNS)
+    return read_partitioned(spark, path).select(*BAR_COLUMNS)
 
 
 # ---------------------------------------------------------------- streaming

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.plans.merge import merge_hourly
-from barkeep.schema import BAR_COLUMNS
+from barkeep.schema import BAR_COLUMNS, BAR_SCHEMA
 
 PARTITIONS = ["TimeFrame", "month"]
 # Files per partition directory: rows of one (TimeFrame, month) are spread
@@ -33,17 +33,25 @@ def month_of(c: str = "DateTime"):
     return F.substring(F.col(c).cast("string"), 1, 7)
 
 
+TOMBSTONE = "_tombstone"
+
+
 def write_partitioned(bars: DataFrame, path: str) -> None:
     """Store bars partitioned by TimeFrame and month (rows with NULL DateTime are left out)."""
     (
         bars.where(F.col("DateTime").isNotNull())
-        .withColumn("month", month_of())
+        .withColumns({"month": month_of(), TOMBSTONE: F.lit(False)})
         .transform(_spread)
         .write.partitionBy(*PARTITIONS)
         .parquet(path)
     )
 
 
+def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """The stored rows of a partitioned table (partition columns kept, tombstones dropped)."""
+    return spark.read.parquet(path).where(~F.col(TOMBSTONE)).drop(TOMBSTONE)
+
+
 def merge_into_partitions(spark: SparkSession, path: str, delta: DataFrame) -> None:
     """Rewrite only the partitions that receive landed bars, in place.
 
@@ -53,12 +61,20 @@ def merge_into_partitions(spark: SparkSession, path: str, delta: DataFrame) -> N
     """
     delta = delta.where(F.col("DateTime").isNotNull()).withColumn("month", month_of())
     touched = delta.select(*PARTITIONS).distinct()
-    stored = spark.read.parquet(path).join(touched, PARTITIONS, "left_semi")
+    stored = read_partitioned(spark, path).join(touched, PARTITIONS, "left_semi")
     merged = merge_hourly(stored.drop("month"), delta.drop("month")).withColumns(
-        {"month": month_of(), "row_seq": F.lit(None).cast("long")}
+        {"month": month_of(), "row_seq": F.lit(None).cast("long"), TOMBSTONE: F.lit(False)}
+    )
+    # A touched partition left without rows gets one tombstone row, so the
+    # overwrite replaces its old files instead of leaving them in place.
+    emptied = touched.join(merged.select(*PARTITIONS).distinct(), PARTITIONS, "left_anti")
+    tombstones = emptied.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in BAR_SCHEMA.fields if f.name != "TimeFrame"],
+        "TimeFrame", "month", F.lit(None).cast("long").alias("row_seq"), F.lit(True).alias(TOMBSTONE),
     )
+    columns = [*BAR_COLUMNS, "row_seq", "month", TOMBSTONE]
     # Materialize before overwriting: the rewrite reads the partitions it replaces.
-    merged = merged.select(*BAR_COLUMNS, "row_seq", "month").checkpoint(eager=True)
+    merged = merged.select(*columns).unionByName(tombstones.select(*columns)).checkpoint(eager=True)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

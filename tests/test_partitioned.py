@@ -30,3 +30,26 @@ def test_touched_partitions_equal_full_merge_and_others_unchanged(spark, folder)
     )
     got = jobs.hourly_upsert_partitioned(spark, d)
     assert norm_rows(got.collect()) == norm_rows(want.collect())
+
+
+def test_partition_emptied_by_the_merge_loses_its_old_rows(spark, tmp_path):
+    from barkeep.plans.partitioned import merge_into_partitions, read_partitioned, write_partitioned
+
+    schema = ("row_seq long, DateTime timestamp_ntz, Open double, High double, Low double, Close double, "
+              "Instrument string, TimeFrame string, Source string")
+    # Made-up stored rows: January holds only a bar without Close; February a complete bar.
+    stored = spark.createDataFrame(
+        [(1, None, 1.0, 1.0, 1.0, None, "A", "1h", "yfinance"), (2, None, 2.0, 2.0, 2.0, 2.0, "A", "1h", "yfinance")],
+        schema,
+    ).withColumn("DateTime", F.when(F.col("row_seq") == 1, F.lit("2024-01-05 10:00:00")).otherwise(
+        F.lit("2024-02-05 10:00:00")).cast("timestamp_ntz"))
+    path = str(tmp_path / "table")
+    write_partitioned(stored, path)
+    delta = spark.createDataFrame(
+        [(9, 0, None, None, 1.0, 1.0, 1.0, "A", "1h", "yfinance")],
+        "fetch_seq long, pos int, DateTime timestamp_ntz, Open double, High double, Low double, Close double, "
+        "Instrument string, TimeFrame string, Source string",
+    ).withColumn("DateTime", F.lit("2024-01-06 10:00:00").cast("timestamp_ntz"))
+    merge_into_partitions(spark, path, delta)
+    left = [(str(r.DateTime), r.Close) for r in read_partitioned(spark, path).collect()]
+    assert left == [("2024-02-05 10:00:00", 2.0)]
