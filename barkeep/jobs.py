@@ -267,10 +267,13 @@ def seed_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.createDataFrame([], BAR_SCHEMA)
     path = scratch_path(spark, "seed_history")
     reports.feed_counts(bars).write.parquet(f"{path}_feed_counts")
-    ordered = bars.orderBy(*bar_order(), "fetch_seq", "pos")
-    rows = write_history(merge.seed_table(ordered), path, sort=False)
+    kept = complete_only(with_close(bars)).select(*BAR_COLUMNS, "fetch_seq", "pos")
+    # Stored order is key then arrival; it is kept as row_seq, so a later
+    # merge knows which copy of a repeated key came last.
+    table = number_rows(kept, [*bar_order(), F.col("fetch_seq"), F.col("pos")], name="row_seq")
+    rows = write_history(table.drop("fetch_seq", "pos"), path, sort=False)
     log.info("seed_history: %d rows written to %s", rows, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select(*BAR_COLUMNS)
 
 
 def hourly_upsert_latest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
