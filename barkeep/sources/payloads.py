@@ -38,7 +38,8 @@ def parse_bodies(payloads: DataFrame) -> DataFrame:
     corrupt = parsed.getField("_corrupt_record")
     # A body that only fails the object schema ("null", a bare array) is still JSON;
     # get_json_object is evaluated for those rare rows only.
-    is_json = corrupt.isNull() | F.get_json_object("body", "$").isNotNull()
+    # An empty or blank body parses to a NULL struct: not JSON at all.
+    is_json = (parsed.isNotNull() & corrupt.isNull()) | F.get_json_object("body", "$").isNotNull()
     status = (
         F.when(values.isNotNull() & (F.size(values) > 0), F.lit(ACCEPTED))
         .when(values.isNotNull(), F.lit(EMPTY))

@@ -122,9 +122,11 @@ def test_bad_price_text_becomes_null_under_atomic_rules(spark):
 
 
 def test_body_classification(spark):
-    bodies = ['{"status":"error","code":400}', '{"values":[]}', "<html>oops</html>", '{"values":[{"datetime"', _body([_bar()]), "null"]
+    bodies = ['{"status":"error","code":400}', '{"values":[]}', "<html>oops</html>", '{"values":[{"datetime"', _body([_bar()]),
+              "null", "", "   "]
     got = [(r.status, r.n_values) for r in parse_bodies(payloads(spark, bodies)).orderBy("fetch_seq").collect()]
-    assert got == [("no_values", 0), ("empty", 0), ("unparseable", 0), ("unparseable", 0), ("accepted", 1), ("no_values", 0)]
+    assert got == [("no_values", 0), ("empty", 0), ("unparseable", 0), ("unparseable", 0), ("accepted", 1), ("no_values", 0),
+                   ("unparseable", 0), ("unparseable", 0)]
     assert series_bars(payloads(spark, bodies[:4]), "prefix").count() == 0
 
 
