@@ -17,15 +17,17 @@ from barkeep.plans.merge import merge_hourly
 from barkeep.schema import BAR_COLUMNS, BAR_SCHEMA
 
 PARTITIONS = ["TimeFrame", "month"]
-# Files per partition directory: rows of one (TimeFrame, month) are spread
-# over this many writers by a hash of the key, so an instrument holding a
-# large share of a month does not make one task write it all.
-WRITERS_PER_PARTITION = 16
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    bucket = F.pmod(F.xxhash64("Instrument", "DateTime"), F.lit(WRITERS_PER_PARTITION))
-    return df.repartition(*PARTITIONS, bucket)
+    """Range-partition rows by partition, instrument and time before writing.
+
+    Spark samples the range bounds, so a month holding a large share of the
+    rows (or one instrument's large share of a month) is split over many
+    writers, while small months stay in one file; each file holds a sorted
+    key range, which keeps its min/max statistics selective.
+    """
+    return df.repartitionByRange(*PARTITIONS, "Instrument", "DateTime")
 
 
 def month_of(c: str = "DateTime"):
