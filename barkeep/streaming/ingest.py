@@ -25,16 +25,20 @@ class StreamingLanded(Landed):
     ``sources`` maps a response table name to a folder or glob that files
     land in; the catalog, runs and stored table stay static reads from
     ``tables_dir``. ``max_files`` bounds the files per micro-batch.
+    ``schemas`` gives a table's schema (a StructType or DDL string) so a
+    stream can start before its first file lands; otherwise the schema is
+    read from the files already there.
     """
 
     sources: dict = field(default_factory=dict)
     max_files: int | None = None
+    schemas: dict = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         if name not in RESPONSE_TABLES:
             return super().table(name)
         path = self.sources.get(name, f"{self.tables_dir}/{name}.parquet*")
-        schema = self.spark.read.parquet(path).schema
+        schema = self.schemas.get(name) or self.spark.read.parquet(path).schema
         reader = self.spark.readStream.schema(schema)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)

@@ -118,3 +118,14 @@ def test_versioned_table_apply_is_idempotent(spark, landing):
     first = norm_rows(store.current(base).collect())
     assert not store.apply(base, log)  # nothing newer than the last commit: no write
     assert norm_rows(store.current(base).collect()) == first
+
+
+def test_stream_starts_on_an_empty_landing_folder_with_declared_schemas(spark):
+    src = data_dir(FOLDER)
+    root = tempfile.mkdtemp(prefix="barkeep-empty-landing-")
+    schemas = {n: spark.read.parquet(f"{src}/{n}.parquet").schema for n in RESPONSE_TABLES}
+    for n in RESPONSE_TABLES:
+        os.makedirs(f"{root}/landing/{n}")
+    S = StreamingLanded(spark, src, sources={n: f"{root}/landing/{n}" for n in RESPONSE_TABLES}, schemas=schemas)
+    run_to_end(landed_bar_log(S, f"{root}/log", f"{root}/ck"))
+    assert spark.read.schema("run_id long").parquet(f"{root}/log").count() == 0
