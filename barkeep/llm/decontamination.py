@@ -124,18 +124,39 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
     fewer than LEAST_WORDS words are not searched. Repeated rows of documents are reported each. The items go
     to the tasks in passes of about ITEMS_PER_PASS, however many there are.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    items = benchmark.select("item_id", "text").where(F.col("text").isNotNull()).distinct()
-    passes = max(1, -(-items.count() // ITEMS_PER_PASS))
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     found = None
-    for k in range(passes):
-        index = sorted((row.item_id, row.text) for row in items.where(block == k).collect() if row.item_id is not None)
-        part = rows.mapInArrow(_searching(index, error_rate), "doc_id long, item_id long, distance int, end_word long")
+    for items in _item_blocks(benchmark):
+        part = rows.mapInArrow(_searching(items, error_rate), "doc_id long, item_id long, distance int, end_word long")
         found = part if found is None else found.unionByName(part)
     return found
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
+    """The rows of `docs` that contain no benchmark item, with all their columns."""
+
+    def clean(items: list[tuple[int, str]]):
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = ItemIndex(items, error_rate)
+            for batch in small_batches(batches, "text"):
+                yield batch.filter(pa.array([not index.search(t) for t in batch.column("text").to_pylist()], pa.bool_()))
+
+        return keep
+
+    for items in _item_blocks(benchmark):
+        docs = docs.mapInArrow(clean(items), docs.schema)
+    return docs
+
+
+def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """The distinct items in blocks of about ITEMS_PER_PASS; at least one block."""
+    items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
+    passes = max(1, -(-items.count() // ITEMS_PER_PASS))
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
+    for k in range(passes):
+        yield sorted((row.item_id, row.text) for row in items.where(block == k).collect())
+
+
 def _searching(rows: list[tuple[int, str]], error_rate: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = ItemIndex(rows, error_rate)

@@ -42,7 +42,7 @@ TEXT_RULES = (
     Rule("word_length", "word_chars", "n_words", low=2, high=15),
     Rule("symbols", "n_symbols", "n_words", high=0.25),
     Rule("stop_words", "n_stop_words", "one", low=2),
-    Rule("repeated_lines", "n_dup_lines", "n_lines", high=0.3),
+    Rule("repeated_lines", "n_dup_lines", "n_lines", high=0.5),
 )
 
 
@@ -108,9 +108,9 @@ def _repeated_words(words: Column) -> Column:
     return let(runs, lambda r: F.when(F.size(F.array_distinct(r)) == F.size(r), 0).otherwise(covered(r)))
 
 
-def broken(rules: tuple[Rule, ...], measures: DataFrame | None = None) -> Column:
+def broken(rules: tuple[Rule, ...], measure: Callable[[str], Column] = F.col) -> Column:
     """The names of the rules that a row of measures breaks, in the order of the table."""
-    value = lambda name: F.lit(1) if name == "one" else F.col(name)
+    value = lambda name: F.lit(1) if name == "one" else measure(name)
     names = []
     for rule in rules:
         tests = []
@@ -137,6 +137,12 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = TEXT_RULES, key: st
     )
 
 
+def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = TEXT_RULES, text: str = "text") -> DataFrame:
+    """The rows of `docs` that break neither BASE_RULES nor `rules`, with all their columns."""
+    measures = F.struct(*[c.alias(n) for n, c in text_measures(F.col(text)).items()])
+    return docs.where(let(measures, lambda m: F.size(broken(BASE_RULES + tuple(rules), lambda name: m[name])) == 0))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The measures and the verdict of every document."""
     return judge_quality(spark.read.parquet(f"{tables_dir}/documents.parquet"))
