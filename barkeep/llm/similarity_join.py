@@ -29,8 +29,10 @@ ORDERS = 3
 FREQUENT = 0.001
 _DOCS_PER_COUNT = 8_000
 _TOKENS_PER_PACK = 1_500_000
-#: 64-bit numbers in a set's parity sketch.
-_SKETCH = 8
+#: Columns of a set's parity sketch, 64 bits each. Every token flips one bit, so two sketches never differ in more bits
+#: than their sets differ in tokens.
+_SKETCH_NAMES = [f"s{k}" for k in range(8)]
+_SKETCH_FIELDS = ", ".join(f"{name} long" for name in _SKETCH_NAMES)
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -73,22 +75,23 @@ def link_similar(docs: DataFrame) -> DataFrame:
     doc_id count as one document when links are followed; rows without one stay alone, with a null component.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    profiles = written(rows.mapInArrow(_profile, "doc_id long, n_shingles int, digest binary, frequent binary"), "profiles")
+    schema = f"doc_id long, n_shingles int, digest binary, frequent binary, {_SKETCH_FIELDS}"
+    profiles = written(rows.mapInArrow(_profile, schema), "profiles")
     frequent = _frequent_tokens(profiles)
     known = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = known.groupBy("digest").agg(F.min("doc_id").alias("node"))
-    profiles = profiles.where("n_shingles >= 0").join(classes, "digest", "left").select("doc_id", "n_shingles", "node")
-    profiles = written(profiles, "classes")
-
-    index = written(_prefix_index(rows.where("doc_id IS NOT NULL"), frequent), "index")
-    sets = written(_sets(rows, index, frequent), "sets")
-    stars = written(_stars(index), "pairs")
-    links = _verified(stars, sets)
+    same = {"size": "n_shingles"} | {name: name for name in _SKETCH_NAMES}
+    nodes = known.groupBy("digest").agg(F.min("doc_id").alias("node"), *[F.first(c).alias(name) for name, c in same.items()])
+    nodes = written(nodes, "nodes")
+    profiles = profiles.where("n_shingles >= 0").join(nodes.select("digest", "node"), "digest", "left")
+    profiles = written(profiles.select("doc_id", "n_shingles", "node"), "classes")
+
+    rows = rows.where("doc_id IS NOT NULL")
+    index = written(_prefix_index(rows, frequent), "index")
+    links = _verified(_stars(index), nodes, rows, frequent)
     same_id = profiles.where("node IS NOT NULL AND doc_id != node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    same_id = same_id.join(profiles.select(F.col("node").alias("a")).distinct(), "a", "left_semi")
+    same_id = same_id.join(nodes.select(F.col("node").alias("a")), "a", "left_semi")
     links = written(links.unionByName(same_id), "links")
-    apart = written(_pairs_across(index, sets, connected_components(links)), "pairs")
-    more = written(_verified(apart, sets), "links")
+    more = written(_verified(_pairs_across(index, nodes, connected_components(links)), nodes, rows, frequent), "links")
     component = connected_components(links.unionByName(more)).withColumnRenamed("component", "component_id")
     return profiles.join(component, "node", "left").select(
         "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), F.coalesce("component_id", "node", "doc_id").alias("component_id")
@@ -113,7 +116,11 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _profile_rows(ids: pa.Array, sets: list, frequent: list, sizes: list | None = None) -> pa.RecordBatch:
     digests = [hashlib.blake2b(tokens.tobytes(), digest_size=16).digest() for tokens in sets]
     columns = [ids, pa.array(sizes or [len(s) for s in sets], pa.int32()), pa.array(digests), pa.array(frequent, pa.binary())]
-    return pa.record_batch(columns, names=["doc_id", "n_shingles", "digest", "frequent"])
+    width = 64 * len(_SKETCH_NAMES)
+    bits = [np.bincount((s >> np.uint64(7)).astype(np.int64) % width, minlength=width) & 1 for s in sets]
+    sketch = np.packbits(np.array(bits, np.uint8).reshape(-1, width), axis=1).view(np.int64)
+    columns += [pa.array(np.ascontiguousarray(column)) for column in sketch.T]
+    return pa.record_batch(columns, names=["doc_id", "n_shingles", "digest", "frequent", *_SKETCH_NAMES])
 
 
 def _count(sets: list[np.ndarray]) -> bytes:
@@ -137,7 +144,7 @@ def _frequent_tokens(profiles: DataFrame) -> np.ndarray:
 
 
 def _prefix_index(rows: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(token, node, size, holders) for first tokens that two or more different sets have.
+    """(token, node, holders) for first tokens that two or more different sets of similar size have.
 
     Equal sets of a task travel once, under their smallest document.
     """
@@ -187,38 +194,31 @@ def _prefix_index(rows: DataFrame, frequent: np.ndarray) -> DataFrame:
             new = np.append(True, token[1:] != token[:-1])
             keep = new | np.append(True, digest[1:] != digest[:-1])  # the smallest document of each set
             token, node, size = token[keep], node[keep], size[keep]
-            begins = np.flatnonzero(new[keep])
-            holders = np.diff(np.append(begins, len(token)))
-            holders = np.repeat(holders, holders)
-            shared = holders > 1
-            found = [token[shared].view(np.int64), node[shared], size[shared], holders[shared].astype(np.int32)]
-            yield pa.record_batch([pa.array(c) for c in found], names=["token", "node", "size", "holders"])
+            token, node, size = (c[np.lexsort((size, token))] for c in (token, node, size))
+            near = (token[1:] == token[:-1]) & (100 * size[:-1].astype(np.int64) >= PERCENT * size[1:].astype(np.int64))
+            near = np.append(False, near) | np.append(near, False)
+            token, node = token[near], node[near]
+            _, holders = np.unique(token, return_counts=True)
+            found = [token.view(np.int64), node, np.repeat(holders, holders).astype(np.int32)]
+            yield pa.record_batch([pa.array(c) for c in found], names=["token", "node", "holders"])
 
     schema = "bucket int, token binary, node binary, digest binary, size binary"
     packs = rows.mapInArrow(scatter, schema).repartition("bucket").sortWithinPartitions("bucket")
-    return packs.mapInArrow(gather, "token long, node long, size int, holders int")
+    return packs.mapInArrow(gather, "token long, node long, holders int")
 
 
-def _sets(rows: DataFrame, index: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(node, size, tokens, firsts, sketch columns) of the documents in the index.
-
-    `firsts` holds the first tokens under the filtering orders, one after the other. Each token flips one bit of the
-    sketch, so two sketches never differ in more bits than the sets differ in tokens.
-    """
+def _sets(rows: DataFrame, nodes: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """(node, tokens, firsts) of some documents; `firsts` joins the first tokens under the filtering orders."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             sets = shingle_sets(batch.column("text"))
-            firsts = [b"".join(np.sort(first_tokens(s, frequent, k)).tobytes() for k in range(1, ORDERS)) if len(s) else b"" for s in sets]
-            bits = [np.bincount((s >> np.uint64(7)).astype(np.int64) % (64 * _SKETCH), minlength=64 * _SKETCH) & 1 for s in sets]
-            sketch = np.packbits(np.array(bits, np.uint8).reshape(-1, 64 * _SKETCH), axis=1).view(np.int64)
-            columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int32()), pa.array([s.tobytes() for s in sets]), pa.array(firsts)]
-            columns += [pa.array(np.ascontiguousarray(column)) for column in sketch.T]
-            yield pa.record_batch(columns, names=["node", "size", "tokens", "firsts", *(f"s{k}" for k in range(_SKETCH))])
+            firsts = [b"".join(first_tokens(s, frequent, k).tobytes() for k in range(1, ORDERS) if len(s)) for s in sets]
+            columns = [batch.column("doc_id"), pa.array([s.tobytes() for s in sets]), pa.array(firsts)]
+            yield pa.record_batch(columns, names=["node", "tokens", "firsts"])
 
-    nodes = index.select(F.col("node").alias("doc_id")).distinct()
-    schema = "node long, size int, tokens binary, firsts binary, " + ", ".join(f"s{k} long" for k in range(_SKETCH))
-    return rows.join(nodes, "doc_id", "left_semi").mapInArrow(describe, schema)
+    chosen = rows.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
+    return chosen.mapInArrow(describe, "node long, tokens binary, firsts binary")
 
 
 def _stars(index: DataFrame) -> DataFrame:
@@ -233,7 +233,7 @@ def _stars(index: DataFrame) -> DataFrame:
 def _may_link(a: str, b: str):
     """Whether sizes and sketches of two sets allow a link."""
     col = lambda side, name: F.col(f"{side}.{name}")
-    differing = sum((F.bit_count(col(a, f"s{k}").bitwiseXOR(col(b, f"s{k}"))) for k in range(_SKETCH)), F.lit(0))
+    differing = sum((F.bit_count(col(a, name).bitwiseXOR(col(b, name))) for name in _SKETCH_NAMES), F.lit(0))
     small, large = F.least(col(a, "size"), col(b, "size")), F.greatest(col(a, "size"), col(b, "size"))
     # A link needs an intersection of PERCENT / (100 + PERCENT) of both sizes together; the rest of both may differ.
     return (100 * small >= PERCENT * large) & (
@@ -241,26 +241,26 @@ def _may_link(a: str, b: str):
     )
 
 
-def _pairs_across(index: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+def _pairs_across(index: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Every pair with a common first token that lies in two components and may be linked."""
     labelled = index.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    sketches = sets.drop("tokens", "firsts")
-    open_ = written(labelled.drop("size", "holders").join(split.select("token"), "token").join(sketches, "node"), "open")
+    open_ = labelled.drop("holders").join(split.select("token"), "token").join(nodes.drop("digest"), "node")
+    open_ = written(open_, "open")
     apart = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") < F.col("y.component")) & _may_link("x", "y")
     pairs = open_.alias("x").join(open_.alias("y"), apart)
     return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    sketches = sets.drop("tokens", "firsts")
-    likely = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.node")).join(sketches.alias("y"), F.col("b") == F.col("y.node"))
-    likely = likely.where(_may_link("x", "y")).select("a", "b").distinct()
-    bodies = sets.select("node", "tokens", "firsts")
-    left = bodies.select(F.col("node").alias("a"), F.col("tokens").alias("tokens_a"), F.col("firsts").alias("firsts_a"))
-    right = bodies.select(F.col("node").alias("b"), F.col("tokens").alias("tokens_b"), F.col("firsts").alias("firsts_b"))
-    return likely.join(left, "a").join(right, "b").mapInArrow(_compare, "a long, b long")
+def _verified(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough. Only the texts of likely pairs are read again."""
+    likely = pairs.join(nodes.alias("x"), F.col("a") == F.col("x.node")).join(nodes.alias("y"), F.col("b") == F.col("y.node"))
+    likely = written(likely.where(_may_link("x", "y")).select("a", "b").distinct(), "likely")
+    chosen = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = written(_sets(rows, written(chosen, "chosen"), frequent), "sets")
+    left, right = (sets.select(*[F.col(c).alias(f"{c}_{side}") for c in sets.columns]) for side in "ab")
+    joined = likely.join(left, F.col("a") == F.col("node_a")).join(right, F.col("b") == F.col("node_b"))
+    return joined.select("a", "b", "tokens_a", "tokens_b", "firsts_a", "firsts_b").mapInArrow(_compare, "a long, b long")
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
