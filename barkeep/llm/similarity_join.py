@@ -98,6 +98,20 @@ def link_similar(docs: DataFrame) -> DataFrame:
     )
 
 
+def parity_bits(tokens: np.ndarray) -> bytes:
+    """A bit string of about twice the set's size in which every token flips one bit."""
+    width = 1 << max(6, (2 * len(tokens)).bit_length())
+    bits = np.bincount((tokens >> np.uint64(7)).astype(np.int64) % width, minlength=width) & 1
+    return np.packbits(bits.astype(np.uint8)).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """Tokens by which the sets behind two parity strings differ at least; the longer string is folded first."""
+    a, b = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    b = np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and digest of every set. Now and then a row also carries the tokens that are frequent among those before it."""
     held: list[np.ndarray] = []
@@ -208,17 +222,22 @@ def _prefix_index(rows: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 
 def _sets(rows: DataFrame, nodes: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(node, tokens, firsts) of some documents; `firsts` joins the first tokens under the filtering orders."""
+    """(node, size, parity, tokens, firsts) of some documents.
+
+    `parity` is a sketch as wide as the set needs; `firsts` joins the first tokens under the filtering orders.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             sets = shingle_sets(batch.column("text"))
             firsts = [b"".join(first_tokens(s, frequent, k).tobytes() for k in range(1, ORDERS) if len(s)) for s in sets]
-            columns = [batch.column("doc_id"), pa.array([s.tobytes() for s in sets]), pa.array(firsts)]
-            yield pa.record_batch(columns, names=["node", "tokens", "firsts"])
+            bodies = [[parity_bits(s) for s in sets], [s.tobytes() for s in sets], firsts]
+            columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int32())]
+            columns += [pa.array(body, pa.binary()) for body in bodies]
+            yield pa.record_batch(columns, names=["node", "size", "parity", "tokens", "firsts"])
 
     chosen = rows.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
-    return chosen.mapInArrow(describe, "node long, tokens binary, firsts binary")
+    return chosen.mapInArrow(describe, "node long, size int, parity binary, tokens binary, firsts binary")
 
 
 def _stars(index: DataFrame) -> DataFrame:
@@ -258,9 +277,23 @@ def _verified(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, frequent: np.
     likely = written(likely.where(_may_link("x", "y")).select("a", "b").distinct(), "likely")
     chosen = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = written(_sets(rows, written(chosen, "chosen"), frequent), "sets")
-    left, right = (sets.select(*[F.col(c).alias(f"{c}_{side}") for c in sets.columns]) for side in "ab")
-    joined = likely.join(left, F.col("a") == F.col("node_a")).join(right, F.col("b") == F.col("node_b"))
-    return joined.select("a", "b", "tokens_a", "tokens_b", "firsts_a", "firsts_b").mapInArrow(_compare, "a long, b long")
+
+    def beside(pairs: DataFrame, *columns: str) -> DataFrame:
+        for side in "ab":
+            own = sets.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
+            pairs = pairs.join(own, side)
+        return pairs
+
+    near = beside(likely, "size", "parity").mapInArrow(_near, "a long, b long")
+    return beside(written(near.distinct(), "near"), "tokens", "firsts").mapInArrow(_compare, "a long, b long")
+
+
+def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose parity strings allow a link."""
+    for batch in batches:
+        rows = zip(*(batch.column(name).to_pylist() for name in ("size_a", "size_b", "parity_a", "parity_b")))
+        near = [(100 + PERCENT) * least_difference(x, y) <= (100 - PERCENT) * (m + n) for m, n, x, y in rows]
+        yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
