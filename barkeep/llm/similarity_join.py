@@ -27,8 +27,8 @@ ORDERS = 3
 #: Tokens that this share of documents or more has come last in every order. At most the mean set size divided by this
 #: share of tokens can be so frequent, which bounds the table that every task gets.
 FREQUENT = 0.001
-_DOCS_PER_COUNT = 8_000
-_TOKENS_PER_PACK = 1_500_000
+_DOCS_PER_COUNT = 4_000
+_TOKENS_PER_PACK = 800_000
 #: Columns of a set's parity sketch, 64 bits each. Every token flips one bit, so two sketches never differ in more bits
 #: than their sets differ in tokens.
 _SKETCH_NAMES = [f"s{k}" for k in range(8)]
