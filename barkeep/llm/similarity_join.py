@@ -29,6 +29,8 @@ ORDERS = 3
 FREQUENT = 0.001
 _DOCS_PER_COUNT = 4_000
 _TOKENS_PER_PACK = 800_000
+#: Up to so many document ids (8 bytes each) are sent to every task; beyond that, texts and ids are shuffled.
+BROADCAST_NODES = 500_000
 #: Columns of a set's parity sketch, 64 bits each. Every token flips one bit, so two sketches never differ in more bits
 #: than their sets differ in tokens.
 _SKETCH_NAMES = [f"s{k}" for k in range(8)]
@@ -236,7 +238,10 @@ def _sets(rows: DataFrame, nodes: DataFrame, frequent: np.ndarray) -> DataFrame:
             columns += [pa.array(body, pa.binary()) for body in bodies]
             yield pa.record_batch(columns, names=["node", "size", "parity", "tokens", "firsts"])
 
-    chosen = rows.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
+    nodes = nodes.withColumnRenamed("node", "doc_id")
+    if nodes.count() <= BROADCAST_NODES:
+        nodes = F.broadcast(nodes)
+    chosen = rows.join(nodes, "doc_id", "left_semi")
     return chosen.mapInArrow(describe, "node long, size int, parity binary, tokens binary, firsts binary")
 
 

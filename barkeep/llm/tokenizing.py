@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Pieces remembered per worker. The memory is emptied when full; results do not depend on it.
-REMEMBERED = 400_000
+REMEMBERED = 1_200_000
 
 #: Cutting before the middle space here could split one run of white space into other tokens than the whole has.
 _WIDE_GAP = re.compile(r"\s \s")
