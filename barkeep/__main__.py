@@ -15,6 +15,8 @@ import inspect
 from pyspark.sql import SparkSession
 
 from barkeep import jobs
+from barkeep.schema import BAR_COLUMNS
+from barkeep.sources.sinks import write_history
 
 
 def available_jobs() -> list[str]:
@@ -36,8 +38,11 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"barkeep-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.tables_dir)
     if args.out:
-        writer = result.write.mode("errorifexists")
-        (writer.option("header", True).csv(args.out) if args.format == "csv" else writer.parquet(args.out))
+        if args.format == "csv" and set(BAR_COLUMNS) <= set(result.columns):
+            write_history(result, args.out, "csv")
+        else:
+            writer = result.write.mode("errorifexists")
+            (writer.option("header", True).csv(args.out) if args.format == "csv" else writer.parquet(args.out))
     else:
         print(f"{args.job}: {result.count()} rows")
     if args.show:

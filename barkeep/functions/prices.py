@@ -17,10 +17,15 @@ def nan_to_null(c: Column | str) -> Column:
 
 
 def is_numeric_text(c: Column) -> Column:
-    """True when the text parses as a double (``NaN`` counts as numeric)."""
-    return c.try_cast("double").isNotNull()
+    """True when the text is a number (``NaN`` counts as numeric)."""
+    return number_from_text(c).isNotNull()
+
+
+def number_from_text(c: Column) -> Column:
+    """Text to double, NULL when it is no number. Type suffixes as in ``1.5d`` do not belong to a number."""
+    return F.when(~c.rlike(r"[0-9.][dDfF]\s*$"), c.try_cast("double"))
 
 
 def price_from_text(c: Column) -> Column:
     """Numeric text to double; absent, null, non-numeric text and NaN give NULL."""
-    return nan_to_null(c.try_cast("double"))
+    return nan_to_null(number_from_text(c))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barkeep.functions.timestamps import canonical_text, iso_datetime, mixed_datetime
 from barkeep.operators.catalog import (
-    catalog, landed_responses, resolve_symbols as resolve, route_feeds as route, sized_broadcast,
+    catalog, landed_responses, resolve_symbols as resolve, route_feeds as route,
     unrouted_tickers as unrouted,
 )
 from barkeep.operators.dedupe import dedupe_keep_last as keep_last
@@ -64,7 +64,7 @@ def _series_of_listed(L: Landed, mode: str) -> DataFrame:
     symbols = (
         catalog(L.feeds).where(F.col("Source") == SERIES_VENDOR).select("ticker", "Instrument").distinct()
     )
-    admitted = L.series_payloads.join(sized_broadcast(symbols), "ticker")
+    admitted = L.series_payloads.join(symbols, "ticker")
     bars = pl.series_bars(admitted, mode, keep=["fetch_seq", "Instrument"])
     return bars.select(
         "fetch_seq", "pos", "DateTime", *PRICES, "Instrument",
@@ -92,14 +92,14 @@ def read_quote_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical bars from flat frames routed to yfinance at their timeframe."""
     L = Landed.at(spark, tables_dir)
     bars = frames_to_bars(L.quote_frames).withColumnRenamed("timeframe", "_tf")
-    return bars.join(sized_broadcast(_frame_routes(L)), ["ticker", "_tf"]).select(*TYPED_BAR)
+    return bars.join(_frame_routes(L), ["ticker", "_tf"]).select(*TYPED_BAR)
 
 
 def flatten_quote_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical bars from ticker-grouped backfill frames routed to yfinance 1h."""
     L = Landed.at(spark, tables_dir)
     bars = blocks_to_bars(L.quote_blocks).withColumnRenamed("timeframe", "_tf")
-    return bars.join(sized_broadcast(_frame_routes(L)), ["ticker", "_tf"]).select(*TYPED_BAR)
+    return bars.join(_frame_routes(L), ["ticker", "_tf"]).select(*TYPED_BAR)
 
 
 def _responses(L: Landed) -> DataFrame:
@@ -206,7 +206,7 @@ def _merge_hourly_with_origin(L: Landed, delta: DataFrame) -> DataFrame:
 
 def _backfill_merged(L: Landed) -> tuple[DataFrame, DataFrame]:
     delta = extract.backfill_bars(L)
-    return merge.merge_backfill(_stored(L, "mixed"), delta).select(*BAR_COLUMNS), delta
+    return merge.merge_backfill(_stored(L, "strict"), delta).select(*BAR_COLUMNS), delta
 
 
 def _write_merge(spark: SparkSession, name: str, table: DataFrame, delta: DataFrame, fallback: DataFrame) -> DataFrame:
@@ -282,7 +282,7 @@ def hourly_upsert_latest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = L.bar_history
     bars = extract.hourly_bars(L)
     runs = L.fetch_runs.select("run_id", "as_of")
-    with_bars = bars.select("run_id").distinct().join(sized_broadcast(runs), "run_id")
+    with_bars = bars.select("run_id").distinct().join(runs, "run_id")
     chosen = with_bars.select(F.max(F.struct("as_of", "run_id")).getField("run_id")).scalar()
     delta = bars.where(F.col("run_id") == chosen)
     table = merge.merge_hourly(_stored(L, "whole"), delta).select(*BAR_COLUMNS)
@@ -525,7 +525,8 @@ def stream_landed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     S = _streams(spark, tables_dir)
     root = scratch_path(spark, "stream_landed_bars")
     run_to_end(landed_bar_log(S, f"{root}/log", f"{root}/_checkpoint"))
-    return spark.read.parquet(f"{root}/log").select(*LANDED_COLUMNS)
+    bars = spark.read.parquet(f"{root}/log").select(*LANDED_COLUMNS)
+    return extract.with_run_kind(bars, Landed.at(spark, tables_dir))
 
 
 def stream_payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -558,7 +559,8 @@ def _stream_merge(spark: SparkSession, tables_dir: str, name: str):
     root = scratch_path(spark, name)
     run_to_end(hourly_delta_log(S, f"{root}/delta_log", f"{root}/_checkpoint"))
     store = VersionedBars(spark, f"{root}/table", create=True)
-    store.apply(base, spark.read.parquet(f"{root}/delta_log"))
+    bars = extract.with_run_kind(spark.read.parquet(f"{root}/delta_log"), L)
+    store.apply(base, bars.where(F.col("run_kind") == "hourly"))
     return store, base
 
 

@@ -2,8 +2,8 @@
 
 The catalog (``feeds``) has one row per admitted instrument, timeframe and
 vendor. It grows with the number of instruments, not with the bar volume,
-but it is still only broadcast after its size has been checked; beyond the
-bound the joins fall back to shuffled joins planned by Spark (with AQE).
+and Spark broadcasts it only while its size in bytes is below the session's
+``spark.sql.autoBroadcastJoinThreshold``; beyond that the joins are shuffled.
 """
 
 from __future__ import annotations
@@ -13,25 +13,6 @@ from pyspark.sql import functions as F
 
 from barkeep.schema import FRAME_VENDOR, SERIES_VENDOR
 
-# Largest dimension (rows) that is hinted for broadcast.
-BROADCAST_MAX_ROWS = 200_000
-
-
-_DECISIONS: dict[tuple[int, int], bool] = {}
-
-
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``dim`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of the (small) dimension and
-    is made once per distinct plan in a session, since a job joins the same
-    catalog and run tables several times.
-    """
-    key = (dim.semanticHash(), max_rows)
-    if key not in _DECISIONS:
-        _DECISIONS[key] = dim.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(dim) if _DECISIONS[key] else dim
-
 
 def catalog(feeds: DataFrame) -> DataFrame:
     """Catalog columns in canonical names: feed_id, Instrument, TimeFrame, Source, ticker."""
@@ -77,7 +58,7 @@ def resolve_symbols(responses: DataFrame, feeds: DataFrame) -> DataFrame:
     instrument. Unlisted tickers are dropped.
     """
     symbols = catalog(feeds).select("Source", "ticker", "Instrument").distinct()
-    return responses.join(sized_broadcast(symbols), ["Source", "ticker"], "inner")
+    return responses.join(symbols, ["Source", "ticker"], "inner")
 
 
 def route_feeds(responses: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -87,7 +68,7 @@ def route_feeds(responses: DataFrame, feeds: DataFrame) -> DataFrame:
     fallback to another vendor.
     """
     routes = catalog(feeds).withColumnRenamed("TimeFrame", "timeframe")
-    routed = responses.join(sized_broadcast(routes), ["Source", "ticker", "timeframe"], "inner")
+    routed = responses.join(routes, ["Source", "ticker", "timeframe"], "inner")
     return routed.withColumnRenamed("timeframe", "TimeFrame")
 
 
@@ -95,13 +76,13 @@ def unrouted_tickers(responses: DataFrame, feeds: DataFrame) -> DataFrame:
     """Landed (Source, ticker, timeframe) combinations that no catalog row admits."""
     routes = catalog(feeds).select("Source", "ticker", F.col("TimeFrame").alias("timeframe"))
     listed = routes.select("Source", "ticker").distinct().withColumn("listed", F.lit(True))
-    missing = responses.join(sized_broadcast(routes), ["Source", "ticker", "timeframe"], "left_anti")
+    missing = responses.join(routes, ["Source", "ticker", "timeframe"], "left_anti")
     agg = missing.groupBy("Source", "ticker", "timeframe").agg(
         F.count("*").alias("responses"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
     )
-    return agg.join(sized_broadcast(listed), ["Source", "ticker"], "left").select(
+    return agg.join(listed, ["Source", "ticker"], "left").select(
         "Source", "ticker", "timeframe", "responses", "first_landed", "last_landed",
         F.coalesce("listed", F.lit(False)).alias("listed"),
     )

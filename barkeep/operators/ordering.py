@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barkeep.operators.catalog import sized_broadcast
 from barkeep.schema import KEY, SERIES
 
 
@@ -38,7 +37,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     ordinal = F.col("_mid") - F.shiftleft(F.col("_pid"), 33)
-    numbered = tagged.join(sized_broadcast(offsets), "_pid").withColumn(
+    numbered = tagged.join(offsets, "_pid").withColumn(
         name, (F.col("_off") + ordinal + 1).cast("long")
     )
     return numbered.drop("_pid", "_mid", "_off")

@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barkeep.operators.catalog import catalog, sized_broadcast
+from barkeep.operators.catalog import catalog
 from barkeep.operators.filters import drop_missing_close
 from barkeep.operators.union import union_bars
 from barkeep.schema import (
@@ -55,15 +55,19 @@ def _routes(landed: Landed, vendor: str) -> DataFrame:
     )
 
 
-def _admit(responses: DataFrame, landed: Landed, vendor: str, runs: DataFrame) -> DataFrame:
+def _admit(responses: DataFrame, landed: Landed, vendor: str, runs: DataFrame | None) -> DataFrame:
     """Keep responses routed to ``vendor`` and of the given runs; add catalog columns.
 
+    Without ``runs`` every run is kept and its kind is left open, for streams:
+    a run may be registered after the stream has started.
+
     The response's ``timeframe`` is renamed before the join because Spark
     column names are case-insensitive and the catalog brings ``TimeFrame``.
     """
     responses = responses.withColumnRenamed("timeframe", "_tf")
-    routed = responses.join(sized_broadcast(_routes(landed, vendor)), ["ticker", "_tf"], "inner")
-    return routed.drop("_tf").join(sized_broadcast(runs), "run_id", "inner")
+    routed = responses.join(_routes(landed, vendor), ["ticker", "_tf"], "inner")
+    routed = routed.drop("_tf")
+    return routed.withColumn("run_kind", F.lit(None).cast("string")) if runs is None else routed.join(runs, "run_id")
 
 
 def _shape(bars: DataFrame, layout: str) -> DataFrame:
@@ -95,14 +99,19 @@ def routed_blocks(landed: Landed, runs: DataFrame, keep_fraction: bool) -> DataF
     return _shape(_admit(bars, landed, FRAME_VENDOR, runs), BLOCK)
 
 
-def landed_bars(landed: Landed) -> DataFrame:
+def with_run_kind(bars: DataFrame, landed: Landed) -> DataFrame:
+    """Attach the kind that each bar's run has in the run table now; bars of unregistered runs wait."""
+    return bars.drop("run_kind").join(runs_of(landed), "run_id").select(*bars.columns)
+
+
+def landed_bars(landed: Landed, with_kinds: bool = True) -> DataFrame:
     """The normalized, routed log of every landed bar, before any filter.
 
     Series responses follow the prefix rules; frames and blocks are taken as
     they are. Repeated keys and duplicate frame rows stay. Arrival order is
     ``(fetch_seq, pos)``.
     """
-    runs = runs_of(landed)
+    runs = runs_of(landed) if with_kinds else None
     return union_bars(
         routed_series(landed, runs, "prefix", keep_fraction=True),
         routed_frames(landed, runs, keep_fraction=True),
@@ -125,7 +134,11 @@ def seed_bars(landed: Landed, runs: DataFrame | None = None) -> DataFrame:
 
 def hourly_bars(landed: Landed, runs: DataFrame | None = None) -> DataFrame:
     """Bars of hourly runs, times cut to whole seconds, not yet filtered."""
-    runs = runs if runs is not None else runs_of(landed, [HOURLY_RUN])
+    return hourly_rule_bars(landed, runs if runs is not None else runs_of(landed, [HOURLY_RUN]))
+
+
+def hourly_rule_bars(landed: Landed, runs: DataFrame | None) -> DataFrame:
+    """Bars of the given runs, or of all, read as an hourly run reads them."""
     return union_bars(
         routed_series(landed, runs, "prefix", keep_fraction=False),
         routed_frames(landed, runs, keep_fraction=False, timeframes=[HOURLY]),

@@ -60,6 +60,20 @@ def merge_hourly(history: DataFrame, delta: DataFrame) -> DataFrame:
     return _merge(history, delta, complete_only=True)
 
 
+def arrivals(history: DataFrame) -> DataFrame:
+    """The stored table with the arrival order of its rows, ready for :func:`merge_arrivals`."""
+    return stored_side(history).select(*BAR_COLUMNS, F.lit(0).alias("layer"), "_seq", "_pos")
+
+
+def merge_arrivals(table: DataFrame, delta: DataFrame) -> DataFrame:
+    """The hourly merge into a table that keeps its rows' arrival order.
+
+    Deltas may be merged in any order: the bar that arrived last wins.
+    """
+    landed = landed_side(delta).withColumn("layer", F.lit(1))
+    return dedupe_keep_last(drop_incomplete_bars(table.unionByName(landed)), ARRIVAL, KEY)
+
+
 def merge_backfill(history: DataFrame, delta: DataFrame) -> DataFrame:
     """Backfill merge: no completeness filter; NULL DateTime is one key value."""
     return _merge(history, delta, complete_only=False)
@@ -68,13 +82,3 @@ def merge_backfill(history: DataFrame, delta: DataFrame) -> DataFrame:
 def seed_table(bars: DataFrame) -> DataFrame:
     """The seed result: bars with Close, DateTime and Open; repeated keys kept."""
     return drop_incomplete_bars(drop_missing_close(bars)).select(*BAR_COLUMNS)
-
-
-def incremental_upsert(history: DataFrame, delta: DataFrame) -> DataFrame:
-    """The hourly merge under its pipeline name (see :func:`merge_hourly`)."""
-    return merge_hourly(history, delta)
-
-
-def backfill_repair(history: DataFrame, delta: DataFrame) -> DataFrame:
-    """The backfill merge under its pipeline name (see :func:`merge_backfill`)."""
-    return merge_backfill(history, delta)

@@ -32,7 +32,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barkeep.functions.timestamps import whole_seconds
-from barkeep.operators.catalog import sized_broadcast
 from barkeep.operators.dedupe import dedupe_keep_last
 from barkeep.operators.filters import drop_incomplete_bars, present
 from barkeep.schema import BAR_COLUMNS, BAR_SCHEMA, HOURLY_RUN, KEY
@@ -108,7 +107,7 @@ def _reduce_start(rows: DataFrame) -> DataFrame:
 
 def _landed_rows(reduced: DataFrame, steps: DataFrame) -> DataFrame:
     """Usable landed bars of effective runs (already one per key and run)."""
-    last = reduced.where("usable").join(sized_broadcast(steps), "run_id")
+    last = reduced.where("usable").join(steps, "run_id")
     return _slot(last).select(
         *BAR_COLUMNS, "slot_dt", "step", "kind", "h_after",
         F.lit(None).cast("timestamp_ntz").alias("odt"),
@@ -238,7 +237,7 @@ def replay(start: DataFrame, runs: DataFrame, hourly: DataFrame, backfill: DataF
     simple = outcome.where(~F.col("fractional") & F.col("survives")).select("row.*")
     # Slots with sub-second times are found with a filter, reduced and folded.
     sub_second = ~F.col("DateTime").eqNullSafe(F.col("slot_dt"))
-    mixed_slots = sized_broadcast(rows.where(sub_second).select(*slot).distinct())
+    mixed_slots = rows.where(sub_second).select(*slot).distinct()
     mixed = _reduce_start(start_rows.join(mixed_slots, slot, "left_semi")).unionByName(
         landed_rows.join(mixed_slots, slot, "left_semi")
     )

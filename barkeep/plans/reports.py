@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barkeep.functions.timestamps import OFFSET_SUFFIX, offset_minutes, strip_offset, utc_from_offset
-from barkeep.operators.catalog import catalog, sized_broadcast
+from barkeep.operators.catalog import catalog
 from barkeep.operators.filters import present
 from barkeep.schema import HOURLY, KEY, PRICES, SEED, SERIES_VENDOR
 from barkeep.sources.payloads import ACCEPTED, EMPTY, NO_VALUES, UNPARSEABLE, with_bar_maps
@@ -56,7 +56,7 @@ def payload_status(series_payloads: DataFrame, feeds: DataFrame) -> DataFrame:
         .withColumn("listed", F.lit(True))
     )
     parsed = with_bar_maps(series_payloads).drop("values", "bars")
-    return parsed.join(sized_broadcast(listed), "ticker", "left").withColumn(
+    return parsed.join(listed, "ticker", "left").withColumn(
         "listed", F.coalesce("listed", F.lit(False))
     )
 
@@ -100,7 +100,7 @@ def run_health(
         *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in (ACCEPTED, NO_VALUES, EMPTY, UNPARSEABLE)],
     )
     as_of = runs.select("run_id", F.col("as_of").cast("timestamp").alias("_as_of_utc"))
-    late = responses.join(sized_broadcast(as_of), "run_id").groupBy("run_id").agg(
+    late = responses.join(as_of, "run_id").groupBy("run_id").agg(
         F.count(F.when(F.col("Source") != SERIES_VENDOR, 1)).alias("frame_responses"),
         F.count(F.when(F.col("landed_at") > F.col("_as_of_utc") + F.expr("INTERVAL 1 HOUR"), 1)).alias(
             "late_responses"
@@ -122,7 +122,7 @@ def late_arrivals(responses: DataFrame, runs: DataFrame) -> DataFrame:
     landing; a window over those rows gives, for each as_of, the earliest
     landing among strictly later runs of the ticker.
     """
-    resp = responses.join(sized_broadcast(runs.select("run_id", "as_of")), "run_id")
+    resp = responses.join(runs.select("run_id", "as_of"), "run_id")
     per_run = resp.groupBy("ticker", "as_of").agg(F.min("landed_at").alias("_first"))
     later = Window.partitionBy("ticker").orderBy("as_of").rowsBetween(1, Window.unboundedFollowing)
     bound = per_run.select("ticker", "as_of", F.min("_first").over(later).alias("_later_first"))
@@ -148,14 +148,13 @@ def missing_feeds(runs: DataFrame, feeds: DataFrame, counts: DataFrame, response
     by delivered pairs plus missing ones, not by a cross product.
     """
     active = runs.join(run_ids, "run_id", "left_semi")
+    cat = catalog(feeds)
+    listed = cat.agg(F.collect_set("TimeFrame")).scalar()
     classes = active.select(
         "run_id", "kind", "series_key_set",
-        F.explode(
-            F.when(F.col("kind") == SEED, F.array(F.lit("1h"), F.lit("1wk"))).otherwise(F.array(F.lit(HOURLY)))
-        ).alias("TimeFrame"),
+        F.explode(F.when(F.col("kind") == SEED, listed).otherwise(F.array(F.lit(HOURLY)))).alias("TimeFrame"),
     )
-    cat = catalog(feeds)
-    expected = classes.join(sized_broadcast(cat), "TimeFrame").where(
+    expected = classes.join(cat, "TimeFrame").where(
         F.col("series_key_set") | (F.col("Source") != SERIES_VENDOR)
     )
     delivered = counts.where(F.col("bars") > 0).select(*FEED_GROUP)
@@ -197,9 +196,9 @@ def strip_timezone_audit(times: DataFrame) -> DataFrame:
 
 
 def dst_key_collisions(times: DataFrame) -> DataFrame:
-    """(ticker, timeframe, wall clock) groups whose rows carry two or more offsets."""
+    """(ticker, timeframe, wall clock) groups whose rows carry two or more offsets; a missing one is none."""
     keyed = times.select("ticker", "timeframe", strip_offset("ts").alias("wall_clock"), offset_text().alias("off"))
-    distinct = keyed.distinct()
+    distinct = keyed.where("off != ''").distinct()
     return (
         distinct.groupBy("ticker", "timeframe", "wall_clock")
         .agg(F.array_sort(F.collect_list("off")).alias("offsets"))

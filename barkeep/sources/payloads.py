@@ -22,7 +22,7 @@ EMPTY = "empty"
 UNPARSEABLE = "unparseable"
 
 BAR_FIELDS = ["datetime", "open", "high", "low", "close"]
-_BODY_SCHEMA = "values array<string>, _corrupt_record string"
+_BODY_SCHEMA = "body struct<values: array<string>>, _corrupt_record string"
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
@@ -33,13 +33,15 @@ def parse_bodies(payloads: DataFrame) -> DataFrame:
     ``no_values``: JSON without a ``values`` array (error objects).
     ``empty``: an empty array. ``accepted``: at least one element.
     """
-    parsed = F.from_json("body", _BODY_SCHEMA, _PARSE_OPTIONS)
-    values = parsed.getField("values")
+    # Inside an outer object, text after the body's own end is an error too.
+    whole = F.concat(F.lit('{"body":'), F.col("body"), F.lit("}"))
+    parsed = F.from_json(whole, _BODY_SCHEMA, _PARSE_OPTIONS)
+    values = parsed.getField("body").getField("values")
     corrupt = parsed.getField("_corrupt_record")
     # A body that only fails the object schema ("null", a bare array) is still JSON;
     # get_json_object is evaluated for those rare rows only.
     # An empty or blank body parses to a NULL struct: not JSON at all.
-    is_json = (parsed.isNotNull() & corrupt.isNull()) | F.get_json_object("body", "$").isNotNull()
+    is_json = (parsed.isNotNull() & corrupt.isNull()) | F.get_json_object(whole, "$").isNotNull()
     status = (
         F.when(values.isNotNull() & (F.size(values) > 0), F.lit(ACCEPTED))
         .when(values.isNotNull(), F.lit(EMPTY))
@@ -48,7 +50,7 @@ def parse_bodies(payloads: DataFrame) -> DataFrame:
     )
     return (
         payloads.withColumn("_parsed", parsed)
-        .withColumn("values", F.col("_parsed").getField("values"))
+        .withColumn("values", F.col("_parsed").getField("body").getField("values"))
         .withColumn("status", status)
         .withColumn("n_values", F.coalesce(F.size("values"), F.lit(0)).cast("int"))
         .drop("_parsed")

@@ -31,14 +31,17 @@ def standardize_names(df: DataFrame) -> DataFrame:
 def flatten_quote_columns(df: DataFrame, ticker: str | None = None) -> DataFrame:
     """Reduce ``(field, ticker)`` struct columns to plain ``field`` columns.
 
-    A price column that is a struct is replaced by its ticker's member (or its
-    only member when no ticker is given). Flat frames pass through.
+    A price column that is a struct is replaced by its ticker's member, or by its
+    only member when no ticker is given. A frame without the ticker, or with
+    several members and no ticker to choose by, is an error. Flat frames pass through.
     """
     out = []
     for f in df.schema.fields:
         if f.name in PRICES and isinstance(f.dataType, T.StructType):
             names = [m.name for m in f.dataType.fields]
-            member = ticker if ticker in names else names[0]
+            member = names[0] if ticker is None and len(names) == 1 else ticker
+            if member not in names:
+                raise ValueError(f"{f.name} holds the tickers {names}, not {ticker}")
             out.append(F.col(f.name).getField(member).alias(f.name))
         else:
             out.append(F.col(f"`{f.name}`"))

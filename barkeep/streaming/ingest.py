@@ -64,8 +64,11 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def landed_bar_log(landed: StreamingLanded, path: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Normalize landed responses into an append-only bar log partitioned by TimeFrame."""
-    return append_to(extract.landed_bars(landed), path, checkpoint, partition_by=["TimeFrame"], **kw)
+    """Normalize landed responses into an append-only bar log partitioned by TimeFrame.
+
+    The kind of each run is attached on reading, by ``extract.with_run_kind``.
+    """
+    return append_to(extract.landed_bars(landed, with_kinds=False), path, checkpoint, partition_by=["TimeFrame"], **kw)
 
 
 def quarantine_log(landed: StreamingLanded, path: str, checkpoint: str, **kw) -> StreamingQuery:
@@ -75,13 +78,16 @@ def quarantine_log(landed: StreamingLanded, path: str, checkpoint: str, **kw) ->
 
 
 def hourly_delta_log(landed: StreamingLanded, path: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Append the bars of hourly runs, extracted under the hourly rules, as they land.
+    """Append all bars as they land, extracted under the hourly rules.
+
+    Whether a bar's run is an hourly one is looked up when the log is read
+    (``extract.with_run_kind``), since runs may be registered later than they land.
 
     ``batch_ts`` is the micro-batch's timestamp (``current_timestamp()`` is
     fixed per micro-batch in a streaming query), so the log keeps which rows
     arrived together and in which order the batches came.
     """
-    bars = extract.hourly_bars(landed).select(*extract.LANDED_COLUMNS, F.current_timestamp().alias("batch_ts"))
+    bars = extract.hourly_rule_bars(landed, None).select(*extract.LANDED_COLUMNS, F.current_timestamp().alias("batch_ts"))
     return append_to(bars, path, checkpoint, **kw)
 
 

@@ -6,7 +6,7 @@ batch's bars, written to its own folder. A version becomes current only
 after its row is appended to the ``_commits`` table, which records the
 folder, the batch it includes and its live board. A failed apply leaves an
 uncommitted folder that readers never see, and a batch is never applied
-twice because batches up to the committed one are skipped.
+twice because every commit names its batch and runs; clock steps do not matter.
 """
 
 from __future__ import annotations
@@ -17,15 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.operators.ordering import latest_n_bars
-from barkeep.plans.merge import merge_hourly
-from barkeep.schema import BAR_COLUMNS, PRICES
+from barkeep.plans.merge import arrivals, merge_arrivals
+from barkeep.schema import PRICES
 from barkeep.sources.sinks import write_history
 
 
 class VersionedBars:
     """Bar table versions under ``root`` with an append-only commit table."""
 
-    COMMIT_SCHEMA = "version long, batch_ts timestamp, path string, board string"
+    COMMIT_SCHEMA = "version long, batch_ts timestamp, runs array<long>, path string, board string"
 
     def __init__(self, spark: SparkSession, root: str, create: bool = False):
         """Open the store at ``root``; ``create=True`` starts a new, empty one."""
@@ -49,25 +49,29 @@ class VersionedBars:
         return None if c is None else self.spark.read.parquet(c["board"])
 
     def apply(self, base: DataFrame, log: DataFrame) -> bool:
-        """Apply every logged batch newer than the last commit, one version per batch.
+        """Apply the bars whose batch and run no commit names, one version per batch.
+
+        A run that is registered late brings bars of batches that are already
+        applied; every version keeps its rows' arrival order, so they still
+        fall into place.
 
         ``base`` is the stored table (with ``row_seq``) used before the first
         commit. Returns False, writing nothing, when no new batch has bars.
         The batch list is one row per micro-batch.
         """
-        c = self.latest_commit()
-        pending = log if c is None else log.where(F.col("batch_ts") > F.lit(c["batch_ts"]))
+        done = self.spark.read.schema(self.COMMIT_SCHEMA).parquet(self.commits_path)
+        done = done.select("batch_ts", F.explode("runs").alias("run_id"))
+        pending = log.join(done, ["batch_ts", "run_id"], "left_anti")
         batches = [r[0] for r in pending.select("batch_ts").distinct().orderBy("batch_ts").collect()]
         for batch_ts in batches:
-            self._apply_batch(base, log.where(F.col("batch_ts") == F.lit(batch_ts)), batch_ts)
+            self._apply_batch(base, pending.where(F.col("batch_ts") == F.lit(batch_ts)), batch_ts)
         return bool(batches)
 
     def _apply_batch(self, base: DataFrame, bars: DataFrame, batch_ts) -> None:
         c = self.latest_commit()
-        current = base if c is None else self.spark.read.parquet(c["path"]).withColumn(
-            "row_seq", F.lit(None).cast("long")
-        )
-        merged = merge_hourly(current, bars).select(*BAR_COLUMNS).withColumn("row_seq", F.lit(None).cast("long"))
+        current = arrivals(base) if c is None else self.spark.read.parquet(c["path"])
+        runs = [r[0] for r in bars.select("run_id").distinct().collect()]
+        merged = merge_arrivals(current, bars)
         version = 1 if c is None else c["version"] + 1
         tag = f"{version:06d}-{uuid.uuid4().hex[:8]}"
         path, board = f"{self.root}/v{tag}", f"{self.root}/board-v{tag}"
@@ -75,7 +79,7 @@ class VersionedBars:
         written = self.spark.read.parquet(path)
         top = latest_n_bars(written, 1).select("Instrument", "TimeFrame", "DateTime", *PRICES, "Source")
         top.write.parquet(board)
-        row = [(version, batch_ts, path, board)]
+        row = [(version, batch_ts, runs, path, board)]
         self.spark.createDataFrame(row, self.COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.commits_path
         )

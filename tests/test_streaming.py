@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import glob
 import os
+from datetime import datetime
 import shutil
 import tempfile
 
@@ -21,6 +22,7 @@ from barkeep.streaming.ingest import (
     RESPONSE_TABLES, StreamingLanded, current_counts, feed_count_log, hourly_delta_log, landed_bar_log,
     quarantine_log, run_to_end,
 )
+from barkeep.plans import extract
 from barkeep.streaming.table import VersionedBars
 from tests.compare import norm_rows
 from tests.conftest import data_dir
@@ -66,6 +68,35 @@ def _streams(spark, root):
     return StreamingLanded(spark, data_dir(FOLDER), sources=sources, max_files=1)
 
 
+def _hourly(log, landed):
+    return extract.with_run_kind(log, landed).where("run_kind = 'hourly'")
+
+
+def test_bars_of_late_runs_and_stepped_clocks_reach_the_table(spark):
+    """Bars made up for the test: the run registered last and the batch with the oldest clock both count."""
+    out = tempfile.mkdtemp(prefix="barkeep-late-")
+    columns = "DateTime timestamp_ntz, Open double, High double, Low double, Close double, Instrument string, TimeFrame string, Source string"
+    base = spark.createDataFrame([], f"row_seq long, {columns}")
+    at, later = datetime(2024, 1, 1, 9), datetime(2024, 1, 1, 10)
+
+    def bar(when, price, batch, run, seq):
+        return (when, price, price, price, price, "AAA", "1h", "yfinance", batch, run, seq, 0)
+
+    rows = [
+        bar(at, 3.0, datetime(2024, 1, 2, 12), 1, 30),
+        bar(at, 1.0, datetime(2024, 1, 2, 12), 2, 10),
+        bar(later, 2.0, datetime(2024, 1, 2, 11), 1, 40),
+    ]
+    log = spark.createDataFrame(rows, f"{columns}, batch_ts timestamp, run_id long, fetch_seq long, pos int")
+    store = VersionedBars(spark, f"{out}/table", create=True)
+    assert store.apply(base, log.where("run_id = 1 AND fetch_seq = 30"))
+    assert store.apply(base, log.where("run_id = 1"))  # the clock stepped back between the batches
+    assert store.apply(base, log)  # run 2 is registered only now, but its bar had arrived first
+    assert not store.apply(base, log)
+    found = {(r.DateTime, r.Close) for r in store.current(base).collect()}
+    assert found == {(at, 3.0), (later, 2.0)}
+
+
 def test_streams_survive_restarts_and_equal_batch(spark, landing):
     root, land = landing
     out = tempfile.mkdtemp(prefix="barkeep-streams-")
@@ -79,7 +110,7 @@ def test_streams_survive_restarts_and_equal_batch(spark, landing):
         run_to_end(quarantine_log(S, f"{out}/quarantine", f"{out}/ck/quarantine"))
         run_to_end(feed_count_log(S, f"{out}/counts", f"{out}/ck/counts"))
         run_to_end(hourly_delta_log(S, f"{out}/delta", f"{out}/ck/delta"))
-        store.apply(base, spark.read.parquet(f"{out}/delta"))
+        store.apply(base, _hourly(spark.read.parquet(f"{out}/delta"), L))
 
     land(range(PARTS // 2))
     wave()
@@ -88,7 +119,8 @@ def test_streams_survive_restarts_and_equal_batch(spark, landing):
     wave()  # a restart with nothing new changes nothing
 
     d = data_dir(FOLDER)
-    assert norm_rows(spark.read.parquet(f"{out}/log").select(*jobs.LANDED_COLUMNS).collect()) == norm_rows(
+    log = extract.with_run_kind(spark.read.parquet(f"{out}/log").select(*jobs.LANDED_COLUMNS), L)
+    assert norm_rows(log.collect()) == norm_rows(
         jobs.landed_bars(spark, d).collect()
     )
     assert norm_rows(spark.read.parquet(f"{out}/quarantine").drop("body").collect()) == norm_rows(
@@ -113,7 +145,7 @@ def test_versioned_table_apply_is_idempotent(spark, landing):
     base = jobs._stored(L, "whole")
     run_to_end(hourly_delta_log(_streams(spark, root), f"{out}/delta", f"{out}/ck"))
     store = VersionedBars(spark, f"{out}/table", create=True)
-    log = spark.read.parquet(f"{out}/delta")
+    log = _hourly(spark.read.parquet(f"{out}/delta"), L)
     assert store.apply(base, log)
     first = norm_rows(store.current(base).collect())
     assert not store.apply(base, log)  # nothing newer than the last commit: no write
