@@ -235,9 +235,11 @@ def _in_several_documents(rows: Fragments) -> Fragments:
 
 def repeats(keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Whether an equal key stands in a smaller document, and the smallest and largest document of each key."""
+    if not len(keys):
+        return np.zeros(0, bool), doc, doc
     order = np.lexsort((doc, keys))
     ordered = keys[order]
-    begins = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(keys) else np.zeros(0, int)
+    begins = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
     ends = np.append(begins[1:], len(keys))
     earliest, latest = np.empty_like(doc), np.empty_like(doc)
     earliest[order] = np.repeat(doc[order][begins], ends - begins)

@@ -95,8 +95,9 @@ def link_similar(docs: DataFrame) -> DataFrame:
     links = written(links.unionByName(same_id), "links")
     more = written(_verified(_pairs_across(index, nodes, connected_components(links)), nodes, rows, frequent), "links")
     component = connected_components(links.unionByName(more)).withColumnRenamed("component", "component_id")
+    smallest = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "node", "doc_id"))
     return profiles.join(component, "node", "left").select(
-        "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), F.coalesce("component_id", "node", "doc_id").alias("component_id")
+        "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), smallest.alias("component_id")
     )
 
 
