@@ -29,6 +29,8 @@ ORDERS = 3
 FREQUENT = 0.001
 _DOCS_PER_COUNT = 4_000
 _TOKENS_PER_PACK = 800_000
+#: Bytes that Spark hands to a Python worker at a time; sets and their texts come in large rows.
+_BATCH_BYTES = "8m"
 #: Up to so many document ids (8 bytes each) are sent to every task; beyond that, texts and ids are shuffled.
 BROADCAST_NODES = 500_000
 #: Columns of a set's parity sketch, 64 bits each. Every token flips one bit, so two sketches never differ in more bits
@@ -76,6 +78,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     that links reach. Null, empty and blank texts have no shingles and are linked with nothing. Rows that share a
     doc_id count as one document when links are followed; rows without one stay alone, with a null component.
     """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     schema = f"doc_id long, n_shingles int, digest binary, frequent binary, {_SKETCH_FIELDS}"
     profiles = written(rows.mapInArrow(_profile, schema), "profiles")

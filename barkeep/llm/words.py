@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at a time; one longer text is still handled whole.
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 300_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -47,6 +47,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa
         cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), batch.num_rows]
         for begin, end in zip(cuts, cuts[1:]):
             yield batch.slice(begin, end - begin)
+        pa.default_memory_pool().release_unused()
 
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
