@@ -453,6 +453,13 @@ def missing_feeds_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.missing_feeds(L.fetch_runs, L.feeds, counts, _responses(L), _run_ids(L))
 
 
+def suspect_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged bars with impossible or implausible prices and the rules they break; written to their own table."""
+    path = scratch_path(spark, "suspect_bars")
+    reports.suspect_bars(_hourly_table(Landed.at(spark, tables_dir))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- replays
 
 
@@ -546,7 +553,7 @@ def stream_feed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     S = _streams(spark, tables_dir)
     root = scratch_path(spark, "stream_feed_counts")
     run_to_end(feed_count_log(S, f"{root}/counts", f"{root}/_checkpoint"))
-    return current_counts(spark.read.parquet(f"{root}/counts"))
+    return current_counts(spark.read.parquet(f"{root}/counts"), Landed.at(spark, tables_dir))
 
 
 def _stream_merge(spark: SparkSession, tables_dir: str, name: str):

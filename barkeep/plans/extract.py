@@ -74,7 +74,7 @@ def _shape(bars: DataFrame, layout: str) -> DataFrame:
     return bars.withColumn("layout", F.lit(layout)).select(*LANDED_COLUMNS)
 
 
-def routed_series(landed: Landed, runs: DataFrame, mode: str, keep_fraction: bool) -> DataFrame:
+def routed_series(landed: Landed, runs: DataFrame | None, mode: str, keep_fraction: bool) -> DataFrame:
     """Series bars (``atomic`` or ``prefix`` rules) of routed responses of ``runs``."""
     admitted = _admit(landed.series_payloads, landed, SERIES_VENDOR, runs)
     keep = ["fetch_seq", "run_id", "run_kind", "Instrument", "TimeFrame", "Source"]
@@ -122,7 +122,11 @@ def landed_bars(landed: Landed, with_kinds: bool = True) -> DataFrame:
 
 def seed_bars(landed: Landed, runs: DataFrame | None = None) -> DataFrame:
     """Bars of seed runs, each feed cleaned of rows without Close."""
-    runs = runs if runs is not None else runs_of(landed, [SEED])
+    return seed_rule_bars(landed, runs if runs is not None else runs_of(landed, [SEED]))
+
+
+def seed_rule_bars(landed: Landed, runs: DataFrame | None) -> DataFrame:
+    """Bars of the given runs, or of all, read as a seed run reads them."""
     return drop_missing_close(
         union_bars(
             routed_series(landed, runs, "atomic", keep_fraction=True),
@@ -148,7 +152,11 @@ def hourly_rule_bars(landed: Landed, runs: DataFrame | None) -> DataFrame:
 
 def backfill_bars(landed: Landed, runs: DataFrame | None = None) -> DataFrame:
     """Bars of backfill runs; block rows without Close are dropped, nothing else."""
-    runs = runs if runs is not None else runs_of(landed, [BACKFILL_RUN])
+    return backfill_rule_bars(landed, runs if runs is not None else runs_of(landed, [BACKFILL_RUN]))
+
+
+def backfill_rule_bars(landed: Landed, runs: DataFrame | None) -> DataFrame:
+    """Bars of the given runs, or of all, read as a backfill run reads them."""
     return union_bars(
         routed_series(landed, runs, "prefix", keep_fraction=True),
         drop_missing_close(routed_blocks(landed, runs, keep_fraction=True)),
@@ -165,3 +173,14 @@ def bars_by_kind(landed: Landed, runs: DataFrame | None = None) -> DataFrame:
         backfill_bars(landed, runs.where(F.col("run_kind") == BACKFILL_RUN)),
         tag=None,
     )
+
+
+def bars_by_every_rule(landed: Landed) -> DataFrame:
+    """All bars as each kind of run would read them; ``run_kind`` names the rules, not the bar's own run.
+
+    For streams, which see responses before their run is registered: readers keep the rows whose
+    ``run_kind`` is that of their run.
+    """
+    rules = {SEED: seed_rule_bars, HOURLY_RUN: hourly_rule_bars, BACKFILL_RUN: backfill_rule_bars}
+    parts = [read(landed, None).withColumn("run_kind", F.lit(kind)) for kind, read in rules.items()]
+    return union_bars(*parts, tag=None)

@@ -3,14 +3,17 @@
 A bar's key fixes its partition (TimeFrame and the calendar month of its
 DateTime), so merging a partition's stored rows with the landed bars of that
 partition gives exactly the full merge restricted to it. Only partitions
-that receive at least one landed bar are read (dynamic partition pruning
-through a semi-join on the partition columns) and rewritten (dynamic
-partition overwrite); every other partition's files stay untouched.
+that receive at least one landed bar are read (a filter on the partition
+columns) and rewritten (dynamic partition overwrite); every other
+partition's files stay untouched.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.plans.merge import merge_hourly
@@ -54,6 +57,15 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).where(~F.col(TOMBSTONE)).drop(TOMBSTONE)
 
 
+def in_partitions(touched: DataFrame) -> Column:
+    """A filter on the partition columns alone, so that a scan lists only these partitions.
+
+    ``touched`` is collected: one row per timeframe, with at most one month per calendar month of its bars.
+    """
+    months = touched.groupBy("TimeFrame").agg(F.collect_set("month").alias("months")).collect()
+    return reduce(or_, [(F.col("TimeFrame") == r.TimeFrame) & F.col("month").isin(r.months) for r in months], F.lit(False))
+
+
 def merge_into_partitions(spark: SparkSession, path: str, delta: DataFrame) -> None:
     """Rewrite only the partitions that receive landed bars, in place.
 
@@ -62,11 +74,14 @@ def merge_into_partitions(spark: SparkSession, path: str, delta: DataFrame) -> N
     incomplete bars are still rewritten (their incomplete stored rows go).
     """
     delta = delta.where(F.col("DateTime").isNotNull()).withColumn("month", month_of())
-    touched = delta.select(*PARTITIONS).distinct()
-    stored = read_partitioned(spark, path).join(touched, PARTITIONS, "left_semi")
+    touched = delta.select(*PARTITIONS).distinct().checkpoint()
+    stored = read_partitioned(spark, path).where(in_partitions(touched))
     merged = merge_hourly(stored.drop("month"), delta.drop("month")).withColumns(
         {"month": month_of(), "row_seq": F.lit(None).cast("long"), TOMBSTONE: F.lit(False)}
     )
+    columns = [*BAR_COLUMNS, "row_seq", "month", TOMBSTONE]
+    # Materialize before overwriting: the rewrite reads the partitions it replaces.
+    merged = merged.select(*columns).checkpoint()
     # A touched partition left without rows gets one tombstone row, so the
     # overwrite replaces its old files instead of leaving them in place.
     emptied = touched.join(merged.select(*PARTITIONS).distinct(), PARTITIONS, "left_anti")
@@ -74,12 +89,6 @@ def merge_into_partitions(spark: SparkSession, path: str, delta: DataFrame) -> N
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in BAR_SCHEMA.fields if f.name != "TimeFrame"],
         "TimeFrame", "month", F.lit(None).cast("long").alias("row_seq"), F.lit(True).alias(TOMBSTONE),
     )
-    columns = [*BAR_COLUMNS, "row_seq", "month", TOMBSTONE]
-    # Materialize before overwriting: the rewrite reads the partitions it replaces.
-    merged = merged.select(*columns).unionByName(tombstones.select(*columns)).checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        _spread(merged).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    rewritten = _spread(merged.unionByName(tombstones.select(*columns)))
+    writer = rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*PARTITIONS).parquet(path)

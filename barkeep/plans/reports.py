@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from barkeep.functions.timestamps import OFFSET_SUFFIX, offset_minutes, strip_offset, utc_from_offset
 from barkeep.operators.catalog import catalog
 from barkeep.operators.filters import present
-from barkeep.schema import HOURLY, KEY, PRICES, SEED, SERIES_VENDOR
+from barkeep.operators.ordering import bar_order, number_rows
+from barkeep.schema import BAR_COLUMNS, HOURLY, KEY, PRICES, SEED, SERIES_VENDOR
 from barkeep.sources.payloads import ACCEPTED, EMPTY, NO_VALUES, UNPARSEABLE, with_bar_maps
 
 FEED_GROUP = ["run_id", "Instrument", "TimeFrame", "Source"]
@@ -224,3 +225,39 @@ def damaged_bars(before: DataFrame, after: DataFrame) -> DataFrame:
     bad = after.where(~(present("Open") & present("Close")))
     return bad.join(good, KEY, "left_semi").select(*KEY, *PRICES, "Source")
 
+
+
+def suspect_bars(table: DataFrame) -> DataFrame:
+    """Bars that break a price rule, with every broken rule in ``reasons``.
+
+    ``infinite``: a price is infinite. ``not_positive``: a price is 0 or less. ``high`` and ``low``: High or Low
+    is not the bar's highest or lowest price. ``jump``: Close is more than twice or less than half that of the
+    bar before it in its series, both being positive and finite. Missing prices break no rule.
+
+    The bar before is found by its position in the whole table, so a long series is spread over many tasks.
+    """
+    placed = number_rows(table, bar_order()).checkpoint()
+    before = placed.select(
+        (F.col("position") + 1).alias("position"), F.col("Instrument").alias("_instrument"),
+        F.col("TimeFrame").alias("_timeframe"), F.col("Close").alias("_close"),
+    )
+    same_series = (F.col("_instrument") == F.col("Instrument")) & (F.col("_timeframe") == F.col("TimeFrame"))
+    infinite = F.lit(float("inf"))
+
+    def usable(price: str):
+        return (F.col(price) > 0) & (F.col(price) < infinite)
+
+    def any_price(test):
+        return test("Open") | test("High") | test("Low") | test("Close")
+
+    rules = {
+        "infinite": any_price(lambda p: F.abs(p) == infinite),
+        "not_positive": any_price(lambda p: F.col(p) <= 0),
+        "high": (F.col("High") < F.col("Low")) | (F.col("High") < F.col("Open")) | (F.col("High") < F.col("Close")),
+        "low": (F.col("Low") > F.col("High")) | (F.col("Low") > F.col("Open")) | (F.col("Low") > F.col("Close")),
+        "jump": same_series & usable("Close") & usable("_close")
+        & ((F.col("Close") > 2 * F.col("_close")) | (2 * F.col("Close") < F.col("_close"))),
+    }
+    reasons = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()]))
+    judged = placed.join(before, "position", "left").withColumn("reasons", reasons)
+    return judged.where(F.size("reasons") > 0).select(*BAR_COLUMNS, "reasons")

@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from barkeep.plans import extract, reports
 from barkeep.plans.reports import FEED_GROUP
@@ -91,46 +88,16 @@ def hourly_delta_log(landed: StreamingLanded, path: str, checkpoint: str, **kw)
     return append_to(bars, path, checkpoint, **kw)
 
 
-_COUNT_OUT = T.StructType(
-    [
-        T.StructField("run_id", T.LongType()),
-        T.StructField("Instrument", T.StringType()),
-        T.StructField("TimeFrame", T.StringType()),
-        T.StructField("Source", T.StringType()),
-        T.StructField("bars", T.LongType()),
-    ]
-)
-_COUNT_STATE = T.StructType([T.StructField("bars", T.LongType())])
-
-
-def _running_count():
-    """The per-feed state function (a closure, so it is shipped by value)."""
-    columns = [f.name for f in _COUNT_OUT.fields]
-
-    def count(key, batches, state):
-        total = state.get[0] if state.exists else 0
-        for pdf in batches:
-            total += len(pdf)
-        state.update((total,))
-        yield pd.DataFrame([(*key, total)], columns=columns)
-
-    return count
-
-
 def feed_count_log(landed: StreamingLanded, path: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Append, after every batch, the running bar count of each feed the batch touched.
+    """Append one short row per landed bar and run kind whose rules accept it; :func:`current_counts` adds them up.
 
-    Counts live in the state store (one long per run and feed), so they
-    survive restarts; a late response raises its own run's count. The current
-    counts are the largest value per key in the log (:func:`current_counts`).
+    A late response raises its own run's count, and a run may be registered after its responses have landed.
     """
-    bars = extract.bars_by_kind(landed).select(*FEED_GROUP)
-    counts = bars.groupBy(*FEED_GROUP).applyInPandasWithState(
-        _running_count(), _COUNT_OUT, _COUNT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return append_to(counts, path, checkpoint, **kw)
+    bars = extract.bars_by_every_rule(landed).select("run_kind", *FEED_GROUP)
+    return append_to(bars, path, checkpoint, **kw)
 
 
-def current_counts(log: DataFrame) -> DataFrame:
-    """Counts only grow, so the newest count of a feed is its largest."""
-    return log.groupBy(*FEED_GROUP).agg(F.max("bars").alias("bars"))
+def current_counts(log: DataFrame, landed: Landed) -> DataFrame:
+    """Bars per run and feed so far, each run under the rules of its kind."""
+    counts = log.groupBy("run_kind", *FEED_GROUP).agg(F.count(F.lit(1)).alias("bars"))
+    return counts.join(extract.runs_of(landed), ["run_id", "run_kind"]).select(*FEED_GROUP, "bars")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,3 +55,25 @@ def test_partition_emptied_by_the_merge_loses_its_old_rows(spark, tmp_path):
     merge_into_partitions(spark, path, delta)
     left = [(str(r.DateTime), r.Close) for r in read_partitioned(spark, path).collect()]
     assert left == [("2024-02-05 10:00:00", 2.0)]
+
+
+def test_only_touched_partitions_are_read_and_rewritten(spark, tmp_path):
+    from barkeep.plans.partitioned import in_partitions, merge_into_partitions, read_partitioned, write_partitioned
+
+    columns = "DateTime timestamp_ntz, Open double, High double, Low double, Close double, Instrument string, TimeFrame string, Source string"
+
+    def bar(time, price):  # made-up bars
+        return datetime.fromisoformat(time), price, price, price, price, "A", "1h", "yfinance"
+
+    path = tmp_path / "table"
+    stored = spark.createDataFrame([(1, *bar("2024-01-05", 1.0)), (2, *bar("2024-02-05", 2.0))], f"row_seq long, {columns}")
+    write_partitioned(stored, str(path))
+    before = {f: f.stat().st_mtime_ns for f in path.rglob("month=2024-01/*.parquet")}
+    delta = spark.createDataFrame([(9, 0, *bar("2024-02-05", 3.0))], f"fetch_seq long, pos int, {columns}")
+    merge_into_partitions(spark, str(path), delta)
+    assert before == {f: f.stat().st_mtime_ns for f in path.rglob("month=2024-01/*.parquet")}
+    table = read_partitioned(spark, str(path))
+    assert sorted(r.Close for r in table.collect()) == [1.0, 3.0]
+    chosen = table.where(in_partitions(spark.createDataFrame([("1h", "2024-02")], "TimeFrame string, month string")))
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "2024-02" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]

@@ -126,7 +126,7 @@ def test_streams_survive_restarts_and_equal_batch(spark, landing):
     assert norm_rows(spark.read.parquet(f"{out}/quarantine").drop("body").collect()) == norm_rows(
         jobs.payload_quarantine(spark, d).collect()
     )
-    assert norm_rows(current_counts(spark.read.parquet(f"{out}/counts")).collect()) == norm_rows(
+    assert norm_rows(current_counts(spark.read.parquet(f"{out}/counts"), L).collect()) == norm_rows(
         jobs.feed_counts(spark, d).collect()
     )
     assert norm_rows(store.current(base).select(*jobs.BAR_COLUMNS).collect()) == norm_rows(
