@@ -2,16 +2,17 @@
 
 Every function here takes ``(spark, tables_dir)``, reads the landed tables
 in that folder (see :class:`barkeep.sources.landed.Landed`) and returns a
-DataFrame. Jobs that maintain the stored table write their result to a new
-folder under the session's checkpoint location and return what was written;
-they never overwrite the table they read.
+DataFrame. Jobs that maintain the stored table also take the
+:class:`~barkeep.sources.store.StoredTable` that they read and publish to.
+Without one they start from the folder's ``bar_history`` and publish to a new
+table under the session's checkpoint location.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.functions.timestamps import canonical_text, iso_datetime, mixed_datetime
@@ -25,9 +26,12 @@ from barkeep.operators.filters import drop_missing_close as with_close
 from barkeep.operators.filters import missing_fields
 from barkeep.operators.ordering import bar_order, latest_n_bars as latest_n, lookback_bars as lookback, number_rows
 from barkeep.operators.union import union_bars as stack
-from barkeep.plans import extract, merge, reports
+from barkeep.plans import extract, merge, reports, versions
+from barkeep.plans.partitioned import merge_into_partitions, read_partitioned, write_partitioned
+from barkeep.plans.weekly import refresh_weekly
 from barkeep.schema import (
     BACKFILL_RUN, BAR_COLUMNS, BAR_SCHEMA, FRAME_VENDOR, HOURLY, HOURLY_RUN, KEY, LANDED_COLUMNS, PRICES, SERIES_VENDOR,
+    WEEKLY,
 )
 from barkeep.session import scratch_path
 from barkeep.sources import payloads as pl
@@ -37,6 +41,7 @@ from barkeep.sources.landed import Landed
 from barkeep.sources.quotes import flatten_quote_blocks as blocks_to_bars
 from barkeep.sources.quotes import read_quote_frames as frames_to_bars
 from barkeep.sources.sinks import write_history
+from barkeep.sources.store import StoredTable
 
 log = logging.getLogger("barkeep")
 
@@ -209,86 +214,108 @@ def _backfill_merged(L: Landed) -> tuple[DataFrame, DataFrame]:
     return merge.merge_backfill(_stored(L, "strict"), delta).select(*BAR_COLUMNS), delta
 
 
-def _write_merge(spark: SparkSession, name: str, table: DataFrame, delta: DataFrame, fallback: DataFrame) -> DataFrame:
+def _own_table(spark: SparkSession, L: Landed, name: str) -> StoredTable:
+    """A new stored table that starts as the landed folder's ``bar_history``; fails when that is missing."""
+    return StoredTable(spark, scratch_path(spark, name), L.bar_history)
+
+
+def _publish_hourly(store: StoredTable, delta: DataFrame, job: str) -> None:
     if delta.isEmpty():
-        log.info("%s: no bar fetched; stored table left untouched", name)
-        return fallback
-    path = scratch_path(spark, name)
-    rows = write_history(table, path)
-    log.info("%s: %d rows written to %s", name, rows, path)
-    return spark.read.parquet(path)
+        log.info("%s: no bar fetched; stored table left untouched", job)
+        return
+    table = merge.merge_hourly(type_history(store.history(), "whole"), delta).select(*BAR_COLUMNS)
+    log.info("%s: %d rows published", job, store.publish(table, job))
 
 
-def hourly_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_upsert(spark: SparkSession, tables_dir: str, store: StoredTable | None = None) -> DataFrame:
     """Merge every hourly run's bars: complete bars only, last-arrived row wins."""
     L = Landed.at(spark, tables_dir)
-    history = L.bar_history  # raises before any write when the table is missing
-    delta = extract.hourly_bars(L)
-    table = merge.merge_hourly(_stored(L, "whole"), delta).select(*BAR_COLUMNS)
-    return _write_merge(spark, "hourly_upsert", table, delta, type_history(history, "mixed").select(*BAR_COLUMNS))
+    store = store or _own_table(spark, L, "hourly_upsert")
+    _publish_hourly(store, extract.hourly_bars(L), "hourly_upsert")
+    return store.bars()
 
 
-def backfill_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_repair(spark: SparkSession, tables_dir: str, store: StoredTable | None = None) -> DataFrame:
     """Merge every backfill run's bars with no completeness filter; log net bars added.
 
-    Stored and landed rows are counted by observations on the write itself,
-    so reporting the net change costs no extra pass over either input.
+    Stored rows are counted by an observation on the write itself, so
+    reporting the net change costs no extra pass over the table.
     """
-    from pyspark.sql import Observation
-
     L = Landed.at(spark, tables_dir)
-    history = L.bar_history
+    store = store or _own_table(spark, L, "backfill_repair")
+    history = store.history()
     _require_parseable(history)
-    seen = Observation("backfill_inputs")
-    stored = _stored(L, "mixed").observe(seen, F.count(F.lit(1)).alias("history_rows"))
     delta = extract.backfill_bars(L)
     if delta.isEmpty():
         log.info("backfill_repair: no bar fetched; stored table left untouched")
-        return type_history(history, "mixed").select(*BAR_COLUMNS)
-    table = merge.merge_backfill(stored, delta).select(*BAR_COLUMNS)
-    path = scratch_path(spark, "backfill_repair")
-    rows = write_history(table, path)
-    log.info("backfill_repair: %d rows written to %s; net bars added %d", rows, path,
-             rows - seen.get.get("history_rows", 0))
-    return spark.read.parquet(path)
+        return store.bars()
+    seen = Observation("backfill_inputs")
+    stored = type_history(history, "mixed").observe(seen, F.count(F.lit(1)).alias("history_rows"))
+    rows = store.publish(merge.merge_backfill(stored, delta).select(*BAR_COLUMNS), "backfill_repair")
+    log.info("backfill_repair: %d rows published; net bars added %d", rows, rows - seen.get.get("history_rows", 0))
+    return store.bars()
 
 
-def seed_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def seed_history(spark: SparkSession, tables_dir: str, store: StoredTable | None = None) -> DataFrame:
     """Build the table from the seed runs' responses; repeated keys are kept.
 
-    The table replaces the stored one even when some feeds failed, but
-    nothing is written when no bar was fetched. Bars accepted per feed are
-    written beside the table. Rows with equal keys keep arrival order.
+    The result replaces the stored table even when some feeds failed, but a
+    result without rows leaves it untouched. The bars are extracted once and
+    written beside the table, as are the counts of bars accepted per feed.
+    Returns the seed's own rows. Rows with equal keys keep arrival order.
     """
     L = Landed.at(spark, tables_dir)
-    bars = extract.seed_bars(L)
-    if bars.isEmpty():
-        log.info("seed_history: no bar fetched; stored table left untouched")
-        return spark.createDataFrame([], BAR_SCHEMA)
-    path = scratch_path(spark, "seed_history")
-    reports.feed_counts(bars).write.parquet(f"{path}_feed_counts")
+    store = store or _own_table(spark, L, "seed_history")
+    path = store.new_path("seed_bars")
+    extract.seed_bars(L).write.parquet(path)
+    bars = spark.read.parquet(path)
+    reports.feed_counts(bars).write.parquet(store.new_path("seed_feed_counts"))
     kept = complete_only(with_close(bars)).select(*BAR_COLUMNS, "fetch_seq", "pos")
     # Stored order is key then arrival; it is kept as row_seq, so a later
     # merge knows which copy of a repeated key came last.
     table = number_rows(kept, [*bar_order(), F.col("fetch_seq"), F.col("pos")], name="row_seq")
-    rows = write_history(table.drop("fetch_seq", "pos"), path, sort=False)
-    log.info("seed_history: %d rows written to %s", rows, path)
-    return spark.read.parquet(path).select(*BAR_COLUMNS)
+    rows = store.publish(table.drop("fetch_seq", "pos"), "seed_history", even_empty=False)
+    log.info("seed_history: %d rows published", rows)
+    return store.bars() if rows else spark.createDataFrame([], BAR_SCHEMA)
 
 
-def hourly_upsert_latest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_upsert_latest_run(spark: SparkSession, tables_dir: str, store: StoredTable | None = None) -> DataFrame:
     """The scheduled hourly job: merge only the newest hourly run that yields bars."""
     L = Landed.at(spark, tables_dir)
-    history = L.bar_history
+    store = store or _own_table(spark, L, "hourly_upsert_latest_run")
     bars = extract.hourly_bars(L)
     runs = L.fetch_runs.select("run_id", "as_of")
     with_bars = bars.select("run_id").distinct().join(runs, "run_id")
     chosen = with_bars.select(F.max(F.struct("as_of", "run_id")).getField("run_id")).scalar()
-    delta = bars.where(F.col("run_id") == chosen)
-    table = merge.merge_hourly(_stored(L, "whole"), delta).select(*BAR_COLUMNS)
-    return _write_merge(
-        spark, "hourly_upsert_latest_run", table, delta, type_history(history, "mixed").select(*BAR_COLUMNS)
-    )
+    _publish_hourly(store, bars.where(F.col("run_id") == chosen), "hourly_upsert_latest_run")
+    return store.bars()
+
+
+def maintenance_cycle(spark: SparkSession, tables_dir: str, store: StoredTable | None = None) -> DataFrame:
+    """Seed, hourly merge, backfill repair and hourly merge in turn, each on what the one before it published."""
+    store = store or _own_table(spark, Landed.at(spark, tables_dir), "maintenance_cycle")
+    for job in (seed_history, hourly_upsert, backfill_repair, hourly_upsert):
+        job(spark, tables_dir, store)
+    return store.bars()
+
+
+def refresh_weekly_bars(spark: SparkSession, tables_dir: str, store: StoredTable | None = None) -> DataFrame:
+    """After the hourly merge, derive the weekly bars that are due from hourly ones; returns all weekly bars."""
+    store = store or _own_table(spark, Landed.at(spark, tables_dir), "refresh_weekly_bars")
+    merged = hourly_upsert(spark, tables_dir, store)
+    others = merged.where(~F.col("TimeFrame").eqNullSafe(WEEKLY))
+    store.publish(others.unionByName(refresh_weekly(merged)), "refresh_weekly_bars")
+    return store.bars().where(F.col("TimeFrame") == WEEKLY)
+
+
+def merge_csv_history(spark: SparkSession, tables_dir: str, csv_path: str) -> DataFrame:
+    """The hourly merge of a stored table kept as CSV files, written as CSV to a new folder and read back."""
+    L = Landed.at(spark, tables_dir)
+    store = StoredTable(spark, scratch_path(spark, "csv_history"), read_history(spark, csv_path, "csv"))
+    merged = hourly_upsert(spark, tables_dir, store)
+    if store.publications().isEmpty():
+        return merged
+    return _through_csv(spark, merged, store.new_path("csv"))
 
 
 # ---------------------------------------------------------------- ordering
@@ -317,17 +344,21 @@ def lookback_bars(spark: SparkSession, tables_dir: str, period: str = "7 days")
     return lookback(_hourly_table(L), as_of, period).select(*BAR_COLUMNS)
 
 
-def export_history_csv(spark: SparkSession, tables_dir: str, also_parquet: bool = False) -> DataFrame:
+def _through_csv(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
+    log.info("%d rows written to %s", write_history(table, path, fmt="csv"), path)
+    return type_history(read_history(spark, path, fmt="csv", number_lines=False), "mixed").select(*BAR_COLUMNS)
+
+
+def export_history_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the merged table as headered CSV and return what reads back."""
-    L = Landed.at(spark, tables_dir)
-    table = _hourly_table(L)
-    path = scratch_path(spark, "export_csv")
-    rows = write_history(table, path, fmt="csv")
-    if also_parquet:
-        write_history(table, f"{path}_parquet")
-    log.info("export_history_csv: %d rows written to %s", rows, path)
-    back = read_history(spark, path, fmt="csv")
-    return type_history(back, "mixed").select(*BAR_COLUMNS)
+    return _through_csv(spark, _hourly_table(Landed.at(spark, tables_dir)), scratch_path(spark, "export_csv"))
+
+
+def export_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the merged table as Parquet partitioned by timeframe and month and return what reads back."""
+    path = scratch_path(spark, "export_partitioned")
+    write_partitioned(hourly_upsert(spark, tables_dir), path)
+    return read_partitioned(spark, path).select(*BAR_COLUMNS)
 
 
 # ---------------------------------------------------------------- reports
@@ -453,6 +484,14 @@ def missing_feeds_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.missing_feeds(L.fetch_runs, L.feeds, counts, _responses(L), _run_ids(L))
 
 
+def bar_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each landed bar with the span in which it was current, for lookups as of a past time."""
+    L = Landed.at(spark, tables_dir)
+    landed = [t.select("fetch_seq", "landed_at") for t in (L.series_payloads, L.quote_frames, L.quote_blocks)]
+    arrivals = stack(*landed, tag=None).groupBy("fetch_seq").agg(F.min("landed_at").alias("landed_at"))
+    return versions.bar_versions(extract.landed_bars(L), arrivals)
+
+
 def suspect_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged bars with impossible or implausible prices and the rules they break; written to their own table."""
     path = scratch_path(spark, "suspect_bars")
@@ -506,11 +545,9 @@ def rebuild_from_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_upsert_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly merge on a (TimeFrame, month)-partitioned copy, rewriting touched partitions only."""
-    from barkeep.plans.partitioned import merge_into_partitions, read_partitioned, write_partitioned
-
     L = Landed.at(spark, tables_dir)
     path = scratch_path(spark, "partitioned_history")
-    write_partitioned(_stored(L, "whole"), path)
+    write_partitioned(_stored(L, "whole").where(F.col("DateTime").isNotNull()), path)
     merge_into_partitions(spark, path, extract.hourly_bars(L))
     return read_partitioned(spark, path).select(*BAR_COLUMNS)
 

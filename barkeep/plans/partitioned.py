@@ -15,11 +15,15 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barkeep.plans.merge import merge_hourly
 from barkeep.schema import BAR_COLUMNS, BAR_SCHEMA
 
 PARTITIONS = ["TimeFrame", "month"]
+#: Folder names cannot tell an empty text from a missing one, so TimeFrame also stays in the files.
+FOLDERS = ["timeframe_folder", "month"]
+TOMBSTONE = "_tombstone"
 
 
 def _spread(df: DataFrame) -> DataFrame:
@@ -38,23 +42,18 @@ def month_of(c: str = "DateTime"):
     return F.substring(F.col(c).cast("string"), 1, 7)
 
 
-TOMBSTONE = "_tombstone"
-
-
 def write_partitioned(bars: DataFrame, path: str) -> None:
-    """Store bars partitioned by TimeFrame and month (rows with NULL DateTime are left out)."""
-    (
-        bars.where(F.col("DateTime").isNotNull())
-        .withColumns({"month": month_of(), TOMBSTONE: F.lit(False)})
-        .transform(_spread)
-        .write.partitionBy(*PARTITIONS)
-        .parquet(path)
-    )
+    """Store bars partitioned by TimeFrame and month; rows without DateTime share a folder per TimeFrame."""
+    rows = bars.withColumns({"timeframe_folder": F.col("TimeFrame"), "month": month_of(), TOMBSTONE: F.lit(False)})
+    _spread(rows).write.partitionBy(*FOLDERS).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """The stored rows of a partitioned table (partition columns kept, tombstones dropped)."""
-    return spark.read.parquet(path).where(~F.col(TOMBSTONE)).drop(TOMBSTONE)
+    schema = T.StructType([*BAR_SCHEMA.fields]).add("row_seq", T.LongType()).add(TOMBSTONE, T.BooleanType())
+    for name in FOLDERS:  # declared, so that no text is taken for a number or date
+        schema = schema.add(name, T.StringType())
+    return spark.read.schema(schema).parquet(path).where(~F.col(TOMBSTONE)).drop(TOMBSTONE)
 
 
 def in_partitions(touched: DataFrame) -> Column:
@@ -63,7 +62,11 @@ def in_partitions(touched: DataFrame) -> Column:
     ``touched`` is collected: one row per timeframe, with at most one month per calendar month of its bars.
     """
     months = touched.groupBy("TimeFrame").agg(F.collect_set("month").alias("months")).collect()
-    return reduce(or_, [(F.col("TimeFrame") == r.TimeFrame) & F.col("month").isin(r.months) for r in months], F.lit(False))
+    return reduce(
+        or_,
+        [F.col("timeframe_folder").eqNullSafe(r.TimeFrame or None) & F.col("month").isin(r.months) for r in months],
+        F.lit(False),
+    )
 
 
 def merge_into_partitions(spark: SparkSession, path: str, delta: DataFrame) -> None:
@@ -76,7 +79,7 @@ def merge_into_partitions(spark: SparkSession, path: str, delta: DataFrame) -> N
     delta = delta.where(F.col("DateTime").isNotNull()).withColumn("month", month_of())
     touched = delta.select(*PARTITIONS).distinct().checkpoint()
     stored = read_partitioned(spark, path).where(in_partitions(touched))
-    merged = merge_hourly(stored.drop("month"), delta.drop("month")).withColumns(
+    merged = merge_hourly(stored.drop(*FOLDERS), delta.drop("month")).withColumns(
         {"month": month_of(), "row_seq": F.lit(None).cast("long"), TOMBSTONE: F.lit(False)}
     )
     columns = [*BAR_COLUMNS, "row_seq", "month", TOMBSTONE]
@@ -89,6 +92,6 @@ def merge_into_partitions(spark: SparkSession, path: str, delta: DataFrame) -> N
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in BAR_SCHEMA.fields if f.name != "TimeFrame"],
         "TimeFrame", "month", F.lit(None).cast("long").alias("row_seq"), F.lit(True).alias(TOMBSTONE),
     )
-    rewritten = _spread(merged.unionByName(tombstones.select(*columns)))
-    writer = rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*PARTITIONS).parquet(path)
+    rewritten = merged.unionByName(tombstones.select(*columns)).withColumn("timeframe_folder", F.col("TimeFrame"))
+    writer = _spread(rewritten).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*FOLDERS).parquet(path)

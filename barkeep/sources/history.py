@@ -7,9 +7,11 @@ order, which decides which of two stored copies of a key is the later one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
+from barkeep.functions.prices import nan_to_null, number_from_text
 from barkeep.functions.timestamps import iso_datetime, mixed_datetime
 from barkeep.schema import BAR_COLUMNS, PRICES
 
@@ -20,18 +22,19 @@ from barkeep.schema import BAR_COLUMNS, PRICES
 DATETIME_MODES = ("mixed", "strict", "whole")
 
 
-def read_history(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_history(spark: SparkSession, path: str, fmt: str = "parquet", number_lines: bool = True) -> DataFrame:
     """Load the stored table; a missing path raises an error before any write.
 
     CSV is read with a header and all-text columns, then prices are cast
     strictly (bad price text fails the job) and empty fields become NULL.
-    A CSV without ``row_seq`` gets one from its scan position.
+    A CSV without ``row_seq`` gets one from its scan position, which a
+    reader that does not merge can save with ``number_lines=False``.
     """
     if fmt == "csv":
         raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-        typed = raw.withColumns({p: F.col(p).cast("double") for p in PRICES if p in raw.columns})
+        typed = raw.withColumns({p: _price(F.col(p)) for p in PRICES if p in raw.columns})
         if "row_seq" not in typed.columns:
-            typed = with_line_order(typed)
+            typed = with_line_order(typed) if number_lines else typed
         else:
             typed = typed.withColumn("row_seq", F.col("row_seq").cast("long"))
         return typed
@@ -40,6 +43,12 @@ def read_history(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     raise ValueError(f"unsupported history format {fmt!r}")
 
 
+def _price(text: Column) -> Column:
+    """A stored price: NaN is missing, other text that is no number fails the job."""
+    bad = F.raise_error(F.concat(F.lit("not a price in the stored table: "), text)).cast("double")
+    return nan_to_null(F.coalesce(number_from_text(text), F.when(text.isNotNull(), bad)))
+
+
 def with_line_order(scan: DataFrame) -> DataFrame:
     """Add ``row_seq``: the 1-based line position across all files of a text scan.
 
@@ -71,7 +80,9 @@ def import_history(history: DataFrame, mode: str = "mixed") -> DataFrame:
     if mode not in DATETIME_MODES:
         raise ValueError(f"unknown DateTime mode {mode!r}")
     text = F.col("DateTime").cast("string")
-    if mode == "whole":
+    if isinstance(history.schema["DateTime"].dataType, TimestampNTZType):
+        parsed = F.date_trunc("second", "DateTime").cast("timestamp_ntz") if mode == "whole" else F.col("DateTime")
+    elif mode == "whole":
         parsed = iso_datetime(text, keep_fraction=False)
     else:
         parsed = mixed_datetime(text, strict=(mode == "strict"))

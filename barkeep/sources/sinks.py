@@ -48,7 +48,7 @@ def write_history(
     if fmt == "csv":
         writer.option("header", True).option("timestampNTZFormat", CSV_TIME_FORMAT).option(
             "nullValue", ""
-        ).csv(path)
+        ).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     elif fmt == "parquet":
         writer.parquet(path)
     else:
