@@ -20,9 +20,11 @@ from barkeep.sources.sinks import write_history
 
 
 def available_jobs() -> list[str]:
+    """Jobs that need nothing but a session and a table folder."""
     return sorted(
         name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if not name.startswith("_") and fn.__module__ == jobs.__name__
+        and all(p.default is not p.empty for p in list(inspect.signature(fn).parameters.values())[2:])
     )
 
 
