@@ -130,9 +130,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Return (doc_id, n_words, n_removed, text, rest) for every row, without words that an earlier document has.
 
     A word goes when it lies in a run of WINDOW words that also starts in a document with a smaller doc_id; runs
-    are judged on the input. `text` joins the words that stay by single spaces. Words are runs of characters other
-    than space and 0x09-0x0D. Null texts have no words. Rows without a doc_id stay whole, and rows that share
-    one are never compared with each other. `rest` holds the other columns of `docs`.
+    are judged on the input. `text` is the original with those words cut out, and unchanged when none go. Words are
+    runs of characters other than space and 0x09-0x0D. Null texts have no words. Rows without a doc_id stay whole,
+    and rows that share one are never compared with each other. `rest` holds the other columns of `docs`.
     """
     spans = shared_spans(docs, WINDOW, _GRAM, earlier_windows, checked=True, first_too=False)
     spans = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
@@ -140,7 +140,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     rows = docs.select(
         F.col("doc_id").cast("long"),
         text_version(F.col("text")).alias("version"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        "text",
         F.struct(*others or [F.lit(None).cast("int").alias("none")]).alias("rest"),
     )
     joined = rows.join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "spans", "rest")
@@ -157,23 +157,38 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = [0 if n is None else n for n in pa.compute.list_value_length(bounds).to_pylist()]
         at = 0
         for text, size in zip(batch.column("text").to_pylist(), sizes):
-            words = _WORD.findall(text)
+            words = [word.span() for word in _WORD.finditer(text or "")]
             counts.append(len(words))
+            gone = np.zeros(0, int)
             if size:
                 change = np.zeros(len(words) + 1, np.int64)
                 np.add.at(change, starts[at : at + size], 1)
                 np.add.at(change, ends[at : at + size], -1)
-                stays = np.flatnonzero(np.cumsum(change[:-1]) == 0)
-                words = [words[i] for i in stays.tolist()]
+                gone = np.flatnonzero(np.cumsum(change[:-1]))
             at += size
-            removed.append(counts[-1] - len(words))
-            texts.append(" ".join(words))
+            removed.append(len(gone))
+            texts.append(_without(text, words, gone) if len(gone) else text)
         columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())]
         yield pa.record_batch([*columns, batch.column("rest")], names=["doc_id", "n_words", "n_removed", "text", "rest"])
 
 
+def _without(text: str, words: list[tuple[int, int]], gone: np.ndarray) -> str:
+    """Cut words out of a text. Of the white space on both sides of a cut, the one with more line feeds stays."""
+    parts, at = [], 0
+    for run in np.split(gone, np.flatnonzero(np.diff(gone) > 1) + 1):
+        first, last = int(run[0]), int(run[-1])
+        begin, end = words[first][0], words[last][1]
+        before = words[first - 1][1] if first else 0
+        after = words[last + 1][0] if last + 1 < len(words) else len(text)
+        spaces = text[before:begin], text[end:after]
+        parts += [text[at:before], spaces[0] if spaces[0].count("\n") > spaces[1].count("\n") or not first else spaces[1]]
+        at = after
+    return "".join([*parts, text[at:]])
+
+
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of every document go, and a digest of those that stay."""
+    """How many words of every document go, and a digest of those that stay, joined by single spaces."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     kept = remove_repeated_passages(docs)
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

@@ -65,10 +65,23 @@ def test_passages_of_earlier_documents_go(docs, texts):
         for i in range(len(words) - 12):
             if doc_id is not None and first[tuple(words[i : i + 13])] < doc_id:
                 gone.update(range(i, i + 13))
-        assert found[doc_id].text == " ".join(w for i, w in enumerate(words) if i not in gone)
+        assert WORD.findall(found[doc_id].text or "") == [w for i, w in enumerate(words) if i not in gone]
+        assert gone or found[doc_id].text == text
         assert (found[doc_id].n_words, found[doc_id].n_removed) == (len(words), len(gone))
 
 
+def test_layout_outside_removed_passages_stays(spark):
+    passage = " ".join(prose(20, 13))
+    rows = [
+        (1, f"Title\n\n  {passage}\n"), (2, f"def f():\n    return  1\n\n{passage} end\n\tlast\n"),
+        (3, f"a  b {passage}\n\nc\n"), (4, f"{passage}\nx\n\n{passage}"), (5, " clean\n\n\ttext \n"),
+    ]
+    found = substring_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {
+        1: rows[0][1], 2: "def f():\n    return  1\n\nend\n\tlast\n", 3: "a  b\n\nc\n", 4: "x\n\n", 5: rows[4][1],
+    }
+
+
 def test_long_shared_passages_are_found_in_all_their_documents(docs):
     found = {(r.doc_id, r.start, r.end) for r in suffix_sort.shared_passages(docs).collect()}
     assert {(7, 40, 100), (8, 30, 90), (1, 0, 120), (2, 0, 120)} <= found
