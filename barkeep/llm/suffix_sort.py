@@ -1,8 +1,8 @@
 """Long passages that documents share, found in sparse suffix arrays.
 
-Only suffixes that start at an anchor (see `passages`) are kept. Each bucket sorts its suffixes, compares every one
-with the nearest of other documents, and extends the match to the left. The same is done in the order of the words
-before the anchor, which finds pairs that agree further to the left than to the right.
+Only suffixes that start at an anchor (see `passages`) are kept. Each bucket sorts them by the words from the anchor
+on and, in a second array, by the words before it. Suffixes that agree over a number of words stand side by side in
+such an array, so the places of a window in both arrays tell all documents that have it, however many there are.
 """
 
 from __future__ import annotations
@@ -11,47 +11,59 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.llm.passages import Fragments, Spans, join_rows, merge_spans, shared_spans
+from barkeep.llm.passages import Fragments, Spans, merge_spans, repeats, shared_spans
+from barkeep.llm.words import mix
 
 #: Words that a shared passage has at least.
 PASSAGE = 50
-#: Other documents' suffixes compared on each side of a suffix.
-NEIGHBOURS = 4
 _GRAM = 8
 
 
-def neighbour_matches(rows: Fragments) -> Spans:
-    """Spans of at least PASSAGE words that a fragment shares with its neighbours in either order."""
+def shared_windows(rows: Fragments) -> Spans:
+    """The part of each fragment whose windows of PASSAGE words other documents also have.
+
+    All windows of a fragment hold its anchor, so those that are shared make up one span.
+    """
     width = rows.words.shape[1]
     columns = np.arange(width)
     padded = np.pad(rows.words, ((0, 0), (width, width)))
     at = np.arange(len(rows.doc))[:, None]
-    anchor = rows.anchor.astype(np.int64)[:, None] + width
-    right = padded[at, anchor + columns]
-    left = padded[at, anchor - 1 - columns]
-    tags = rows.tag.astype(">u4").view(np.uint8).reshape(-1, 4)
-    found = []
-    for first, second in ((right, left), (left, right)):
-        suffixes = np.ascontiguousarray(np.hstack([tags, first, second]))
-        order = np.argsort(suffixes.view(f"S{suffixes.shape[1]}").ravel(), kind="stable")
-        doc = rows.doc[order]
-        begins = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
-        run = np.cumsum(np.append(False, doc[1:] != doc[:-1]))
-        # Suffixes of the nearest runs of other documents: the last one of each before, the first one of each after.
-        nearest = [np.append(begins, -1)[np.maximum(run - k, -1)] - 1 for k in range(NEIGHBOURS)]
-        nearest += [np.append(begins, np.full(NEIGHBOURS, len(doc)))[run + 1 + k] for k in range(NEIGHBOURS)]
-        for near in nearest:
-            has = np.flatnonzero((near >= 0) & (near < len(doc)))
-            has = has[doc[has] != doc[near[has]]]
-            mine, other = order[has], order[near[has]]
-            has = rows.tag[mine] == rows.tag[other]
-            mine, other = mine[has], other[has]
-            onward, back = _common(right[mine], right[other]), _common(left[mine], left[other])
-            long = onward + back >= PASSAGE
-            mine, other, onward, back = mine[long], other[long], onward[long], back[long]
-            place = rows.start[mine] + rows.anchor[mine]
-            found.append(Spans(rows.doc[mine], rows.version[mine], place - back, place + onward, rows.doc[other]))
-    return merge_spans(join_rows(found))
+    anchor = rows.anchor.astype(np.int64)
+    onward = SuffixArray(rows.tag, padded[at, anchor[:, None] + width + columns])
+    back = SuffixArray(rows.tag, padded[at, anchor[:, None] + width - 1 - columns])
+    first, last = np.full(len(anchor), width), np.full(len(anchor), -1)
+    other = np.full(len(anchor), np.iinfo(np.int64).max)
+    for before in range(PASSAGE - _GRAM + 1):
+        place = anchor - before
+        has = np.flatnonzero((place >= 0) & (place + PASSAGE <= rows.size))
+        place, doc = place[has], rows.doc[has]
+        same = onward.groups(PASSAGE - before)[has] << np.uint64(32) | back.groups(before)[has]
+        # One byte per word leaves some different words equal; the window's hash tells them apart.
+        later, earliest, latest = repeats(mix(same) + rows.checks[has, place], doc)
+        shared = earliest < latest
+        has, place, partner = has[shared], place[shared], np.where(later, earliest, latest)[shared]
+        first[has], last[has] = np.minimum(first[has], place), np.maximum(last[has], place)
+        other[has] = np.minimum(other[has], partner)
+    found = np.flatnonzero(last >= 0)
+    start = rows.start[found]
+    spans = Spans(rows.doc[found], rows.version[found], start + first[found], start + last[found] + PASSAGE, other[found])
+    return merge_spans(spans)
+
+
+class SuffixArray:
+    """The order of zero-padded suffixes within their tags, with the words that each shares with the one before."""
+
+    def __init__(self, tags: np.ndarray, suffixes: np.ndarray) -> None:
+        keys = np.hstack([tags.astype(">u4").view(np.uint8).reshape(-1, 4), suffixes])
+        self._order = np.argsort(keys.view(f"S{keys.shape[1]}").ravel(), kind="stable")
+        ordered, tags = suffixes[self._order], tags[self._order]
+        self._common = np.where(tags[1:] == tags[:-1], _common(ordered[1:], ordered[:-1]), -1)
+
+    def groups(self, size: int) -> np.ndarray:
+        """A number for each suffix, equal for those with the same tag and the same first `size` words."""
+        out = np.zeros(len(self._order), np.uint64)
+        out[self._order[1:]] = np.cumsum(self._common < size)
+        return out
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -67,7 +79,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     document that shares part of it. Every document that holds the passage is reported, the first
     included. Rows without a doc_id or text hold none; rows that share a doc_id are not compared.
     """
-    spans = shared_spans(docs, PASSAGE, _GRAM, neighbour_matches, checked=False, first_too=True)
+    spans = shared_spans(docs, PASSAGE, _GRAM, shared_windows, checked=True, first_too=True)
     spans = spans.groupBy("doc_id", "version").agg(F.array_sort(F.collect_list(F.struct("start", "end", "other_id"))).alias("spans"))
     none = F.array().cast("array<struct<start:int,end:int,other_id:bigint>>")
 

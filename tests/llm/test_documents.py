@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -88,6 +89,23 @@ def test_long_shared_passages_are_found_in_all_their_documents(docs):
     assert {doc_id for doc_id, *_ in found} == {1, 2, 3, 7, 8}
 
 
+def test_passages_around_a_common_core_are_all_found(spark):
+    core, draw = prose(30, 40), random.Random(1)
+    sides = [prose(40 + i, 5) for i in range(20)]
+    rows = [(i, [*prose(100 + i, 9), *draw.choice(sides), *core, *draw.choice(sides), *prose(900 + i, 9)]) for i in range(600)]
+    holders: dict[tuple, set[int]] = {}
+    for doc_id, words in rows:
+        for i in range(len(words) - 49):
+            holders.setdefault(tuple(words[i : i + 50]), set()).add(doc_id)
+    want = {}
+    for doc_id, words in rows:
+        starts = [i for i in range(len(words) - 49) if len(holders[tuple(words[i : i + 50])]) > 1]
+        if starts:
+            want[doc_id] = (min(starts), max(starts) + 50)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string").repartition(4)
+    assert {r.doc_id: (r.start, r.end) for r in suffix_sort.shared_passages(docs).collect()} == want
+
+
 def test_similar_documents_share_a_component(docs, texts):
     found = {r.doc_id: r for r in similarity_join.link_similar(docs).collect()}
     assert len(found) == len(texts)
