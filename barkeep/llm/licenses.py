@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barkeep.llm.quality import let
 
 #: Sentences of licence notices, lower-cased, with every other character than letters and digits as one space.
+#: Notices are cut where `_SENTENCE_END` cuts them, and short ones lack their subject.
 SENTENCES = {
     "mit-named": "released under the mit license",
     "mit-named-2": "licensed under the mit license",
@@ -28,14 +29,30 @@ SENTENCES = {
     "apache-2-named": "licensed under the apache license version 2 0",
     "apache-2-named-2": "licensed under the apache license version 2 0 the license",
     "apache-use": "you may not use this file except in compliance with the license",
-    "gpl-3-named": "this work is licensed under the gnu general public license version 3",
-    "gpl-2-named": "this work is licensed under the gnu general public license version 2",
+    "apache-asf": "the asf licenses this file to you under the apache license version 2 0 the license",
+    "gpl-3-named": "licensed under the gnu general public license version 3",
+    "gpl-2-named": "licensed under the gnu general public license version 2",
+    "gpl-free": "this program is free software",
+    "gpl-terms": (
+        "you can redistribute it and or modify it under the terms of the gnu general public license as published by "
+        "the free software foundation"
+    ),
+    "gpl-3-later": "either version 3 of the license or at your option any later version",
+    "gpl-2-later": "either version 2 of the license or at your option any later version",
     "gpl-3-terms": (
+        "you can redistribute it and or modify it under the terms of the gnu general public license as published by "
+        "the free software foundation either version 3 of the license or at your option any later version"
+    ),
+    "gpl-2-terms": (
+        "you can redistribute it and or modify it under the terms of the gnu general public license as published by "
+        "the free software foundation either version 2 of the license or at your option any later version"
+    ),
+    "gpl-3-whole": (
         "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
         "public license as published by the free software foundation either version 3 of the license or at your "
         "option any later version"
     ),
-    "gpl-2-terms": (
+    "gpl-2-whole": (
         "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
         "public license as published by the free software foundation either version 2 of the license or at your "
         "option any later version"
@@ -43,6 +60,9 @@ SENTENCES = {
     "cc-by-nc-4-named": "licensed under cc by nc 4 0",
     "cc-by-4-named": "licensed under cc by 4 0",
     "cc-by-sa-4-named": "licensed under cc by sa 4 0",
+    "cc-by-nc-4-title": "licensed under a creative commons attribution noncommercial 4 0 international license",
+    "cc-by-4-title": "licensed under a creative commons attribution 4 0 international license",
+    "cc-by-sa-4-title": "licensed under a creative commons attribution sharealike 4 0 international license",
     "bsd-redistribution": (
         "redistribution and use in source and binary forms with or without modification are permitted provided that "
         "the following conditions are met"
@@ -60,25 +80,44 @@ RULES = (
     ("MIT", ("mit-grant", "mit-notice")),
     ("Apache-2.0", ("apache-2-named",)),
     ("Apache-2.0", ("apache-2-named-2", "apache-use")),
+    ("Apache-2.0", ("apache-asf", "apache-use")),
     ("GPL-3.0", ("gpl-3-named",)),
     ("GPL-2.0", ("gpl-2-named",)),
-    ("GPL-3.0-or-later", ("gpl-3-terms",)),
-    ("GPL-2.0-or-later", ("gpl-2-terms",)),
+    ("GPL-3.0-or-later", ("gpl-free", "gpl-3-terms")),
+    ("GPL-3.0-or-later", ("gpl-free", "gpl-terms", "gpl-3-later")),
+    ("GPL-3.0-or-later", ("gpl-3-whole",)),
+    ("GPL-2.0-or-later", ("gpl-free", "gpl-2-terms")),
+    ("GPL-2.0-or-later", ("gpl-free", "gpl-terms", "gpl-2-later")),
+    ("GPL-2.0-or-later", ("gpl-2-whole",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4-named",)),
     ("CC-BY-4.0", ("cc-by-4-named",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4-named",)),
+    ("CC-BY-NC-4.0", ("cc-by-nc-4-title",)),
+    ("CC-BY-4.0", ("cc-by-4-title",)),
+    ("CC-BY-SA-4.0", ("cc-by-sa-4-title",)),
     ("BSD-3-Clause", ("bsd-redistribution", "bsd-endorsement")),
 )
 
+#: Capitalised words within notices; after a full line they go on with its sentence.
+_INNER = "Apache|Attribution|Commons|Creative|Foundation|Free|General|International|License|Public|Software|Version"
 #: After a closing mark, at an empty line, or at a line that starts like a sentence (wrapped lines go on).
-_SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n|\n(?=[^\p{L}\p{N}\n]*\p{Lu}[\p{Ll} ])"
+_SENTENCE_END = (
+    r"(?<=[.!?:;])\s+|\n\s*\n|\n(?=[^\p{L}\p{N}\n]*\p{Lu}[\p{Ll} ])"
+    rf"(?!(?<=[^\n]{{40}}\n)[^\p{{L}}\p{{N}}\n]*(?:{_INNER})\b)"
+)
+#: What a short notice may say it is about, before "licensed under" or "released under".
+_SUBJECT = (
+    r"^(?:(?:this|the) (?:source )?(?:app|application|book|code|content|data|dataset|document|documentation|file|framework|"
+    r"library|material|module|package|plugin|program|project|repo|repository|script|site|software|source|text|tool|work)"
+    r"|it|this) is (?=(?:licensed|released) under )"
+)
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences in a text, in text order."""
     known = F.array(*[F.lit(sentence) for sentence in SENTENCES.values()])
     names = F.array(*[F.lit(name) for name in SENTENCES])
-    plain = lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " "))
+    plain = lambda s: F.regexp_replace(F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")), _SUBJECT, "")
     places = F.transform(F.split(text, _SENTENCE_END), lambda s: F.array_position(known, plain(s)).cast("int"))
     return F.transform(F.filter(places, lambda place: place > 0), lambda place: F.get(names, place - 1))
 

@@ -138,6 +138,56 @@ def test_licences_need_their_sentences_in_order(spark):
     assert found == {(0, "MIT"), (1, "MIT"), (6, "Apache-2.0")}
 
 
+def test_published_notices_are_recognised(spark):
+    gpl = """{0}    This program is free software{1} you can redistribute it and/or modify
+{0}    it under the terms of the GNU General Public License as published by
+{0}    the Free Software Foundation{2} either version {3} of the License, or
+{0}    (at your option) any later version.
+
+{0}    This program is distributed in the hope that it will be useful,"""
+    mit = """Copyright (c) <year> <copyright holders>
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy,
+modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions.
+
+3. Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from this software without
+   specific prior written permission."""
+    apache = """   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.
+   You may obtain a copy of the License at"""
+    asf = """# The ASF licenses this file to You under the Apache License, Version 2.0
+# (the "License"); you may not use this file except in compliance with
+# the License.  You may obtain a copy of the License at"""
+    notices = [
+        (gpl.format("", ":", ",", 3), "GPL-3.0-or-later"), (gpl.format("#", ";", ";", 2), "GPL-2.0-or-later"),
+        (gpl.format(" *", ";", ",", 2), "GPL-2.0-or-later"), (gpl.format("", ",", ",", 3), "GPL-3.0-or-later"),
+        (mit, "MIT"), (bsd, "BSD-3-Clause"), (apache, "Apache-2.0"), (asf, "Apache-2.0"),
+        ("This project is licensed under the MIT License.", "MIT"), ("The source code is released under the MIT license.", "MIT"),
+        ("This software is licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+        ("This library is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+        ("This work is licensed under the GNU General Public License version 2.", "GPL-2.0"),
+        ("This work is licensed under CC BY 4.0.", "CC-BY-4.0"), ("This work is licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+        ("This work is licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
+        ("This project is not licensed under the MIT License.", None), ("You can redistribute it. This program is free software.", None),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(notices)], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()}
+    assert found == {(i, name) for i, (_, name) in enumerate(notices) if name}
+
+
 def test_best_fit_uses_the_tightest_bin():
     bins = packing.OpenBins(10)
     for room, name in ((3, 0), (7, 1), (5, 2), (10, 3)):
