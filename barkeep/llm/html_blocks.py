@@ -24,6 +24,7 @@ INLINE = set(
 #: Elements that say where their blocks stand; others need not be closed properly.
 CONTAINERS = set("article aside body dialog div footer form header main menu nav ol section table ul".split())
 FURNITURE = set("aside dialog footer form menu nav".split())
+_MAIN_ROLE = re.compile(r"""\brole\s*=\s*["']?main\b""", re.IGNORECASE)
 #: Words of class, id and role names that mark page furniture.
 FURNITURE_NAMES = set(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments consent contentinfo "
@@ -44,21 +45,37 @@ class Block:
     in_article: bool
 
 
+@dataclass(eq=False)
+class Container:
+    """An open or closed container element; `named` says that only its names (or a form) make it furniture."""
+
+    name: str
+    parent: Container | None
+    furniture: bool = False
+    named: bool = False
+    article: bool = False
+    is_main: bool = False
+    free: bool = False  # encloses the page's main part, so its names do not count
+    in_furniture: bool = False
+    in_named: bool = False
+    n_words: int = 0
+
+
 def read_blocks(page: str) -> list[Block]:
     """Cut a page into its non-empty text blocks, in page order. Broken markup never fails."""
-    blocks: list[Block] = []
+    blocks: list[tuple[Block, Container]] = []
     parts: list[str] = []
     linked = 0
     in_link = False
-    open_elements = [("", False, False)]  # name, in furniture, in article
+    open_elements = [Container("", None)]
+    containers = open_elements[:]
 
     def end_block() -> None:
         nonlocal linked
         words = "".join(parts).split()
         if words:
-            _, furniture, article = open_elements[-1]
             density = min(1.0, linked / len(words))
-            blocks.append(Block(" ".join(words), len(words), density, furniture, article))
+            blocks.append((Block(" ".join(words), len(words), density, False, False), open_elements[-1]))
         parts.clear()
         linked = 0
 
@@ -85,21 +102,67 @@ def read_blocks(page: str) -> list[Block]:
             end_block()
             in_link = False
             if name in CONTAINERS:
-                _move(open_elements, name, closes, tag["rest"])
+                _move(open_elements, containers, name, closes, tag["rest"])
     end_block()
-    return blocks
+    _place(blocks, containers)
+    return [block for block, _ in blocks]
 
 
-def _move(open_elements: list[tuple[str, bool, bool]], name: str, closes: bool, rest: str) -> None:
+def _move(open_elements: list[Container], containers: list[Container], name: str, closes: bool, rest: str) -> None:
     """Enter or leave a container; a closing tag without its opening one changes nothing."""
     if closes:
         for depth in range(len(open_elements) - 1, 0, -1):
-            if open_elements[depth][0] == name:
+            if open_elements[depth].name == name:
                 del open_elements[depth:]
                 break
         return
-    _, furniture, article = open_elements[-1]
+    parent = open_elements[-1]
     labels = set(_WORD.findall(" ".join(_LABELS.findall(rest)).lower())) if rest else set()
-    main = name in ("article", "main") or "main" in labels
-    stray = name in FURNITURE or (name == "header" and not article) or bool(labels & FURNITURE_NAMES)
-    open_elements.append((name, furniture or (stray and name != "body"), article or main))
+    article = parent.article or name in ("article", "main") or "main" in labels
+    furniture = (name in FURNITURE and name != "form") or (name == "header" and not parent.article)
+    named = name != "body" and (name == "form" or bool(labels & FURNITURE_NAMES))
+    is_main = name == "main" or bool(rest and _MAIN_ROLE.search(rest))
+    open_elements.append(Container(name, parent, furniture, named, article, is_main))
+    containers.append(open_elements[-1])
+
+
+def _place(blocks: list[tuple[Block, Container]], containers: list[Container]) -> None:
+    """Say of each block whether it stands in furniture and in an article.
+
+    Names such as `has-sidebar` do not count on what encloses a main element, or the longest article if that would
+    be lost and has more words than the articles that stay. Articles that are named as furniture, such as comments,
+    are passed over unless nothing else is left.
+    """
+    for container in containers:
+        if container.is_main:
+            _free(container)
+    _settle(blocks, containers)
+    articles = [c for c in containers if c.name == "article"]
+    if articles and any(b.in_furniture for b, _ in blocks):
+        for block, container in blocks:
+            container.n_words += block.n_words
+        for container in reversed(containers):
+            if container.parent:
+                container.parent.n_words += container.n_words
+        kept = sum(b.n_words for b, _ in blocks if b.in_article and not b.in_furniture)
+        lost = [c for c in articles if c.in_named and not c.in_furniture]
+        lost = [c for c in lost if not c.named] or ([] if kept else lost)
+        longest = max(lost, key=lambda c: c.n_words, default=None)
+        if longest and longest.n_words > kept:
+            _free(longest)
+            _settle(blocks, containers)
+
+
+def _free(container: Container | None) -> None:
+    while container and not container.free:
+        container.free = True
+        container = container.parent
+
+
+def _settle(blocks: list[tuple[Block, Container]], containers: list[Container]) -> None:
+    """Pass furniture on to what it encloses; a container stands after the one around it."""
+    for at in containers:
+        at.in_furniture = at.furniture or bool(at.parent and at.parent.in_furniture)
+        at.in_named = (at.named and not at.free) or bool(at.parent and at.parent.in_named)
+    for block, at in blocks:
+        block.in_furniture, block.in_article = at.in_furniture or at.in_named, at.article

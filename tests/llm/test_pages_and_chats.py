@@ -16,6 +16,23 @@ def test_only_the_article_stays():
     assert main_text(PAGE) == "A & B First part goes on. Short."
 
 
+def test_wrappers_named_after_furniture_keep_their_article():
+    story = "<h1>A title</h1><p>" + "Some words of the story. " * 12 + "</p>"
+    want = main_text(f"<body><article>{story}</article></body>")
+    assert want.startswith("A title Some words")
+    side = "<div class='sidebar'><p>Other things that stand beside it.</p></div>"
+    comments = "<section id='comments'><article class='comment'><p>A reader says that this is nonsense.</p></article></section>"
+    for page in (
+        f"<div class='content-sidebar-wrap'><article>{story}</article>{side}</div>{comments}",
+        f"<div class='has-sidebar'><main>{story}</main>{side}</div>{comments}",
+        f"<div class='has-sidebar'><div role='main'>{story}</div>{side}</div>",
+        f"<main><div class='has-sidebar'><article>{story}</article>{side}</div></main>",
+        f"<form id='page'><div class='share-wrap'><article class='post social'>{story}</article></div></form>",
+        f"<article>{story}</article>{comments}{side}",
+    ):
+        assert main_text(f"<body class='has-sidebar'>{page}</body>") == want, page
+
+
 def test_broken_and_missing_pages(spark):
     pages = [(1, "u", None), (2, "u", ""), (3, None, "<article><p>Cut off <a hre"), (3, None, "<article>x &#xD800; y"), (None, "u", "<")]
     rows = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
