@@ -20,8 +20,8 @@ from barkeep.llm.words import small_batches
 
 #: Edited words allowed per word of an item.
 ERROR_RATE = 0.1
-#: Shorter items also occur in ordinary text and are not searched.
-LEAST_WORDS = 8
+#: Shorter items count only where they occur unchanged.
+LEAST_EDITED_WORDS = 8
 #: Items searched in one pass over the documents, which bounds what is sent to every task.
 ITEMS_PER_PASS = 20_000
 
@@ -51,12 +51,13 @@ class ItemIndex:
         owners: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in rows:
             words = plain_words(text)
-            if len(words) < LEAST_WORDS:
+            if not words:
                 continue
+            budget = int(error_rate * len(words)) if len(words) >= LEAST_EDITED_WORDS else 0
             masks: dict[str, int] = {}
             for i, word in enumerate(words):
                 masks[word] = masks.get(word, 0) | 1 << i
-            item = Item(item_id, words, int(error_rate * len(words)), masks)
+            item = Item(item_id, words, budget, masks)
             cuts = [len(words) * i // (item.budget + 1) for i in range(item.budget + 2)]
             for begin, end in zip(cuts, cuts[1:]):
                 owners.setdefault(f" {' '.join(words[begin:end])} ", []).append((len(self._items), begin))
@@ -90,9 +91,10 @@ class ItemIndex:
                 seen.add((index, first))
                 item = self._items[index]
                 begin = max(0, first - item.budget)
-                found = least_distance(item, words[begin : first + len(item.words) + item.budget])
-                if found[0] <= item.budget:
-                    best[index] = min(best.get(index, found), (found[0], begin + found[1]))
+                distance, size = least_distance(item, words[begin : first + len(item.words) + item.budget])
+                if distance <= item.budget:
+                    found = (distance, begin + size)
+                    best[index] = min(best.get(index, found), found)
         return [(self._items[index].item_id, *found) for index, found in sorted(best.items())]
 
 
@@ -121,7 +123,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
 
     An item is contained when at most `error_rate` of its words are edited; `distance` counts the edits and
     `end_word` the document's words up to the end of the match. Null and empty texts contain nothing; items of
-    fewer than LEAST_WORDS words are not searched. Repeated rows of documents are reported each. The items go
+    fewer than LEAST_EDITED_WORDS words must occur unchanged. Repeated rows of documents are reported each. The items go
     to the tasks in passes of about ITEMS_PER_PASS, however many there are.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))

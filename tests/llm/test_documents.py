@@ -127,6 +127,12 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert decontamination.find_benchmark_items(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_must_occur_unchanged():
+    index = decontamination.ItemIndex([(1, "Who wrote Hamlet?"), (2, "..."), (3, "why")], error_rate=0.5)
+    assert index.search("Q: who wrote Hamlet? A:") == [(1, 0, 4)]
+    assert index.search("Who wrote the Hamlet? Anyway") == []
+
+
 def test_licences_need_their_sentences_in_order(spark):
     grant, notice = licenses.SENTENCES["mit-grant"], licenses.SENTENCES["mit-notice"]
     texts = [
