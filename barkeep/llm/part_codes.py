@@ -83,7 +83,7 @@ def nearest_entries(
     return entry, best
 
 
-def document_vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight-byte codes of all embeddings."""
     return compress_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
 
