@@ -9,6 +9,7 @@ the task that owns the context. That task adds up the counts of all chunks, stor
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ _PIECE = "rows array<long>, keys array<{key}>, learned array<boolean>, sizes arr
 
 
 def score_texts(
-    docs: DataFrame, learned: Column, priors: tuple[float, ...] = (300.0, 20.0), key: str = "doc_id", text: str = "text"
+    docs: DataFrame, learned: Column, priors: tuple[float, ...] = (300.0, 20.0), key: str = "doc_id", text: str = "text",
+    chunk_words: int = CHUNK_WORDS, shard_grams: int = SHARD_GRAMS,
 ) -> DataFrame:
     """Return (key, learned, n_tokens, n_known, train_tokens, base_score, score) for every row of `docs`.
 
@@ -45,12 +47,13 @@ def score_texts(
     which counts for as many occurrences as `priors` says (for one word of context, then for two, which is the limit).
 
     A null text counts as empty, a null `learned` as false. Null and repeated keys keep their rows. Without rows to
-    learn from, every token has probability one. Other columns are ignored.
+    learn from, every token has probability one. Other columns are ignored. `chunk_words` and `shard_grams` bound the
+    work of a task and do not change the result.
     """
     columns = [F.col(key).alias("key"), F.coalesce(learned, F.lit(False)).alias("learned"), F.col(text).alias("text")]
     pieces = _PIECE.format(key=dict(docs.dtypes)[key])
     chunks = docs.select(*columns).mapInArrow(
-        _chunks(len(priors)), f"chunk long, {pieces}, tokens binary, words array<string>, counts array<long>"
+        _chunks(len(priors), chunk_words), f"chunk long, {pieces}, tokens binary, words array<string>, counts array<long>"
     )
     chunks = written(chunks, "text-chunks")
     words = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "word")).select(
@@ -64,16 +67,16 @@ def score_texts(
     known = written(known.mapInArrow(_packed_words, "chunk long, ids binary, totals binary"), "chunk-words")
     state = chunks.drop("words", "counts").join(known, "chunk", "left")
     asked = chunks.select(F.explode("sizes").alias("size")).agg(F.sum("size")).first()[0] or 0
-    shards = asked // SHARD_GRAMS + 1
+    owners = Owners(asked // shard_grams + 1, shard_grams)
     for length in range(2, len(priors) + 2):
-        questions = state.mapInArrow(_questions(priors[: length - 1], shards), QUESTION)
+        questions = state.mapInArrow(_questions(priors[: length - 1], owners), QUESTION)
         answers = questions.groupBy("shard").applyInArrow(_answers(priors[length - 2]), "chunk long, shard int, codes binary")
         answers = answers.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("shard", "codes"))).alias("codes"))
         answers = answers.select("chunk", F.col("codes.codes").alias(f"codes{length}"))
         state = state.join(written(answers, "answers") if length <= len(priors) else answers, "chunk", "left")
     sums = "row long, key {key}, learned boolean, n_tokens long, n_known long, base_score double, score double"
     scores = state.mapInArrow(
-        _scores(priors, shards, size.tokens, size.words), sums.format(key=dict(docs.dtypes)[key])
+        _scores(priors, owners, size.tokens, size.words), sums.format(key=dict(docs.dtypes)[key])
     )
     totals = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")]
     return scores.groupBy("row").agg(F.first("key").alias(key), F.first("learned").alias("learned"), *totals).select(
@@ -117,7 +120,7 @@ def _numbered(counts: DataFrame) -> DataFrame:
     return placed.join(F.broadcast(before), "part").select("word", "total", F.least(number, F.lit(2**32 - 1)).alias("id"))
 
 
-def _chunks(context: int):
+def _chunks(context: int, chunk_words: int):
     """Texts as runs of words numbered within their chunk.
 
     A piece starts with its context (the end before the text, or `context` words of the piece before), which is not
@@ -133,13 +136,13 @@ def _chunks(context: int):
             ends = np.concatenate([[0], np.cumsum(solid.to_numpy(zero_copy_only=False))])
             ends = ends[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
             words, lengths = lists.flatten().filter(solid), np.diff(ends)
-            parts = np.maximum(-(-lengths // CHUNK_WORDS), 1)
+            parts = np.maximum(-(-lengths // chunk_words), 1)
             owner = np.repeat(np.arange(len(lengths)), parts)
             turn = np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)
-            start = ends[owner] + turn * CHUNK_WORDS
-            stop = np.minimum(start + CHUNK_WORDS, ends[owner + 1])
+            start = ends[owner] + turn * chunk_words
+            stop = np.minimum(start + chunk_words, ends[owner + 1])
             first, last = turn == 0, turn == parts[owner] - 1
-            groups = np.flatnonzero(np.diff(np.cumsum(stop - start) // CHUNK_WORDS)) + 1
+            groups = np.flatnonzero(np.diff(np.cumsum(stop - start) // chunk_words)) + 1
             for a, b in zip([0, *groups], [*groups, len(owner)]):
                 kept = owner[a:b]
                 pieces = {
@@ -156,7 +159,7 @@ def _chunks(context: int):
                     ])
                 pending.append((pieces, held))
                 size += len(held)
-                if size >= CHUNK_WORDS:
+                if size >= chunk_words:
                     yield _chunk(serial, pending, context)
                     serial, pending, size = serial + 1, [], 0
             row += batch.num_rows
@@ -214,15 +217,23 @@ def _packed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch([batch.column("chunk").slice(at, 1), *columns], names=["chunk", "ids", "totals"])
 
 
+@dataclass(frozen=True)
+class Owners:
+    """The tasks that own contexts; one that occurs more than `grams` times is spread over several."""
+
+    count: int
+    grams: int
+
+
 class _Chunk:
     """A chunk's tokens with what is known about them so far."""
 
-    def __init__(self, row: dict, priors: tuple[float, ...], shards: int):
+    def __init__(self, row: dict, priors: tuple[float, ...], owners: Owners):
         self.sizes, self.contexts = np.array(row["sizes"]), np.array(row["contexts"])
         self.offsets = _offsets(self.sizes)
         self.scored = self.offsets >= np.repeat(self.contexts, self.sizes)
         self.learned = np.repeat(np.array(row["learned"], bool), self.sizes) & self.scored
-        self.shards = shards
+        self.owners = owners
         tokens = unpacked(row["tokens"], np.uint32)
         self.ids, self.seen = np.zeros(len(tokens), np.int64), np.zeros(len(tokens), np.int64)
         if row["ids"] is not None:
@@ -265,8 +276,8 @@ class _Chunk:
         self.followers = (self.grams & 0xFFFFFFFF).astype(np.uint64)
         self.weights = np.zeros(len(self.grams), np.int64)
         self.weights[self.inverse] = self.context_seen[self.at]
-        spread = mix(self.followers) % (self.weights // SHARD_GRAMS + 1).astype(np.uint64)
-        self.owner = (mix(mix(self.context_keys) + spread) % np.uint64(self.shards)).astype(np.int64)
+        spread = mix(self.followers) % (self.weights // self.owners.grams + 1).astype(np.uint64)
+        self.owner = (mix(mix(self.context_keys) + spread) % np.uint64(self.owners.count)).astype(np.int64)
         self.order = np.argsort(self.owner, kind="stable")
 
 
@@ -280,12 +291,12 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, d
             yield row, row.drop_columns(["keys", "rows"]).to_pylist()[0]
 
 
-def _questions(priors: tuple[float, ...], shards: int):
+def _questions(priors: tuple[float, ...], owners: Owners):
     """Each chunk's distinct n-grams with its own counts, one row for each task that owns some of them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, row in _rows(batches):
-            chunk = _Chunk(row, priors, shards)
+            chunk = _Chunk(row, priors, owners)
             counts = np.bincount(chunk.inverse[chunk.learned[chunk.at]], minlength=len(chunk.grams))
             owner, contexts, words, weights, counts = (
                 values[chunk.order] for values in (chunk.owner, chunk.context_keys, chunk.followers, chunk.weights, counts)
@@ -323,20 +334,20 @@ def _answers(prior: float):
         totals = np.bincount(inverse, counts[counts > 0], len(grams))
         context = grams >> 32
         level = Level(contexts[context], grams & 0xFFFFFFFF, totals / (weights[context] + prior))
-        codes, at = [], 0
+        places, codes, at = level.contexts.find(contexts), [], 0
         for asked in words:
             part = pairs[at : at + len(asked)]
-            codes.append(packed(level.find(contexts[part >> 32], part & 0xFFFFFFFF)))
+            codes.append(packed(level.find(places[part >> 32], part & 0xFFFFFFFF)))
             at += len(asked)
         return pa.table({"chunk": table.column("chunk"), "shard": table.column("shard"), "codes": pa.array(codes, pa.binary())})
 
     return run
 
 
-def _scores(priors: tuple[float, ...], shards: int, train_tokens: int, train_words: int):
+def _scores(priors: tuple[float, ...], owners: Owners, train_tokens: int, train_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, row in _rows(batches):
-            chunk = _Chunk(row, priors, shards)
+            chunk = _Chunk(row, priors, owners)
             chance = (chunk.totals + 1) / (train_tokens + train_words + 1)
             base = np.log10(chance)
             for valid, rest, share in chunk.shares:

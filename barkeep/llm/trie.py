@@ -20,7 +20,11 @@ class Monotone:
         top = int(values[-1]) if len(values) else 0
         low_bits = (top // max(len(values), 1)).bit_length()
         self.low_bytes = min(-(-low_bits // 8), 7)
-        self.low = values.view(np.uint8).reshape(-1, 8)[:, : self.low_bytes].copy()
+        self.low, done = [], 0  # parts of four, two and one bytes
+        for width in (4, 2, 1):
+            if self.low_bytes & width:
+                self.low.append((np.uint64(8 * done), (values >> np.uint64(8 * done)).astype(f"<u{width}")))
+                done += width
         high = (values >> np.uint64(8 * self.low_bytes)).astype(np.int64)
         self.buckets = int(high[-1]) + 1 if len(values) else 0
         unary = np.zeros(-(-(self.buckets + len(values) + 1) // 64) * 64, bool)
@@ -40,19 +44,21 @@ class Monotone:
         low = wanted & np.uint64((1 << 8 * self.low_bytes) - 1)
         at, end = self._first(bucket), self._first(bucket + 1)
         last = end.copy()
-        while (searching := np.flatnonzero(at < last)).size:
-            middle = (at[searching] + last[searching]) // 2
+        searching = np.flatnonzero(at < last)
+        while searching.size:
+            middle = (at[searching] + last[searching]) >> 1
             smaller = self._low(middle) < low[searching]
-            at[searching[smaller]] = middle[smaller] + 1
-            last[searching[~smaller]] = middle[~smaller]
+            at[searching] = np.where(smaller, middle + 1, at[searching])
+            last[searching] = np.where(smaller, last[searching], middle)
+            searching = searching[at[searching] < last[searching]]
         hit = inside & (at < end)
         hit[hit] = self._low(at[hit]) == low[hit]
         return np.where(hit, at, -1)
 
     def _low(self, places: np.ndarray) -> np.ndarray:
         out = np.zeros(len(places), np.uint64)
-        for byte in range(self.low_bytes):
-            out |= self.low[places, byte].astype(np.uint64) << np.uint64(8 * byte)
+        for shift, part in self.low:
+            out |= part[places].astype(np.uint64) << shift
         return out
 
     def _first(self, bucket: np.ndarray) -> np.ndarray:
@@ -84,12 +90,11 @@ class Level:
         self.successors = Monotone((np.cumsum(new) - 1).astype(np.uint64) << np.uint64(32) | words.astype(np.uint64))
         self.codes = quantised(probabilities)
 
-    def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The probability codes of pairs, 0 for those that are absent."""
-        place = self.contexts.find(contexts)
-        known = place >= 0
-        found = self.successors.find(place[known].astype(np.uint64) << np.uint64(32) | words[known].astype(np.uint64))
-        codes = np.zeros(len(contexts), np.uint16)
+    def find(self, places: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Probability codes of words after contexts at the given places in `contexts`, 0 for what is absent."""
+        known = places >= 0
+        found = self.successors.find(places[known].astype(np.uint64) << np.uint64(32) | words[known].astype(np.uint64))
+        codes = np.zeros(len(places), np.uint16)
         codes[known] = np.where(found >= 0, self.codes[found] if len(self.codes) else 0, 0)
         return codes
 
