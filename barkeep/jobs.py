@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.functions.timestamps import canonical_text, iso_datetime, mixed_datetime
@@ -30,8 +30,8 @@ from barkeep.plans import extract, merge, reports, versions
 from barkeep.plans.partitioned import merge_into_partitions, read_partitioned, write_partitioned
 from barkeep.plans.weekly import refresh_weekly
 from barkeep.schema import (
-    BACKFILL_RUN, BAR_COLUMNS, BAR_SCHEMA, FRAME_VENDOR, HOURLY, HOURLY_RUN, KEY, LANDED_COLUMNS, PRICES, SERIES_VENDOR,
-    WEEKLY,
+    BACKFILL_RUN, BAR_COLUMNS, BAR_SCHEMA, FRAME_VENDOR, HOURLY, HOURLY_RUN, KEY, LANDED_COLUMNS, LANDED_SCHEMA, PRICES,
+    SERIES_VENDOR, WEEKLY,
 )
 from barkeep.session import scratch_path
 from barkeep.sources import payloads as pl
@@ -41,7 +41,7 @@ from barkeep.sources.landed import Landed
 from barkeep.sources.quotes import flatten_quote_blocks as blocks_to_bars
 from barkeep.sources.quotes import read_quote_frames as frames_to_bars
 from barkeep.sources.sinks import write_history
-from barkeep.sources.store import StoredTable
+from barkeep.sources.store import CLEAN, RAW, UNIQUE, StoredTable
 
 log = logging.getLogger("barkeep")
 
@@ -215,16 +215,22 @@ def _backfill_merged(L: Landed) -> tuple[DataFrame, DataFrame]:
 
 
 def _own_table(spark: SparkSession, L: Landed, name: str) -> StoredTable:
-    """A new stored table that starts as the landed folder's ``bar_history``; fails when that is missing."""
-    return StoredTable(spark, scratch_path(spark, name), L.bar_history)
+    """A new stored table that starts as the landed folder's ``bar_history``, which a job that merges has to find."""
+    return StoredTable(spark, scratch_path(spark, name), lambda: L.bar_history)
 
 
-def _publish_hourly(store: StoredTable, delta: DataFrame, job: str) -> None:
-    if delta.isEmpty():
+def _report(job: str, rows: tuple[int, int] | None) -> None:
+    if rows is None:
         log.info("%s: no bar fetched; stored table left untouched", job)
-        return
-    table = merge.merge_hourly(type_history(store.history(), "whole"), delta).select(*BAR_COLUMNS)
-    log.info("%s: %d rows published", job, store.publish(table, job))
+    else:
+        log.info("%s: the table has %d rows; net bars added %d", job, rows[1], rows[1] - rows[0])
+
+
+def _publish_hourly(store: StoredTable, delta: DataFrame, job: str) -> None:
+    def merged(stored: DataFrame, landed: DataFrame) -> DataFrame:
+        return merge.merge_hourly(type_history(stored, "whole"), landed)
+
+    _report(job, store.merge(delta, job, merged, CLEAN))
 
 
 def hourly_upsert(spark: SparkSession, tables_dir: str, store: StoredTable | None = None) -> DataFrame:
@@ -236,30 +242,23 @@ def hourly_upsert(spark: SparkSession, tables_dir: str, store: StoredTable | Non
 
 
 def backfill_repair(spark: SparkSession, tables_dir: str, store: StoredTable | None = None) -> DataFrame:
-    """Merge every backfill run's bars with no completeness filter; log net bars added.
-
-    Stored rows are counted by an observation on the write itself, so
-    reporting the net change costs no extra pass over the table.
-    """
+    """Merge every backfill run's bars with no completeness filter; log net bars added."""
     L = Landed.at(spark, tables_dir)
     store = store or _own_table(spark, L, "backfill_repair")
-    history = store.history()
-    _require_parseable(history)
-    delta = extract.backfill_bars(L)
-    if delta.isEmpty():
-        log.info("backfill_repair: no bar fetched; stored table left untouched")
-        return store.bars()
-    seen = Observation("backfill_inputs")
-    stored = type_history(history, "mixed").observe(seen, F.count(F.lit(1)).alias("history_rows"))
-    rows = store.publish(merge.merge_backfill(stored, delta).select(*BAR_COLUMNS), "backfill_repair")
-    log.info("backfill_repair: %d rows published; net bars added %d", rows, rows - seen.get.get("history_rows", 0))
+    if store.newest() is None:
+        _require_parseable(store.history())
+
+    def merged(stored: DataFrame, landed: DataFrame) -> DataFrame:
+        return merge.merge_backfill(type_history(stored, "mixed"), landed)
+
+    _report("backfill_repair", store.merge(extract.backfill_bars(L), "backfill_repair", merged, UNIQUE))
     return store.bars()
 
 
 def seed_history(spark: SparkSession, tables_dir: str, store: StoredTable | None = None) -> DataFrame:
     """Build the table from the seed runs' responses; repeated keys are kept.
 
-    The result replaces the stored table even when some feeds failed, but a
+    No table has to exist before. The result replaces the stored one even when some feeds failed, but a
     result without rows leaves it untouched. The bars are extracted once and
     written beside the table, as are the counts of bars accepted per feed.
     Returns the seed's own rows. Rows with equal keys keep arrival order.
@@ -274,7 +273,7 @@ def seed_history(spark: SparkSession, tables_dir: str, store: StoredTable | None
     # Stored order is key then arrival; it is kept as row_seq, so a later
     # merge knows which copy of a repeated key came last.
     table = number_rows(kept, [*bar_order(), F.col("fetch_seq"), F.col("pos")], name="row_seq")
-    rows = store.publish(table.drop("fetch_seq", "pos"), "seed_history", even_empty=False)
+    rows = store.publish(table, "seed_history", RAW, even_empty=False)
     log.info("seed_history: %d rows published", rows)
     return store.bars() if rows else spark.createDataFrame([], BAR_SCHEMA)
 
@@ -303,8 +302,10 @@ def refresh_weekly_bars(spark: SparkSession, tables_dir: str, store: StoredTable
     """After the hourly merge, derive the weekly bars that are due from hourly ones; returns all weekly bars."""
     store = store or _own_table(spark, Landed.at(spark, tables_dir), "refresh_weekly_bars")
     merged = hourly_upsert(spark, tables_dir, store)
-    others = merged.where(~F.col("TimeFrame").eqNullSafe(WEEKLY))
-    store.publish(others.unionByName(refresh_weekly(merged)), "refresh_weekly_bars")
+    newest = store.newest()
+    weekly = {(p.timeframe, p.month) for p in newest.parts if p.timeframe == WEEKLY} if newest else None
+    others = [] if newest else [merged.where(~F.col("TimeFrame").eqNullSafe(WEEKLY))]
+    store.publish(stack(refresh_weekly(merged), *others, tag=None), "refresh_weekly_bars", RAW, weekly)
     return store.bars().where(F.col("TimeFrame") == WEEKLY)
 
 
@@ -370,16 +371,19 @@ def feed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows each whole job produces: seed_history, hourly_upsert and backfill_repair."""
+    """Rows of the table after each whole job, as its publication records them.
+
+    Every job starts from the folder's own stored table. One that finds no bar leaves that as it is; a seed without
+    bars has no rows.
+    """
     L = Landed.at(spark, tables_dir)
-    seed = merge.seed_table(extract.seed_bars(L))
-    hourly = _hourly_table(L)
-    backfill, _ = _backfill_merged(L)
-    parts = [
-        reports.row_count(df).select(F.lit(name).alias("job"), "rows")
-        for name, df in (("seed_history", seed), ("hourly_upsert", hourly), ("backfill_repair", backfill))
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    sizes = []
+    for job in (seed_history, hourly_upsert, backfill_repair):
+        store = _own_table(spark, L, f"archive_size-{job.__name__}")
+        table = job(spark, tables_dir, store)
+        newest = store.newest()
+        sizes.append((job.__name__, newest.rows if newest else table.count()))
+    return spark.createDataFrame(sizes, "job string, rows long")
 
 
 def net_bars_added(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -555,69 +559,66 @@ def hourly_upsert_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- streaming
 
 
-def _streams(spark: SparkSession, tables_dir: str, max_files: int | None = None):
+def _streams(spark: SparkSession, tables_dir: str, sources: dict[str, str] | None = None):
     from barkeep.session import configure
     from barkeep.streaming.ingest import StreamingLanded
 
-    return StreamingLanded(configure(spark), tables_dir.rstrip("/"), max_files=max_files)
+    return StreamingLanded(configure(spark), tables_dir.rstrip("/"), sources=sources or {})
+
 
+def stream_landed_bars(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Normalize landed responses continuously into an append-only bar log.
 
-def stream_landed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Normalize landed responses continuously into an append-only bar log."""
+    As with all stream jobs, a further call with the same ``root`` reads only what has landed since.
+    """
     from barkeep.streaming.ingest import landed_bar_log, run_to_end
 
-    S = _streams(spark, tables_dir)
-    root = scratch_path(spark, "stream_landed_bars")
-    run_to_end(landed_bar_log(S, f"{root}/log", f"{root}/_checkpoint"))
-    bars = spark.read.parquet(f"{root}/log").select(*LANDED_COLUMNS)
+    root = root or scratch_path(spark, "stream_landed_bars")
+    run_to_end(landed_bar_log(_streams(spark, tables_dir), f"{root}/log", f"{root}/_checkpoint"))
+    bars = spark.read.schema(LANDED_SCHEMA).parquet(f"{root}/log")
     return extract.with_run_kind(bars, Landed.at(spark, tables_dir))
 
 
-def stream_payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_payload_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine bad series responses (with raw bodies) as they land."""
     from barkeep.streaming.ingest import quarantine_log, run_to_end
 
-    S = _streams(spark, tables_dir)
-    root = scratch_path(spark, "stream_payload_quarantine")
-    run_to_end(quarantine_log(S, f"{root}/quarantine", f"{root}/_checkpoint"))
+    root = root or scratch_path(spark, "stream_payload_quarantine")
+    run_to_end(quarantine_log(_streams(spark, tables_dir), f"{root}/quarantine", f"{root}/_checkpoint"))
     return spark.read.parquet(f"{root}/quarantine").drop("body")
 
 
-def stream_feed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_feed_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Per-run, per-feed bar counts kept current as responses land."""
     from barkeep.streaming.ingest import current_counts, feed_count_log, run_to_end
 
-    S = _streams(spark, tables_dir)
-    root = scratch_path(spark, "stream_feed_counts")
-    run_to_end(feed_count_log(S, f"{root}/counts", f"{root}/_checkpoint"))
+    root = root or scratch_path(spark, "stream_feed_counts")
+    run_to_end(feed_count_log(_streams(spark, tables_dir), f"{root}/counts", f"{root}/_checkpoint"))
     return current_counts(spark.read.parquet(f"{root}/counts"), Landed.at(spark, tables_dir))
 
 
-def _stream_merge(spark: SparkSession, tables_dir: str, name: str):
-    from barkeep.streaming.ingest import hourly_delta_log, run_to_end
-    from barkeep.streaming.table import VersionedBars
-
-    L = Landed.at(spark, tables_dir)
-    base = _stored(L, "whole")
-    S = _streams(spark, tables_dir)
-    root = scratch_path(spark, name)
-    run_to_end(hourly_delta_log(S, f"{root}/delta_log", f"{root}/_checkpoint"))
-    store = VersionedBars(spark, f"{root}/table", create=True)
-    bars = extract.with_run_kind(spark.read.parquet(f"{root}/delta_log"), L)
-    store.apply(base, bars.where(F.col("run_kind") == "hourly"))
-    return store, base
+def stream_upsert(
+    spark: SparkSession, tables_dir: str, store: StoredTable | None = None, sources: dict[str, str] | None = None
+) -> DataFrame:
+    """The hourly merge applied continuously as hourly responses land.
 
+    The stream's log and progress lie beside the stored table, so a further call with the same table reads only new
+    responses. It merges all that is pending at once and rewrites only the partitions that the bars fall into; batch
+    jobs may publish to the table in between. ``sources`` names the folders in which the response tables land.
+    """
+    from barkeep.streaming.ingest import hourly_delta_log, read_delta_log, run_to_end
+    from barkeep.streaming.table import merge_logged
 
-def stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hourly merge applied continuously as hourly responses land."""
-    store, base = _stream_merge(spark, tables_dir, "stream_upsert")
-    return store.current(base).select(*BAR_COLUMNS)
+    L = Landed.at(spark, tables_dir)
+    store = store or _own_table(spark, L, "stream_upsert")
+    path = f"{store.root}/stream"
+    run_to_end(hourly_delta_log(_streams(spark, tables_dir, sources), f"{path}/bars", f"{path}/_checkpoint"))
+    rows = merge_logged(store, read_delta_log(L, f"{path}/bars"))
+    log.info("stream_upsert: %s", "no new bar" if rows is None else f"the table has {rows} rows")
+    return store.bars()
 
 
-def stream_latest_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_latest_bars(spark: SparkSession, tables_dir: str, store: StoredTable | None = None) -> DataFrame:
     """The live board: the newest bar of every series of the continuously merged table."""
-    store, base = _stream_merge(spark, tables_dir, "stream_latest_bars")
-    board = store.board()
-    if board is None:
-        board = latest_n(base.select(*BAR_COLUMNS), 1).select("Instrument", "TimeFrame", "DateTime", *PRICES, "Source")
-    return board
+    bars = stream_upsert(spark, tables_dir, store)
+    return latest_n(bars, 1).select("Instrument", "TimeFrame", "DateTime", *PRICES, "Source")

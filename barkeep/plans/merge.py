@@ -60,18 +60,16 @@ def merge_hourly(history: DataFrame, delta: DataFrame) -> DataFrame:
     return _merge(history, delta, complete_only=True)
 
 
-def arrivals(history: DataFrame) -> DataFrame:
-    """The stored table with the arrival order of its rows, ready for :func:`merge_arrivals`."""
-    return stored_side(history).select(*BAR_COLUMNS, F.lit(0).alias("layer"), "_seq", "_pos")
+def merge_streamed(table: DataFrame, delta: DataFrame) -> DataFrame:
+    """The hourly merge of bars from a stream, which come after all rows that no stream brought.
 
-
-def merge_arrivals(table: DataFrame, delta: DataFrame) -> DataFrame:
-    """The hourly merge into a table that keeps its rows' arrival order.
-
-    Deltas may be merged in any order: the bar that arrived last wins.
+    Rows keep their place in the stream, so that bars merged later but landed earlier do not win.
     """
-    landed = landed_side(delta).withColumn("layer", F.lit(1))
-    return dedupe_keep_last(drop_incomplete_bars(table.unionByName(landed)), ARRIVAL, KEY)
+    absent = {name: F.lit(None).cast("long") for name in ("stream_seq", "stream_pos") if name not in table.columns}
+    order = ["stream_seq", "stream_pos", "row_seq"]
+    landed = delta.select(*BAR_COLUMNS, F.col("fetch_seq").alias("stream_seq"), F.col("pos").cast("long").alias("stream_pos"))
+    both = union_bars(table.withColumns(absent).select(*BAR_COLUMNS, *order), landed, tag=None)
+    return dedupe_keep_last(drop_incomplete_bars(both), order, KEY).drop("row_seq")
 
 
 def merge_backfill(history: DataFrame, delta: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ FOLDERS = ["timeframe_folder", "month"]
 TOMBSTONE = "_tombstone"
 
 
-def _spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Range-partition rows by partition, instrument and time before writing.
 
     Spark samples the range bounds, so a month holding a large share of the
@@ -45,7 +45,7 @@ def month_of(c: str = "DateTime"):
 def write_partitioned(bars: DataFrame, path: str) -> None:
     """Store bars partitioned by TimeFrame and month; rows without DateTime share a folder per TimeFrame."""
     rows = bars.withColumns({"timeframe_folder": F.col("TimeFrame"), "month": month_of(), TOMBSTONE: F.lit(False)})
-    _spread(rows).write.partitionBy(*FOLDERS).parquet(path)
+    spread(rows).write.partitionBy(*FOLDERS).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
@@ -93,5 +93,5 @@ def merge_into_partitions(spark: SparkSession, path: str, delta: DataFrame) -> N
         "TimeFrame", "month", F.lit(None).cast("long").alias("row_seq"), F.lit(True).alias(TOMBSTONE),
     )
     rewritten = merged.unionByName(tombstones.select(*columns)).withColumn("timeframe_folder", F.col("TimeFrame"))
-    writer = _spread(rewritten).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = spread(rewritten).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*FOLDERS).parquet(path)

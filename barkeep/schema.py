@@ -41,3 +41,14 @@ LANDED_COLUMNS = [
     "run_id", "run_kind", "layout", "fetch_seq", "pos",
     "DateTime", "Open", "High", "Low", "Close", "Instrument", "TimeFrame", "Source",
 ]
+
+LANDED_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("run_kind", T.StringType()),
+        T.StructField("layout", T.StringType()),
+        T.StructField("fetch_seq", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+        *BAR_SCHEMA.fields,
+    ]
+)

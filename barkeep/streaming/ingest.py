@@ -6,10 +6,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from barkeep.plans import extract, reports
 from barkeep.plans.reports import FEED_GROUP
+from barkeep.schema import HOURLY_RUN, LANDED_SCHEMA
 from barkeep.sources.landed import Landed
 
 RESPONSE_TABLES = ("series_payloads", "quote_frames", "quote_blocks")
@@ -80,12 +82,19 @@ def hourly_delta_log(landed: StreamingLanded, path: str, checkpoint: str, **kw)
     Whether a bar's run is an hourly one is looked up when the log is read
     (``extract.with_run_kind``), since runs may be registered later than they land.
 
-    ``batch_ts`` is the micro-batch's timestamp (``current_timestamp()`` is
-    fixed per micro-batch in a streaming query), so the log keeps which rows
-    arrived together and in which order the batches came.
+    Every micro-batch has its own folder, named by its time (``current_timestamp()`` is fixed per micro-batch in a
+    streaming query), so that a merge reads only the batches it still needs.
     """
-    bars = extract.hourly_rule_bars(landed, None).select(*extract.LANDED_COLUMNS, F.current_timestamp().alias("batch_ts"))
-    return append_to(bars, path, checkpoint, **kw)
+    batch = F.concat(F.lit("at-"), F.unix_micros(F.current_timestamp()).cast("string")).alias("batch")
+    bars = extract.hourly_rule_bars(landed, None).select(*extract.LANDED_COLUMNS, batch)
+    return append_to(bars, path, checkpoint, partition_by=["batch"], **kw)
+
+
+def read_delta_log(landed: Landed, path: str) -> DataFrame:
+    """The logged bars of hourly runs with their batch; bars of unregistered runs wait."""
+    schema = T.StructType([*LANDED_SCHEMA.fields, T.StructField("batch", T.StringType())])
+    bars = landed.spark.read.schema(schema).parquet(path)
+    return extract.with_run_kind(bars, landed).where(F.col("run_kind") == HOURLY_RUN)
 
 
 def feed_count_log(landed: StreamingLanded, path: str, checkpoint: str, **kw) -> StreamingQuery:

@@ -1,85 +1,29 @@
-"""A versioned bar table advanced from an append-only delta log.
-
-The log holds the bars of each micro-batch under its ``batch_ts``. Every
-batch with bars becomes one version: the current table merged with that
-batch's bars, written to its own folder. A version becomes current only
-after its row is appended to the ``_commits`` table, which records the
-folder, the batch it includes and its live board. A failed apply leaves an
-uncommitted folder that readers never see, and a batch is never applied
-twice because every commit names its batch and runs; clock steps do not matter.
-"""
+"""Merging what streams have logged into the stored table."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barkeep.operators.ordering import latest_n_bars
-from barkeep.plans.merge import arrivals, merge_arrivals
-from barkeep.schema import PRICES
-from barkeep.sources.sinks import write_history
-
-
-class VersionedBars:
-    """Bar table versions under ``root`` with an append-only commit table."""
-
-    COMMIT_SCHEMA = "version long, batch_ts timestamp, runs array<long>, path string, board string"
-
-    def __init__(self, spark: SparkSession, root: str, create: bool = False):
-        """Open the store at ``root``; ``create=True`` starts a new, empty one."""
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.commits_path = f"{self.root}/_commits"
-        if create:
-            spark.createDataFrame([], self.COMMIT_SCHEMA).write.parquet(self.commits_path)
-
-    def latest_commit(self):
-        commits = self.spark.read.schema(self.COMMIT_SCHEMA).parquet(self.commits_path)
-        return commits.orderBy(F.col("version").desc()).first()
-
-    def current(self, base: DataFrame) -> DataFrame:
-        """The newest committed table, or ``base`` before the first commit."""
-        c = self.latest_commit()
-        return base if c is None else self.spark.read.parquet(c["path"])
-
-    def board(self) -> DataFrame | None:
-        c = self.latest_commit()
-        return None if c is None else self.spark.read.parquet(c["board"])
-
-    def apply(self, base: DataFrame, log: DataFrame) -> bool:
-        """Apply the bars whose batch and run no commit names, one version per batch.
-
-        A run that is registered late brings bars of batches that are already
-        applied; every version keeps its rows' arrival order, so they still
-        fall into place.
-
-        ``base`` is the stored table (with ``row_seq``) used before the first
-        commit. Returns False, writing nothing, when no new batch has bars.
-        The batch list is one row per micro-batch.
-        """
-        done = self.spark.read.schema(self.COMMIT_SCHEMA).parquet(self.commits_path)
-        done = done.select("batch_ts", F.explode("runs").alias("run_id"))
-        pending = log.join(done, ["batch_ts", "run_id"], "left_anti")
-        batches = [r[0] for r in pending.select("batch_ts").distinct().orderBy("batch_ts").collect()]
-        for batch_ts in batches:
-            self._apply_batch(base, pending.where(F.col("batch_ts") == F.lit(batch_ts)), batch_ts)
-        return bool(batches)
-
-    def _apply_batch(self, base: DataFrame, bars: DataFrame, batch_ts) -> None:
-        c = self.latest_commit()
-        current = arrivals(base) if c is None else self.spark.read.parquet(c["path"])
-        runs = [r[0] for r in bars.select("run_id").distinct().collect()]
-        merged = merge_arrivals(current, bars)
-        version = 1 if c is None else c["version"] + 1
-        tag = f"{version:06d}-{uuid.uuid4().hex[:8]}"
-        path, board = f"{self.root}/v{tag}", f"{self.root}/board-v{tag}"
-        write_history(merged, path)
-        written = self.spark.read.parquet(path)
-        top = latest_n_bars(written, 1).select("Instrument", "TimeFrame", "DateTime", *PRICES, "Source")
-        top.write.parquet(board)
-        row = [(version, batch_ts, runs, path, board)]
-        self.spark.createDataFrame(row, self.COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.commits_path
-        )
+from barkeep.plans.merge import merge_streamed
+from barkeep.sources.history import import_history
+from barkeep.sources.store import CLEAN, StoredTable
+
+
+def merge_logged(store: StoredTable, log: DataFrame, job: str = "stream_upsert") -> int | None:
+    """Merge all logged bars that no publication of the table includes yet, in one merge; return the table's size.
+
+    ``log`` holds bars with the ``batch`` in which they were logged. Publications name the batches and runs whose
+    bars they include, so no bar is merged twice, and a run that is registered late still brings its bars of earlier
+    batches. Without a new bar nothing is written and the result is None.
+    """
+    done = store.publications().select(F.explode("merged").alias("of")).select("of.batch", "of.run_id")
+    pending = log.select("batch", "run_id").distinct().join(done, ["batch", "run_id"], "left_anti").collect()
+    if not pending:
+        return None
+    chosen = store.spark.createDataFrame(pending, "batch string, run_id long")  # one row for each run and batch
+    bars = log.where(F.col("batch").isin(sorted({r.batch for r in pending}))).join(chosen, ["batch", "run_id"])
+    rows = store.merge(
+        bars, job, lambda stored, landed: merge_streamed(import_history(stored, "whole"), landed), CLEAN, pending
+    )
+    return rows and rows[1]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 import pytest
@@ -17,7 +18,7 @@ from barkeep.schema import BAR_COLUMNS, BAR_SCHEMA
 from barkeep.session import scratch_path
 from barkeep.sources.history import import_history, read_history
 from barkeep.sources.landed import Landed
-from barkeep.sources.store import StoredTable
+from barkeep.sources.store import CLEAN, UNIQUE, StoredTable
 from tests.compare import norm_rows
 from tests.conftest import data_dir
 
@@ -53,6 +54,49 @@ def test_a_result_without_rows_leaves_the_table(spark, tmp_path):
     assert again.bars().count() == 2
 
 
+def test_the_seed_creates_the_first_table(spark, tmp_path):
+    d = data_dir("sf0.001")
+    tables = ["feeds", "fetch_runs", "series_payloads", "quote_frames", "quote_blocks"]
+    for name in tables:
+        os.symlink(f"{d}/{name}.parquet", tmp_path / f"{name}.parquet")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        jobs.hourly_upsert(spark, str(tmp_path))
+    store = StoredTable(spark, str(tmp_path / "store"))
+    with pytest.raises(ValueError, match="seed it first"):
+        jobs.hourly_upsert(spark, str(tmp_path), store)
+    seeded = jobs.seed_history(spark, str(tmp_path), store)
+    assert norm_rows(seeded.collect()) == norm_rows(jobs.seed_history(spark, d).collect())
+    L = Landed.at(spark, d)
+    want = merge.merge_hourly(import_history(store.history(), "whole"), extract.hourly_bars(L)).select(*BAR_COLUMNS)
+    want = norm_rows(want.collect())
+    assert norm_rows(jobs.hourly_upsert(spark, str(tmp_path), store).collect()) == want
+
+
+def test_merges_rewrite_only_what_they_have_to(spark, tmp_path):
+    order = "fetch_seq long, pos int, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in BAR_SCHEMA)
+    months = [bar(f"2024-0{m}-05 10:00:00", 1.0, 1.0, 1.0, 1.0) for m in (1, 2, 3)]
+    first = spark.createDataFrame([*months, months[0]], BAR_SCHEMA).withColumn("row_seq", F.monotonically_increasing_id())
+    store = StoredTable(spark, str(tmp_path), first)
+
+    def hourly(stored, landed):
+        return merge.merge_hourly(import_history(stored, "whole"), landed)
+
+    def folders():
+        return {p.month: p.folder for p in store.newest().parts}
+
+    new = spark.createDataFrame([(1, 0, *bar("2024-02-05 10:00:00", 2.0, 2.0, 2.0, 2.0))], order)
+    assert store.merge(new.limit(0), "hourly", hourly, CLEAN) is None and store.newest() is None
+    assert store.merge(new, "hourly", hourly, CLEAN) == (4, 3)  # imported rows may repeat keys, so all are merged
+    before = folders()
+    assert store.merge(new, "hourly", hourly, CLEAN) == (3, 3)
+    assert {m for m, folder in folders().items() if folder != before[m]} == {"2024-02"}
+    incomplete = spark.createDataFrame([(2, 0, *bar("2024-03-05 10:00:00", None, 1.0, 1.0, 1.0))], order)
+    store.merge(incomplete, "repair", merge.merge_backfill, UNIQUE)
+    before = folders()
+    assert store.merge(new, "hourly", hourly, CLEAN) == (3, 2)  # the repaired month is merged too and loses its last bar
+    assert folders().keys() == {"2024-01", "2024-02"} and folders()["2024-01"] == before["2024-01"]
+
+
 def test_csv_prices_are_numbers_or_fail(spark, tmp_path):
     head = ",".join(BAR_COLUMNS)
     for name, price in (("good", "NaN"), ("bad", "1.5d")):

@@ -20,10 +20,12 @@ from barkeep import jobs
 from barkeep.sources.landed import Landed
 from barkeep.streaming.ingest import (
     RESPONSE_TABLES, StreamingLanded, current_counts, feed_count_log, hourly_delta_log, landed_bar_log,
-    quarantine_log, run_to_end,
+    quarantine_log, read_delta_log, run_to_end,
 )
 from barkeep.plans import extract
-from barkeep.streaming.table import VersionedBars
+from barkeep.schema import LANDED_SCHEMA
+from barkeep.sources.store import StoredTable
+from barkeep.streaming.table import merge_logged
 from tests.compare import norm_rows
 from tests.conftest import data_dir
 
@@ -68,41 +70,30 @@ def _streams(spark, root):
     return StreamingLanded(spark, data_dir(FOLDER), sources=sources, max_files=1)
 
 
-def _hourly(log, landed):
-    return extract.with_run_kind(log, landed).where("run_kind = 'hourly'")
-
-
 def test_bars_of_late_runs_and_stepped_clocks_reach_the_table(spark):
     """Bars made up for the test: the run registered last and the batch with the oldest clock both count."""
     out = tempfile.mkdtemp(prefix="barkeep-late-")
     columns = "DateTime timestamp_ntz, Open double, High double, Low double, Close double, Instrument string, TimeFrame string, Source string"
-    base = spark.createDataFrame([], f"row_seq long, {columns}")
     at, later = datetime(2024, 1, 1, 9), datetime(2024, 1, 1, 10)
 
     def bar(when, price, batch, run, seq):
         return (when, price, price, price, price, "AAA", "1h", "yfinance", batch, run, seq, 0)
 
-    rows = [
-        bar(at, 3.0, datetime(2024, 1, 2, 12), 1, 30),
-        bar(at, 1.0, datetime(2024, 1, 2, 12), 2, 10),
-        bar(later, 2.0, datetime(2024, 1, 2, 11), 1, 40),
-    ]
-    log = spark.createDataFrame(rows, f"{columns}, batch_ts timestamp, run_id long, fetch_seq long, pos int")
-    store = VersionedBars(spark, f"{out}/table", create=True)
-    assert store.apply(base, log.where("run_id = 1 AND fetch_seq = 30"))
-    assert store.apply(base, log.where("run_id = 1"))  # the clock stepped back between the batches
-    assert store.apply(base, log)  # run 2 is registered only now, but its bar had arrived first
-    assert not store.apply(base, log)
-    found = {(r.DateTime, r.Close) for r in store.current(base).collect()}
-    assert found == {(at, 3.0), (later, 2.0)}
+    rows = [bar(at, 3.0, "at-12", 1, 30), bar(at, 1.0, "at-12", 2, 10), bar(later, 2.0, "at-11", 1, 40)]
+    log = spark.createDataFrame(rows, f"{columns}, batch string, run_id long, fetch_seq long, pos int")
+    store = StoredTable(spark, out, spark.createDataFrame([], f"row_seq long, {columns}"))
+    assert merge_logged(store, log.where("run_id = 1 AND fetch_seq = 30")) == 1
+    assert merge_logged(store, log.where("run_id = 1")) == 2  # the clock stepped back between the batches
+    assert merge_logged(store, log) == 2  # run 2 is registered only now, but its bar had arrived first
+    assert merge_logged(store, log) is None
+    assert {(r.DateTime, r.Close) for r in store.bars().collect()} == {(at, 3.0), (later, 2.0)}
 
 
 def test_streams_survive_restarts_and_equal_batch(spark, landing):
     root, land = landing
     out = tempfile.mkdtemp(prefix="barkeep-streams-")
     L = Landed.at(spark, data_dir(FOLDER))
-    store = VersionedBars(spark, f"{out}/table", create=True)
-    base = jobs._stored(L, "whole")
+    store = StoredTable(spark, f"{out}/table", L.bar_history)
 
     def wave():
         S = _streams(spark, root)
@@ -110,7 +101,7 @@ def test_streams_survive_restarts_and_equal_batch(spark, landing):
         run_to_end(quarantine_log(S, f"{out}/quarantine", f"{out}/ck/quarantine"))
         run_to_end(feed_count_log(S, f"{out}/counts", f"{out}/ck/counts"))
         run_to_end(hourly_delta_log(S, f"{out}/delta", f"{out}/ck/delta"))
-        store.apply(base, _hourly(spark.read.parquet(f"{out}/delta"), L))
+        merge_logged(store, read_delta_log(L, f"{out}/delta"))
 
     land(range(PARTS // 2))
     wave()
@@ -129,27 +120,34 @@ def test_streams_survive_restarts_and_equal_batch(spark, landing):
     assert norm_rows(current_counts(spark.read.parquet(f"{out}/counts"), L).collect()) == norm_rows(
         jobs.feed_counts(spark, d).collect()
     )
-    assert norm_rows(store.current(base).select(*jobs.BAR_COLUMNS).collect()) == norm_rows(
-        jobs.hourly_upsert(spark, d).collect()
-    )
-    assert norm_rows(store.board().collect()) == norm_rows(jobs.stream_latest_bars(spark, d).collect())
-    # One version per micro-batch that carried bars, over two waves of one file per source.
-    assert spark.read.parquet(f"{out}/table/_commits").count() >= 2
+    assert norm_rows(store.bars().collect()) == norm_rows(jobs.hourly_upsert(spark, d).collect())
+    assert store.publications().count() == 2  # one for each wave that brought bars
 
 
-def test_versioned_table_apply_is_idempotent(spark, landing):
+def test_a_further_call_reads_only_new_files_and_batch_jobs_share_the_table(spark, landing):
     root, land = landing
-    land(range(PARTS))
-    out = tempfile.mkdtemp(prefix="barkeep-apply-")
-    L = Landed.at(spark, data_dir(FOLDER))
-    base = jobs._stored(L, "whole")
-    run_to_end(hourly_delta_log(_streams(spark, root), f"{out}/delta", f"{out}/ck"))
-    store = VersionedBars(spark, f"{out}/table", create=True)
-    log = _hourly(spark.read.parquet(f"{out}/delta"), L)
-    assert store.apply(base, log)
-    first = norm_rows(store.current(base).collect())
-    assert not store.apply(base, log)  # nothing newer than the last commit: no write
-    assert norm_rows(store.current(base).collect()) == first
+    for name in RESPONSE_TABLES:  # start with what landed first
+        for file in glob.glob(f"{root}/landing/{name}/*"):
+            os.remove(file)
+    land(range(PARTS - 1))
+    d, out = data_dir(FOLDER), tempfile.mkdtemp(prefix="barkeep-resume-")
+    sources = {name: f"{root}/landing/{name}" for name in RESPONSE_TABLES}
+    store = StoredTable(spark, out, Landed.at(spark, d).bar_history)
+    jobs.stream_upsert(spark, d, store, sources)
+    logged = set(glob.glob(f"{out}/stream/bars/batch=*"))
+    first = store.newest()
+    jobs.stream_upsert(spark, d, store, sources)
+    assert store.newest() == first and set(glob.glob(f"{out}/stream/bars/batch=*")) == logged
+    land([PARTS - 1])
+    jobs.stream_upsert(spark, d, store, sources)
+    added = spark.read.schema(LANDED_SCHEMA).parquet(*(set(glob.glob(f"{out}/stream/bars/batch=*")) - logged))
+    before = {r[0] for f in logged for r in spark.read.parquet(f).select("fetch_seq").distinct().collect()}
+    assert before.isdisjoint(r.fetch_seq for r in added.select("fetch_seq").distinct().collect())
+    kept = {(p.folder, p.month) for p in first.parts} & {(p.folder, p.month) for p in store.newest().parts}
+    assert kept, "months without new bars stay where they were"
+    assert norm_rows(store.bars().collect()) == norm_rows(jobs.hourly_upsert(spark, d).collect())
+    repaired = jobs.backfill_repair(spark, d, store)
+    assert norm_rows(jobs.stream_upsert(spark, d, store, sources).collect()) == norm_rows(repaired.collect())
 
 
 def test_stream_starts_on_an_empty_landing_folder_with_declared_schemas(spark):
