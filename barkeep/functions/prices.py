@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def nan_to_null(c: Column | str) -> Column:
     """NaN becomes NULL; every other double, infinities included, is kept."""
     c = F.col(c) if isinstance(c, str) else c
@@ -21,9 +22,13 @@ def is_numeric_text(c: Column) -> Column:
     return number_from_text(c).isNotNull()
 
 
+# Decimal text, or a word that stands for a missing or infinite price.
+NUMBER = r"(?i)^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|[+-]?inf(inity)?|nan)\s*$"
+
+
 def number_from_text(c: Column) -> Column:
-    """Text to double, NULL when it is no number. Type suffixes as in ``1.5d`` do not belong to a number."""
-    return F.when(~c.rlike(r"[0-9.][dDfF]\s*$"), c.try_cast("double"))
+    """Text to double, NULL when it is no decimal number: neither ``1.5d`` nor ``0x1p3`` is one."""
+    return F.when(c.rlike(NUMBER), c.try_cast("double"))
 
 
 def price_from_text(c: Column) -> Column:

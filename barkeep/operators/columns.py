@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barkeep.functions.prices import nan_to_null, price_from_text
+from barkeep.functions.prices import nan_to_null, number_from_text, price_from_text
 from barkeep.functions.timestamps import canonical_text, iso_datetime, strip_offset
 from barkeep.schema import BAR_COLUMNS, PRICES
 
@@ -34,10 +34,15 @@ def coerce_prices(df: DataFrame) -> DataFrame:
 def enforce_bar_types(df: DataFrame) -> DataFrame:
     """Strict types: prices must be numeric text (bad text fails the job), names are strings.
 
-    Uses an ANSI cast, so a value like ``"x"`` raises ``CAST_INVALID_INPUT``
-    when the plan runs; NaN then becomes NULL.
+    The text ``NaN`` is a missing price.
     """
-    typed = {p: nan_to_null(F.col(p).cast("string").cast("double")) for p in PRICES if p in df.columns}
+
+    def price(name: str) -> Column:
+        text = F.col(name).cast("string")
+        bad = F.raise_error(F.concat(F.lit(f"{name} is not a price: "), text)).cast("double")
+        return nan_to_null(F.coalesce(number_from_text(text), F.when(text.isNotNull(), bad)))
+
+    typed = {p: price(p) for p in PRICES if p in df.columns}
     typed.update({c: F.col(c).cast("string") for c in ("Instrument", "TimeFrame") if c in df.columns})
     return df.withColumns(typed)
 

@@ -21,17 +21,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barkeep.functions.prices import price_from_text
+from barkeep.functions.timestamps import whole_seconds
 from barkeep.operators.catalog import catalog
-from barkeep.operators.filters import drop_missing_close
+from barkeep.operators.filters import drop_missing_close, present
 from barkeep.operators.union import union_bars
 from barkeep.schema import (
     BACKFILL_RUN, FRAME_VENDOR, HOURLY, HOURLY_RUN, LANDED_COLUMNS, SEED, SERIES_VENDOR, WEEKLY,
 )
 from barkeep.sources.landed import Landed
-from barkeep.sources.payloads import series_bars
+from barkeep.sources.payloads import kept_bars, series_bars, with_bar_maps
 from barkeep.sources.quotes import flatten_quote_blocks, read_quote_frames
 
 SERIES = "series"
@@ -74,8 +76,8 @@ def _shape(bars: DataFrame, layout: str) -> DataFrame:
     return bars.withColumn("layout", F.lit(layout)).select(*LANDED_COLUMNS)
 
 
-def routed_series(landed: Landed, runs: DataFrame | None, mode: str, keep_fraction: bool) -> DataFrame:
-    """Series bars (``atomic`` or ``prefix`` rules) of routed responses of ``runs``."""
+def routed_series(landed: Landed, runs: DataFrame | None, mode: str | Column, keep_fraction: bool) -> DataFrame:
+    """Series bars (``atomic`` or ``prefix`` rules, or as a column says) of routed responses of ``runs``."""
     admitted = _admit(landed.series_payloads, landed, SERIES_VENDOR, runs)
     keep = ["fetch_seq", "run_id", "run_kind", "Instrument", "TimeFrame", "Source"]
     return _shape(series_bars(admitted, mode, keep=keep, keep_fraction=keep_fraction), SERIES)
@@ -165,22 +167,48 @@ def backfill_rule_bars(landed: Landed, runs: DataFrame | None) -> DataFrame:
 
 
 def bars_by_kind(landed: Landed, runs: DataFrame | None = None) -> DataFrame:
-    """Each run's bars under the rules of its own kind (seed, hourly, backfill)."""
+    """Each run's bars under the rules of its own kind (seed, hourly, backfill).
+
+    Every landed table is read once; the run's kind chooses the rules row by row.
+    """
     runs = runs if runs is not None else runs_of(landed)
-    return union_bars(
-        seed_bars(landed, runs.where(F.col("run_kind") == SEED)),
-        hourly_bars(landed, runs.where(F.col("run_kind") == HOURLY_RUN)),
-        backfill_bars(landed, runs.where(F.col("run_kind") == BACKFILL_RUN)),
+    kind = F.col("run_kind")
+    bars = union_bars(
+        routed_series(landed, runs, kind == SEED, keep_fraction=True),
+        routed_frames(landed, runs.where(kind != BACKFILL_RUN), keep_fraction=True, timeframes=[HOURLY, WEEKLY]).where(
+            (kind == SEED) | (F.col("TimeFrame") == HOURLY)
+        ),
+        routed_blocks(landed, runs.where(kind == BACKFILL_RUN), keep_fraction=True),
         tag=None,
     )
+    needs_close = (kind == SEED) | (F.col("layout") == BLOCK)
+    cut = F.when(kind == HOURLY_RUN, whole_seconds("DateTime")).otherwise(F.col("DateTime"))
+    return bars.where(~needs_close | present("Close")).withColumn("DateTime", cut)
 
 
-def bars_by_every_rule(landed: Landed) -> DataFrame:
-    """All bars as each kind of run would read them; ``run_kind`` names the rules, not the bar's own run.
+def counts_by_rule(landed: Landed) -> DataFrame:
+    """How many bars each kind of run would accept of what has landed: columns ``seed``, ``hourly`` and ``backfill``.
 
-    For streams, which see responses before their run is registered: readers keep the rows whose
-    ``run_kind`` is that of their run.
+    For streams, which see responses before their run is registered. A series response is parsed once and gives one
+    row; a frame gives one row for each of its bars.
     """
-    rules = {SEED: seed_rule_bars, HOURLY_RUN: hourly_rule_bars, BACKFILL_RUN: backfill_rule_bars}
-    parts = [read(landed, None).withColumn("run_kind", F.lit(kind)) for kind, read in rules.items()]
-    return union_bars(*parts, tag=None)
+    feed = ["run_id", "Instrument", "TimeFrame", "Source"]
+    series = with_bar_maps(_admit(landed.series_payloads, landed, SERIES_VENDOR, None)).where(F.size("bars") > 0)
+    with_close = F.filter(kept_bars(F.lit(True)), lambda m: price_from_text(m.getItem("close")).isNotNull())
+    prefix = F.size(kept_bars(F.lit(False)))
+    one, none = F.lit(1), F.lit(0)
+
+    def only_if(test) -> Column:
+        return F.when(test, one).otherwise(none)
+
+    counts = {
+        routed_frames(landed, None, keep_fraction=True, timeframes=[HOURLY, WEEKLY]): (
+            only_if(present("Close")), only_if(F.col("TimeFrame") == HOURLY), none),
+        routed_blocks(landed, None, keep_fraction=True): (none, none, only_if(present("Close"))),
+        series: (F.greatest(F.size(with_close), none), prefix, prefix),
+    }
+    rows = [
+        table.select(*feed, *[count.cast("long").alias(kind) for kind, count in zip((SEED, HOURLY_RUN, BACKFILL_RUN), each)])
+        for table, each in counts.items()
+    ]
+    return union_bars(*rows, tag=None)

@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barkeep.functions.prices import is_numeric_text, price_from_text
-from barkeep.functions.timestamps import ISO_DATETIME, iso_datetime
+from barkeep.functions.prices import is_numeric_text
+from barkeep.functions.timestamps import ISO_DATETIME
+from barkeep.operators.columns import coerce_prices, parse_timestamps
+from barkeep.schema import PRICES
 
 ACCEPTED = "accepted"
 NO_VALUES = "no_values"
@@ -42,16 +44,19 @@ def parse_bodies(payloads: DataFrame) -> DataFrame:
     # get_json_object is evaluated for those rare rows only.
     # An empty or blank body parses to a NULL struct: not JSON at all.
     is_json = (parsed.isNotNull() & corrupt.isNull()) | F.get_json_object(whole, "$").isNotNull()
+    # Text that closes the body early (`{...}} more`) leaves the outer object whole, but it is no single value.
+    single = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    is_json = F.coalesce(is_json & single, F.lit(False))
     status = (
-        F.when(values.isNotNull() & (F.size(values) > 0), F.lit(ACCEPTED))
-        .when(values.isNotNull(), F.lit(EMPTY))
-        .when(F.col("body").isNotNull() & is_json, F.lit(NO_VALUES))
-        .otherwise(F.lit(UNPARSEABLE))
+        F.when(~is_json, F.lit(UNPARSEABLE))
+        .when(values.isNull(), F.lit(NO_VALUES))
+        .when(F.size(values) > 0, F.lit(ACCEPTED))
+        .otherwise(F.lit(EMPTY))
     )
     return (
         payloads.withColumn("_parsed", parsed)
-        .withColumn("values", F.col("_parsed").getField("body").getField("values"))
         .withColumn("status", status)
+        .withColumn("values", F.when(F.col("status") != UNPARSEABLE, F.col("_parsed").getField("body").getField("values")))
         .withColumn("n_values", F.coalesce(F.size("values"), F.lit(0)).cast("int"))
         .drop("_parsed")
     )
@@ -129,49 +134,40 @@ def explode_series_payloads(payloads: DataFrame, keep: list[str] | None = None)
 
 def series_bars(
     payloads: DataFrame,
-    mode: str,
+    mode: str | Column,
     keep: list[str] | None = None,
     keep_fraction: bool = True,
 ) -> DataFrame:
-    """Typed bars from accepted responses, with per-response failure rules.
+    """Typed bars from accepted responses; a malformed bar affects only its own response.
 
     ``atomic``: if any bar's datetime is text that is not ISO, the whole
     response is lost; prices that are absent, null, non-numeric or NaN give
     NULL. ``prefix``: a malformed bar (datetime absent or not ISO, or any
     price absent, null or non-numeric) ends its response, keeping the bars
     before it; the text ``NaN`` is a valid missing price and a JSON null
-    datetime gives a NULL DateTime. The output keeps ``pos`` and the
-    requested response columns and adds DateTime and the four prices.
+    datetime gives a NULL DateTime. A column that is true for atomic responses
+    chooses for each one. The output keeps ``pos`` and the requested response
+    columns and adds DateTime and the four prices.
     Both rules are evaluated on the array inside each row, before exploding.
     """
-    keep = keep if keep is not None else ["fetch_seq", "run_id", "ticker"]
-    parsed = with_bar_maps(payloads)
-    if mode == "atomic":
-        lost = F.exists("bars", lambda m: _bad_datetime(m, prefix_mode=False))
-        parsed = parsed.withColumn("kept", F.when(~lost, F.col("bars")))
-    elif mode == "prefix":
-        parsed = parsed.withColumn(
-            "kept",
-            F.when(F.col("first_bad_pos").isNull(), F.col("bars")).otherwise(
-                F.slice("bars", F.lit(1), F.col("first_bad_pos"))
-            ),
-        )
-    else:
+    if isinstance(mode, str) and mode not in ("atomic", "prefix"):
         raise ValueError(f"unknown mode {mode!r}; use 'atomic' or 'prefix'")
+    keep = keep if keep is not None else ["fetch_seq", "run_id", "ticker"]
+    parsed = with_bar_maps(payloads).withColumn("kept", kept_bars(F.lit(mode == "atomic") if isinstance(mode, str) else mode))
     bars = _explode(parsed, "kept", keep)
-    return bars.select(
+    text = bars.select(
         *keep,
         F.col("pos").cast("int").alias("pos"),
-        iso_datetime(F.col("m").getItem("datetime"), keep_fraction=keep_fraction).alias("DateTime"),
-        *[price_from_text(F.col("m").getItem(p.lower())).alias(p) for p in ("Open", "High", "Low", "Close")],
+        F.col("m").getItem("datetime").alias("DateTime"),
+        *[F.col("m").getItem(p.lower()).alias(p) for p in PRICES],
     )
+    return coerce_prices(parse_timestamps(text, errors="coerce", keep_fraction=keep_fraction))
 
 
-def isolate_bad_payloads(payloads: DataFrame, mode: str) -> DataFrame:
-    """Confine a malformed bar to its own response.
-
-    ``atomic`` drops every bar of a response whose timestamps are not all ISO
-    (as a seed does); ``prefix`` keeps the bars before the first malformed one
-    (as the hourly and backfill merges do). See :func:`series_bars`.
-    """
-    return series_bars(payloads, mode)
+def kept_bars(atomic: Column) -> Column:
+    """The bars of a parsed response that its rules keep, as an array of string maps."""
+    lost = F.exists("bars", lambda m: _bad_datetime(m, prefix_mode=False))
+    before_bad = F.when(F.col("first_bad_pos").isNull(), F.col("bars")).otherwise(
+        F.slice("bars", F.lit(1), F.col("first_bad_pos"))
+    )
+    return F.when(atomic, F.when(~lost, F.col("bars"))).otherwise(before_bad)

@@ -54,14 +54,3 @@ def write_history(
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return int(obs.get.get("rows", 0))
-
-
-def write_unless_empty(bars: DataFrame, delta: DataFrame, path: str, fmt: str = "parquet") -> int | None:
-    """Write ``bars`` only if ``delta`` holds at least one row; else return None.
-
-    "Nothing fetched" leaves the stored table untouched, including any
-    cleanup a merge would have done.
-    """
-    if delta.isEmpty():
-        return None
-    return write_history(bars, path, fmt)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barkeep.plans import extract, reports
 from barkeep.plans.reports import FEED_GROUP
-from barkeep.schema import HOURLY_RUN, LANDED_SCHEMA
+from barkeep.schema import BACKFILL_RUN, HOURLY_RUN, LANDED_SCHEMA, SEED
 from barkeep.sources.landed import Landed
 
 RESPONSE_TABLES = ("series_payloads", "quote_frames", "quote_blocks")
@@ -98,15 +99,16 @@ def read_delta_log(landed: Landed, path: str) -> DataFrame:
 
 
 def feed_count_log(landed: StreamingLanded, path: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Append one short row per landed bar and run kind whose rules accept it; :func:`current_counts` adds them up.
+    """Append how many bars of each response every kind of run would accept; :func:`current_counts` adds them up.
 
     A late response raises its own run's count, and a run may be registered after its responses have landed.
     """
-    bars = extract.bars_by_every_rule(landed).select("run_kind", *FEED_GROUP)
-    return append_to(bars, path, checkpoint, **kw)
+    return append_to(extract.counts_by_rule(landed), path, checkpoint, **kw)
 
 
 def current_counts(log: DataFrame, landed: Landed) -> DataFrame:
     """Bars per run and feed so far, each run under the rules of its kind."""
-    counts = log.groupBy("run_kind", *FEED_GROUP).agg(F.count(F.lit(1)).alias("bars"))
-    return counts.join(extract.runs_of(landed), ["run_id", "run_kind"]).select(*FEED_GROUP, "bars")
+    kinds = (SEED, HOURLY_RUN, BACKFILL_RUN)
+    sums = log.groupBy(*FEED_GROUP).agg(*[F.sum(kind).alias(kind) for kind in kinds])
+    bars = reduce(lambda rest, kind: F.when(F.col("run_kind") == kind, F.col(kind)).otherwise(rest), kinds, F.lit(0).cast("long"))
+    return sums.join(extract.runs_of(landed), "run_id").select(*FEED_GROUP, bars.alias("bars")).where("bars > 0")

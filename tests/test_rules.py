@@ -14,7 +14,7 @@ from barkeep.plans.merge import merge_backfill, merge_hourly
 from barkeep.schema import BAR_COLUMNS
 from barkeep.sources.history import import_history, read_history
 from barkeep.sources.payloads import parse_bodies, series_bars
-from barkeep.sources.sinks import write_history, write_unless_empty
+from barkeep.sources.sinks import write_history
 
 HIST = ("row_seq long, DateTime string, Open double, High double, Low double, Close double, "
         "Instrument string, TimeFrame string, Source string")
@@ -154,10 +154,33 @@ def test_missing_history_path_fails(spark):
         read_history(spark, "/nonexistent/barkeep/history", "parquet")
 
 
-def test_empty_delta_writes_nothing(spark):
-    h = hist(spark, [(1, T, 1.0, 1.0, 1.0, 1.0, "A", "1h", "yfinance")])
-    path = tempfile.mkdtemp(prefix="barkeep-empty-") + "/out"
-    assert write_unless_empty(h.select(*BAR_COLUMNS), delta(spark, []), path) is None
+def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
+    """Made-up files whose columns stand in different orders, one with a further column."""
+    (tmp_path / "a.csv").write_text(",".join(BAR_COLUMNS) + "\n2024-01-02 09:00:00,1,2,3,4,A,1h,yfinance\n")
+    swapped = ["DateTime", "Close", "High", "Low", "Open", "Note", *BAR_COLUMNS[5:]]
+    (tmp_path / "b.csv").write_text(",".join(swapped) + "\r\n2024-01-02 10:00:00,4,2,3,1,new,B,1h,yfinance\r\n")
+    (tmp_path / "c.csv").write_text(",".join(BAR_COLUMNS) + "\n2024-01-02 11:00:00,1,,3,4,C,1h,yfinance\n")
+    rows = read_history(spark, str(tmp_path), "csv").orderBy("row_seq").collect()
+    assert [(r.Instrument, r.Open, r.High, r.Low, r.Close, r.Note) for r in rows] == [
+        ("A", 1, 2, 3, 4, None), ("B", 1, 2, 3, 4, "new"), ("C", 1, None, 3, 4, None),
+    ]
+
+
+@pytest.mark.parametrize("rest", ["}", "} trailing", ', "x": 1', " {}", "]"])
+def test_text_after_a_body_makes_it_unparseable(spark, rest):
+    good = '{"values": [{"datetime": "2024-01-02 09:00:00", "open": "1", "high": "1", "low": "1", "close": "1"}]}'
+    found = parse_bodies(payloads(spark, [good, good + rest, "[1]", "null"])).orderBy("fetch_seq")
+    assert [(r.status, r.n_values) for r in found.collect()] == [
+        ("accepted", 1), ("unparseable", 0), ("no_values", 0), ("no_values", 0),
+    ]
+
+
+def test_prices_are_decimal_numbers(spark):
+    texts = ["1.5", " -2 ", ".5", "3.", "1e3", "NaN", "0x1p3", "1.5d", "2f", "", "1 2", "+-1", "1_000"]
+    from barkeep.functions import is_numeric_text
+
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_numeric_text(F.col("t")).alias("ok"))
+    assert [r.t for r in rows.collect() if r.ok] == texts[:6]
 
 
 def test_csv_round_trip_keeps_nulls_and_format(spark):
@@ -186,7 +209,7 @@ def test_column_transforms(spark):
     assert project_bars(tagged).columns == BAR_COLUMNS
     r = coerce_prices(tagged).first()
     assert (r.Open, r.High, r.Low, r.Close) == (1.5, None, None, 2.0)
-    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+    with pytest.raises(Exception, match="not a price"):
         enforce_bar_types(tagged).collect()
     assert str(parse_timestamps(raw, keep_fraction=False).first().DateTime) == "2024-01-02 09:00:00"
     assert parse_timestamps(raw.withColumn("DateTime", F.lit("junk")), errors="coerce").first().DateTime is None
