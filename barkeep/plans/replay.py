@@ -20,21 +20,20 @@ The plan:
    the slot is a whole second (one key: the last usable landed bar wins, or
    what the first merge keeps of the stored rows, and it is removed only if
    incomplete with an hourly step after it). Slots with sub-second times,
-   whose keys collapse at the next hourly step, are folded in step order with
-   ``applyInPandas``; a slot holds at most a couple of rows per run that
+   whose keys collapse at the next hourly step, are folded in step order as
+   one sorted array each; a slot holds at most a couple of rows per run that
    re-sent the bar, however large the tables grow.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barkeep.functions.timestamps import whole_seconds
 from barkeep.operators.dedupe import dedupe_keep_last
 from barkeep.operators.filters import drop_incomplete_bars, present
-from barkeep.schema import BAR_COLUMNS, BAR_SCHEMA, HOURLY_RUN, KEY
+from barkeep.schema import BAR_COLUMNS, HOURLY_RUN, KEY
 
 NO_STEP = 2**31 - 1
 HOURLY_KIND = "H"
@@ -115,93 +114,59 @@ def _landed_rows(reduced: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
-def _fold(m: int, first_kind: str, first_h: int):
-    """The slot fold; ``m`` effective steps, the first of kind ``first_kind``.
+def _complete(bar: Column) -> Column:
+    return bar.getField("DateTime").isNotNull() & bar.getField("Open").isNotNull() & bar.getField("Close").isNotNull()
 
-    Rows arrive sorted by (slot, step, odt, ord1, ord2), so each slot is one
-    contiguous run of rows. Rows are plain tuples in ``_FOLD_INPUT`` order.
+
+def _collapse(bars: Column) -> Column:
+    """What an hourly merge leaves of a slot: its last complete bar, cut to whole seconds."""
+    last = F.slice(F.reverse(F.filter(bars, _complete)), 1, 1)
+    return F.transform(last, lambda bar: bar.withField("DateTime", whole_seconds(bar.getField("DateTime"))))
+
+
+def _put(bars: Column, bar: Column) -> Column:
+    """What a backfill merge makes of one more bar: it replaces the one of its time, in stored order."""
+    others = F.filter(bars, lambda b: ~b.getField("DateTime").eqNullSafe(bar.getField("DateTime")))
+    return F.array_sort(F.concat(others, F.array(bar)))
+
+
+def _fold(rows: DataFrame, m: int, first_kind: str, first_h: int) -> DataFrame:
+    """Apply the steps to slots with sub-second times, row by row in step order.
+
+    ``m`` is the number of effective steps, the first of kind ``first_kind``. Steps that bring a slot no bar still
+    act on it: the first merge of all reduces its starting rows, and any hourly merge collapses it. Merging the rows
+    of one step one after another gives the same as merging them together.
     """
-    i_step, i_kind, i_hafter = 1, 2, 3
-    first = len(_FOLD_INPUT) - len(BAR_COLUMNS)
-    i_dt, i_open, i_close = first, first + 1, first + 4
-
-    def missing(v) -> bool:
-        return v is None or v != v or v is pd.NaT
-
-    def complete(r: tuple) -> bool:
-        return not (missing(r[i_dt]) or missing(r[i_open]) or missing(r[i_close]))
-
-    def dt_key(r: tuple):
-        return None if missing(r[i_dt]) else r[i_dt]
-
-    def dedupe(rows: list[tuple]) -> list[tuple]:
-        last: dict = {}
-        for r in rows:
-            k = dt_key(r)
-            last.pop(k, None)
-            last[k] = r
-        return sorted(last.values(), key=lambda r: (dt_key(r) is None, dt_key(r) or pd.Timestamp(0)))
-
-    def collapse(rows: list[tuple]) -> list[tuple]:
-        pick = None
-        for r in rows:
-            if complete(r):
-                pick = r
-        if pick is None:
-            return []
-        cut = pd.Timestamp(pick[i_dt]).floor("s")
-        return [pick[:i_dt] + (cut,) + pick[i_dt + 1:]]
-
-    def fold(rows: list[tuple]) -> list[tuple]:
-        state = [r for r in rows if r[i_step] == 0]
-        landed = [r for r in rows if r[i_step] != 0]
-        merged = False
-        prev, prev_h = 0, first_h
-
-        def gap(nxt: int) -> None:
-            nonlocal state, merged
-            if prev + 1 >= nxt:
-                return
-            if not merged:
-                state = collapse(state) if first_kind == HOURLY_KIND else dedupe(state)
-                merged = True
-            if prev_h < nxt:
-                state = collapse(state)
-
-        j = 0
-        while j < len(landed):
-            step = landed[j][i_step]
-            k = j
-            while k < len(landed) and landed[k][i_step] == step:
-                k += 1
-            group = landed[j:k]
-            gap(int(step))
-            state = collapse(state + group) if group[0][i_kind] == HOURLY_KIND else dedupe(state + group)
-            merged = True
-            prev, prev_h = int(step), int(group[0][i_hafter])
-            j = k
-        gap(m + 1)
-        return state
-
-    def run(batches):
-        current, rows = None, []
-        for pdf in batches:
-            out = []
-            for r in pdf[_FOLD_INPUT].itertuples(index=False, name=None):
-                key = (r[first + 5], r[first + 6], None if missing(r[0]) else r[0])
-                if key != current:
-                    if rows:
-                        out.extend(fold(rows))
-                    current, rows = key, []
-                rows.append(r)
-            if out:
-                yield pd.DataFrame([o[first:] for o in out], columns=BAR_COLUMNS)
-        if rows:
-            final = fold(rows)
-            if final:
-                yield pd.DataFrame([o[first:] for o in final], columns=BAR_COLUMNS)
-
-    return run
+    bar = F.struct(F.col("DateTime").isNull().alias("timeless"), *BAR_COLUMNS)  # without a time a bar sorts last
+    order = ["step", "odt", "ord1", "ord2"]
+    slots = rows.groupBy("Instrument", "TimeFrame", "slot_dt").agg(
+        F.array_sort(F.collect_list(F.struct(*order, "kind", "h_after", bar.alias("bar")))).alias("rows")
+    )
+    none = F.slice(F.transform("rows", lambda r: r.getField("bar")), 1, 0)
+    start = F.transform(F.filter("rows", lambda r: r.getField("step") == 0), lambda r: r.getField("bar"))
+
+    def state(bars: Column, merged: Column, step: Column, h_after: Column) -> Column:
+        return F.struct(bars.alias("bars"), merged.alias("merged"), step.alias("step"), h_after.alias("h_after"))
+
+    def skip_to(now: Column, step: Column) -> Column:
+        """The bars after the steps between the last one and ``step``."""
+        bars = now.getField("bars")
+        first = _collapse(bars) if first_kind == HOURLY_KIND else F.aggregate(bars, none, _put)
+        merged = F.when(now.getField("merged"), bars).otherwise(first)
+        passed = F.when(now.getField("h_after") < step, _collapse(merged)).otherwise(merged)
+        return F.when(now.getField("step") + 1 < step, passed).otherwise(bars)
+
+    def apply(now: Column, row: Column) -> Column:
+        bars, new = skip_to(now, row.getField("step")), row.getField("bar")
+        hourly = row.getField("kind") == HOURLY_KIND
+        after = F.when(hourly, _collapse(F.concat(bars, F.array(new)))).otherwise(_put(F.aggregate(bars, none, _put), new))
+        return state(after, F.lit(True), row.getField("step"), row.getField("h_after"))
+
+    left = F.aggregate(
+        F.filter("rows", lambda r: r.getField("step") > 0),
+        state(start, F.lit(False), F.lit(0), F.lit(first_h)), apply, lambda now: skip_to(now, F.lit(m + 1)),
+    )
+    return slots.select(F.explode(left).alias("bar")).select(*[F.col("bar").getField(c).alias(c) for c in BAR_COLUMNS])
 
 
 def replay(start: DataFrame, runs: DataFrame, hourly: DataFrame, backfill: DataFrame) -> DataFrame:
@@ -241,14 +206,7 @@ def replay(start: DataFrame, runs: DataFrame, hourly: DataFrame, backfill: DataF
     mixed = _reduce_start(start_rows.join(mixed_slots, slot, "left_semi")).unionByName(
         landed_rows.join(mixed_slots, slot, "left_semi")
     )
-    fold = _fold(m, first_kind, first_h)
-
-    def fold_slot(pdf: pd.DataFrame) -> pd.DataFrame:
-        ordered = pdf.sort_values(["step", "odt", "ord1", "ord2"], na_position="first")
-        parts = list(fold(iter([ordered])))
-        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=BAR_COLUMNS)
-
-    folded = mixed.groupBy(*slot).applyInPandas(fold_slot, BAR_SCHEMA)
+    folded = _fold(mixed, m, first_kind, first_h)
     return simple.select(*BAR_COLUMNS).unionByName(folded)
 
 
@@ -274,17 +232,13 @@ def _single_key_outcome(rows: DataFrame, first_kind: str, first_h: int) -> DataF
         F.max(~F.col("DateTime").eqNullSafe(F.col("slot_dt"))).alias("fractional"),
     )
 
-    def complete(c: str):
-        r = F.col(c)
-        return r.getField("DateTime").isNotNull() & r.getField("Open").isNotNull() & r.getField("Close").isNotNull()
-
     if first_kind == HOURLY_KIND:
         start_pick, start_survives = F.col("start_complete"), F.col("start_complete").isNotNull()
     else:
         start_pick = F.col("start_last")
-        start_survives = start_pick.isNotNull() & (complete("start_last") | F.lit(first_h == NO_STEP))
+        start_survives = start_pick.isNotNull() & (_complete(F.col("start_last")) | F.lit(first_h == NO_STEP))
     has_landed = F.col("last_landed").isNotNull()
-    landed_survives = complete("last_landed") | (F.col("h_after_last") == NO_STEP)
+    landed_survives = _complete(F.col("last_landed")) | (F.col("h_after_last") == NO_STEP)
     return agg.select(
         "Instrument", "TimeFrame", "slot_dt", "fractional",
         F.when(has_landed, F.col("last_landed")).otherwise(start_pick).alias("row"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from barkeep import jobs
 from barkeep.plans import extract, merge, reports
 from barkeep.sources.history import import_history
 from barkeep.sources.landed import Landed
@@ -36,3 +37,9 @@ def test_extraction_and_counts_stay_in_the_jvm(spark):
     text = plan(reports.feed_counts(extract.bars_by_kind(L)))
     assert "EvalPython" not in text and "PythonUDF" not in text
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_counts_read_each_landed_table_once(spark):
+    text = plan(jobs.feed_counts(spark, data_dir("sf0.001")))
+    for name in ("series_payloads", "quote_frames", "quote_blocks"):
+        assert text.count(f"{name}.parquet]") == 1
