@@ -20,18 +20,20 @@ from barkeep.operators.catalog import (
     catalog, landed_responses, resolve_symbols as resolve, route_feeds as route,
     unrouted_tickers as unrouted,
 )
+from barkeep.operators.columns import project_bars, tag_provenance
 from barkeep.operators.dedupe import dedupe_keep_last as keep_last
 from barkeep.operators.filters import drop_incomplete_bars as complete_only
 from barkeep.operators.filters import drop_missing_close as with_close
 from barkeep.operators.filters import missing_fields
 from barkeep.operators.ordering import bar_order, latest_n_bars as latest_n, lookback_bars as lookback, number_rows
 from barkeep.operators.union import union_bars as stack
-from barkeep.plans import extract, merge, reports, versions
+from barkeep.plans import extract, merge, reports, timelines, versions
+from barkeep.plans.comparison import disagreements
 from barkeep.plans.partitioned import merge_into_partitions, read_partitioned, write_partitioned
 from barkeep.plans.weekly import refresh_weekly
 from barkeep.schema import (
     BACKFILL_RUN, BAR_COLUMNS, BAR_SCHEMA, FRAME_VENDOR, HOURLY, HOURLY_RUN, KEY, LANDED_COLUMNS, LANDED_SCHEMA, PRICES,
-    SERIES_VENDOR, WEEKLY,
+    SERIES, SERIES_VENDOR, WEEKLY,
 )
 from barkeep.session import scratch_path
 from barkeep.sources import payloads as pl
@@ -71,10 +73,7 @@ def _series_of_listed(L: Landed, mode: str) -> DataFrame:
     )
     admitted = L.series_payloads.join(symbols, "ticker")
     bars = pl.series_bars(admitted, mode, keep=["fetch_seq", "Instrument"])
-    return bars.select(
-        "fetch_seq", "pos", "DateTime", *PRICES, "Instrument",
-        F.lit(HOURLY).alias("TimeFrame"), F.lit(SERIES_VENDOR).alias("Source"),
-    )
+    return tag_provenance(bars, F.col("Instrument"), HOURLY, SERIES_VENDOR).select(*TYPED_BAR)
 
 
 def series_bars_atomic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,6 +318,56 @@ def merge_csv_history(spark: SparkSession, tables_dir: str, csv_path: str) -> Da
     return _through_csv(spark, merged, store.new_path("csv"))
 
 
+def onboard_instruments(spark: SparkSession, tables_dir: str, store: StoredTable | None = None) -> DataFrame:
+    """Add the seed bars of listed series that the stored table lacks; what is stored stays where it is.
+
+    A series is an instrument at a timeframe. A table that nothing was published to is imported first.
+    """
+    L = Landed.at(spark, tables_dir)
+    store = store or _own_table(spark, L, "onboard_instruments")
+    stored = store.history().select(*SERIES).distinct()
+    new = catalog(L.feeds).select(*SERIES).distinct().join(stored, SERIES, "left_anti")
+    path = store.new_path("new_series")
+    complete_only(extract.seed_bars(L)).join(new, SERIES, "left_semi").write.parquet(path)
+    bars = spark.read.schema(LANDED_SCHEMA).parquet(path)
+    added = bars.groupBy(*SERIES).count().collect()  # one row for each new series
+    for series in added:
+        log.info("onboard_instruments: %d bars of %s at %s", series["count"], series.Instrument, series.TimeFrame)
+    if added:
+        if store.newest() is None:
+            store.publish(type_history(store.history(), "mixed"), "import", RAW)
+        store.publish(bars.withColumn("row_seq", F.col("fetch_seq")), "onboard_instruments", RAW, replacing=())
+    return store.bars()
+
+
+def compare_with_csv(spark: SparkSession, tables_dir: str, csv_path: str) -> DataFrame:
+    """Keys on which the stored table and a copy of it in CSV files disagree, with the values of both."""
+    L = Landed.at(spark, tables_dir)
+    copies = [type_history(type_history(copy, "mixed"), "whole") for copy in (L.bar_history, read_history(spark, csv_path, "csv"))]
+    return disagreements(*copies)
+
+
+# ---------------------------------------------------------------- timelines
+
+
+def close_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All instruments on true UTC hours with each one's last known Close."""
+    return timelines.close_panel(extract.landed_bars(timelines.LandedInUtc.at(spark, tables_dir)))
+
+
+def outage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The holes in each hourly series of the merged table, and how much of each the backfill repair closes."""
+    L = Landed.at(spark, tables_dir)
+    return timelines.outage_gaps(_hourly_table(L), _backfill_merged(L)[0])
+
+
+def weekly_context(spark: SparkSession, tables_dir: str, store: StoredTable | None = None) -> DataFrame:
+    """Every hourly bar with its instrument's last finished weekly bar, after both were brought up to date."""
+    store = store or _own_table(spark, Landed.at(spark, tables_dir), "weekly_context")
+    refresh_weekly_bars(spark, tables_dir, store)
+    return timelines.weekly_context(store.bars())
+
+
 # ---------------------------------------------------------------- ordering
 
 
@@ -342,7 +391,7 @@ def lookback_bars(spark: SparkSession, tables_dir: str, period: str = "7 days")
     """Merged bars inside the trailing period that ends at the latest run time."""
     L = Landed.at(spark, tables_dir)
     as_of = L.fetch_runs.select(F.max("as_of")).scalar()
-    return lookback(_hourly_table(L), as_of, period).select(*BAR_COLUMNS)
+    return project_bars(lookback(_hourly_table(L), as_of, period))
 
 
 def _through_csv(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:

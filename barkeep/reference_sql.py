@@ -49,6 +49,15 @@ def _wall(ts: str, keep_fraction: bool = True) -> str:
     return _ts(f"regexp_extract({ts}, {_OFFSET}, 1)", keep_fraction)
 
 
+def _offset_minutes(ts: str) -> str:
+    found = f"regexp_extract({ts}, {_OFFSET}, 2)"
+    return (
+        f"CAST(CASE WHEN {found} = 'Z' THEN 0 WHEN {found} = '' THEN NULL "
+        f"ELSE (CASE WHEN substr({found}, 1, 1) = '-' THEN -1 ELSE 1 END) * (CAST(substr({found}, 2, 2) AS INTEGER) * 60 "
+        f"+ CAST(right({found}, 2) AS INTEGER)) END AS INTEGER)"
+    )
+
+
 _PRICES_OUT = "Open, High, Low, Close"
 
 # Series responses: status, elements and the per-response failure rules.
@@ -216,11 +225,7 @@ FROM bar_history"""
 
 STRIP_TIMEZONE = f"""WITH t AS (SELECT ts FROM quote_frames UNION SELECT ts FROM quote_blocks),
 w AS (SELECT ts, {_wall('ts')} AS wall_clock,
-  CAST(CASE WHEN regexp_extract(ts, {_OFFSET}, 2) = 'Z' THEN 0
-       WHEN regexp_extract(ts, {_OFFSET}, 2) = '' THEN NULL
-       ELSE (CASE WHEN substr(regexp_extract(ts, {_OFFSET}, 2), 1, 1) = '-' THEN -1 ELSE 1 END)
-            * (CAST(substr(regexp_extract(ts, {_OFFSET}, 2), 2, 2) AS INTEGER) * 60
-               + CAST(right(regexp_extract(ts, {_OFFSET}, 2), 2) AS INTEGER)) END AS INTEGER) AS offset_minutes
+  {_offset_minutes('ts')} AS offset_minutes
   FROM t)
 SELECT ts, wall_clock, offset_minutes, wall_clock - to_minutes(offset_minutes) AS utc FROM w"""
 
@@ -360,7 +365,48 @@ HOURLY_UPSERT_LATEST_RUN = HOURLY_UPSERT.replace(
     "JOIN fetch_runs fr ON h.run_id = fr.run_id)) row_seq_free",
 )
 
+CLOSE_PANEL = f"""WITH {_LANDED}, offsets AS (
+  SELECT 'frame' AS layout, fetch_seq, pos, any_value({_offset_minutes('ts')}) AS minutes FROM quote_frames GROUP BY ALL
+  UNION ALL SELECT 'block', fetch_seq, pos, any_value({_offset_minutes('ts')}) FROM quote_blocks GROUP BY ALL
+), bars AS (
+  SELECT Instrument, DateTime - to_minutes(coalesce(minutes, 0)) AS instant, Close
+  FROM landed LEFT JOIN offsets USING (layout, fetch_seq, pos)
+  WHERE TimeFrame = '1h' AND DateTime IS NOT NULL AND Open IS NOT NULL AND Close IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY Instrument, instant ORDER BY fetch_seq DESC, pos DESC) = 1
+), hours AS (
+  SELECT DISTINCT date_trunc('hour', instant)::TIMESTAMP AS hour_utc FROM bars
+), grid AS (
+  SELECT Instrument, hour_utc, hour_utc + INTERVAL 1 HOUR AS next_hour
+  FROM hours JOIN (SELECT Instrument, date_trunc('hour', min(instant)) AS entry FROM bars GROUP BY Instrument) ON hour_utc >= entry
+)
+SELECT hour_utc, grid.Instrument, Close, date_diff('hour', date_trunc('hour', instant), hour_utc) AS age_hours
+FROM grid ASOF JOIN bars ON grid.Instrument = bars.Instrument AND next_hour > instant"""
+
+OUTAGE_GAPS = f"""WITH {_LANDED}, hours AS (
+  SELECT DISTINCT Instrument, date_trunc('hour', DateTime)::TIMESTAMP AS hour FROM hourly_merge WHERE TimeFrame = '1h'
+), spans AS (
+  SELECT Instrument, min(hour) AS entry, max(hour) AS exit,
+         date_diff('day', date_trunc('week', min(hour)), date_trunc('week', max(hour))) / 7 + 1 AS weeks
+  FROM hours GROUP BY Instrument
+), slots AS (
+  SELECT Instrument, dayofweek(hour) AS weekday, hour(hour) AS clock FROM hours JOIN spans USING (Instrument)
+  GROUP BY ALL HAVING 10 * count(DISTINCT date_trunc('week', hour)) >= any_value(weeks)
+), missing AS (
+  SELECT Instrument, hour FROM (SELECT Instrument, unnest(generate_series(entry, exit, INTERVAL 1 HOUR)) AS hour FROM spans) c
+  WHERE (Instrument, dayofweek(hour), hour(hour)) IN (SELECT (Instrument, weekday, clock) FROM slots)
+    AND (Instrument, hour) NOT IN (SELECT (Instrument, hour) FROM hours)
+), placed AS (
+  SELECT m.Instrument, m.hour, h.hour AS before FROM missing m ASOF JOIN hours h ON m.Instrument = h.Instrument AND m.hour > h.hour
+), repaired AS (
+  SELECT DISTINCT Instrument, date_trunc('hour', DateTime)::TIMESTAMP AS hour, 1 AS filled FROM backfill_merge
+  WHERE TimeFrame = '1h' AND DateTime IS NOT NULL AND Open IS NOT NULL AND Close IS NOT NULL
+)
+SELECT Instrument, min(hour) AS gap_start, max(hour) AS gap_end, count(*) AS missing_bars, count(filled) AS repaired_bars
+FROM placed LEFT JOIN repaired USING (Instrument, hour) GROUP BY Instrument, before"""
+
 ALL: dict[str, str] = {
+    "close_panel": CLOSE_PANEL,
+    "outage_gaps": OUTAGE_GAPS,
     "accept_payloads": ACCEPT_PAYLOADS,
     "explode_series_payloads": EXPLODE_SERIES_PAYLOADS,
     "series_bars_atomic": SERIES_BARS_ATOMIC,
