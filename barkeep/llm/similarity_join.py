@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.llm.components import connected_components, written
+from barkeep.llm.components import connected_components, intermediate, written
 from barkeep.llm.passages import BUCKETS_PER_PARTITION, by_bucket
 from barkeep.llm.words import gram_hashes, mix, small_batches, split_words
 
@@ -36,6 +36,8 @@ BROADCAST_NODES = 500_000
 #: Columns of a set's parity sketch, 64 bits each. Every token flips one bit, so two sketches never differ in more bits
 #: than their sets differ in tokens.
 _SKETCH_NAMES = [f"s{k}" for k in range(8)]
+#: Identifies a row by its doc_id and text.
+_ROW = "_doc_and_text"
 _SKETCH_FIELDS = ", ".join(f"{name} long" for name in _SKETCH_NAMES)
 
 
@@ -81,22 +83,28 @@ def link_similar(docs: DataFrame) -> DataFrame:
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     schema = f"doc_id long, n_shingles int, digest binary, frequent binary, {_SKETCH_FIELDS}"
-    profiles = written(rows.mapInArrow(_profile, schema), "profiles")
-    frequent = _frequent_tokens(profiles)
-    known = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    same = {"size": "n_shingles"} | {name: name for name in _SKETCH_NAMES}
-    nodes = known.groupBy("digest").agg(F.min("doc_id").alias("node"), *[F.first(c).alias(name) for name, c in same.items()])
-    nodes = written(nodes, "nodes")
-    profiles = profiles.where("n_shingles >= 0").join(nodes.select("digest", "node"), "digest", "left")
-    profiles = written(profiles.select("doc_id", "n_shingles", "node"), "classes")
+    spark = docs.sparkSession
+    with intermediate(spark):
+        profiles = written(rows.mapInArrow(_profile, schema), "profiles")
+        frequent = _frequent_tokens(profiles)
+        known = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        same = {"size": "n_shingles"} | {name: name for name in _SKETCH_NAMES}
+        nodes = known.groupBy("digest").agg(F.min("doc_id").alias("node"), *[F.first(c).alias(name) for name, c in same.items()])
+        nodes = written(nodes, "nodes", keep=True)
+        profiles = profiles.where("n_shingles >= 0").join(nodes.select("digest", "node"), "digest", "left")
+        profiles = written(profiles.select("doc_id", "n_shingles", "node"), "classes", keep=True)
 
     rows = rows.where("doc_id IS NOT NULL")
-    index = written(_prefix_index(rows, frequent), "index")
-    links = _verified(_stars(index), nodes, rows, frequent)
-    same_id = profiles.where("node IS NOT NULL AND doc_id != node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    same_id = same_id.join(nodes.select(F.col("node").alias("a")), "a", "left_semi")
-    links = written(links.unionByName(same_id), "links")
-    more = written(_verified(_pairs_across(index, nodes, connected_components(links)), nodes, rows, frequent), "links")
+    with intermediate(spark):
+        index = written(_prefix_index(rows, frequent), "index", keep=True)
+    with intermediate(spark):
+        links = _verified(_stars(index), nodes, rows, frequent)
+        same_id = profiles.where("node IS NOT NULL AND doc_id != node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
+        same_id = same_id.join(nodes.select(F.col("node").alias("a")), "a", "left_semi")
+        links = written(links.unionByName(same_id), "links", keep=True)
+    with intermediate(spark):
+        more = _verified(_pairs_across(index, nodes, connected_components(links)), nodes, rows, frequent)
+        more = written(more, "links", keep=True)
     component = connected_components(links.unionByName(more)).withColumnRenamed("component", "component_id")
     smallest = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "node", "doc_id"))
     return profiles.join(component, "node", "left").select(
@@ -329,12 +337,18 @@ def _similar(a: np.ndarray, b: np.ndarray) -> bool:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of `docs` without near duplicates: of each component the row with the smallest doc_id stays.
 
-    Of rows that share a doc_id one stays; rows without a doc_id all stay.
+    Rows that share a doc_id but not their text are documents of their own; of rows equal in both one stays. Rows
+    without a doc_id all stay.
     """
-    linked = link_similar(docs)
-    others = linked.where("component_id != doc_id").select("doc_id").distinct()
-    known = docs.where("doc_id IS NOT NULL").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return known.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    docs = docs.withColumn(_ROW, F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    linked = link_similar(docs.select(F.col(_ROW).alias("doc_id"), "text")).where("doc_id IS NOT NULL")
+    linked = linked.select(F.col("doc_id").alias(_ROW), "component_id")
+    own = docs.where("doc_id IS NOT NULL").select(_ROW, "doc_id").join(linked.distinct(), _ROW)
+    best = own.groupBy("component_id").agg(F.min(F.struct("doc_id", _ROW)).getField(_ROW).alias("best"))
+    others = linked.join(best, "component_id").where(F.col(_ROW) != F.col("best")).select(_ROW).distinct()
+    repeated = linked.groupBy(_ROW).count().where("count > 1").select(_ROW).join(others, _ROW, "left_anti")
+    rest = docs.join(written(others.unionByName(repeated), "dropped"), _ROW, "left_anti")
+    return rest.unionByName(docs.join(repeated, _ROW, "left_semi").dropDuplicates([_ROW])).drop(_ROW)
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

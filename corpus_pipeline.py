@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.llm.components import written
+from barkeep.llm.components import intermediate, written
 from barkeep.llm.decontamination import drop_contaminated
 from barkeep.llm.packing import packed_pieces
 from barkeep.llm.quality import keep_good
@@ -56,5 +56,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents of a table folder; each stage reads what the one before it wrote."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        with intermediate(spark):
+            docs = written(stage(spark, docs, tables_dir), name.replace(" ", "-"), keep=True)
     return docs

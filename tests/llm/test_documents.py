@@ -115,6 +115,12 @@ def test_similar_documents_share_a_component(docs, texts):
     assert Counter(r.doc_id for r in kept.collect()) == {None: 2, **{i: 1 for i in (1, 4, 5, 6, 7, 8, 9, 11, 12, 13)}}
 
 
+def test_different_texts_with_one_id_all_stay(spark):
+    rows = [(1, " ".join(prose(seed, 40)), seed) for seed in (20, 21, 22, 20)] + [(2, " ".join(prose(21, 40)), 5)]
+    kept = similarity_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, source long"))
+    assert sorted((r.doc_id, r.source) for r in kept.collect()) == [(1, 20), (1, 21), (1, 22)]
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     item = prose(9, 30)
     edited = [*item[:10], "edit", *item[11:20], *item[21:]]
