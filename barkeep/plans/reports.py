@@ -26,16 +26,6 @@ def feed_counts(bars: DataFrame) -> DataFrame:
     return bars.groupBy(*FEED_GROUP).agg(F.count(F.lit(1)).alias("bars"))
 
 
-def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
-    """A one-row DataFrame with the number of rows of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
-def archive_size(bars: DataFrame) -> DataFrame:
-    """Total rows of a table about to be written (one row, column ``rows``)."""
-    return row_count(bars)
-
-
 def net_bars_added(history: DataFrame, delta: DataFrame, result: DataFrame) -> DataFrame:
     """history_rows, delta_rows, result_rows and net_added = result - history."""
     tagged = (
