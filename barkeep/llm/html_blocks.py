@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z) | <(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:"[^"]*"|'[^']*'|[^"'>])*+)>
@@ -12,26 +13,36 @@ _TAG = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 _LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-_WORD = re.compile(r"[a-z]+")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-#: Elements whose content is never page text.
-HIDDEN = set("script style noscript template title textarea svg math iframe object select canvas".split())
+#: Elements whose content is never page text. Those of the first line hide the rest of the page if nothing ends them.
+RAW = set("script style noscript template title textarea iframe".split())
+HIDDEN = RAW | set("annotation annotation-xml button canvas object select svg".split())
 #: Elements that stay inside their block.
 INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+    "strong sub sup time tt u var wbr "
+    "math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle "
+    "msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 #: Elements that say where their blocks stand; others need not be closed properly.
 CONTAINERS = set("article aside body dialog div footer form header main menu nav ol section table ul".split())
 FURNITURE = set("aside dialog footer form menu nav".split())
 _MAIN_ROLE = re.compile(r"""\brole\s*=\s*["']?main\b""", re.IGNORECASE)
-#: Words of class, id and role names that mark page furniture.
+#: A class, id or role name marks page furniture if it holds one of these words and otherwise only PLACE_WORDS.
 FURNITURE_NAMES = set(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments consent contentinfo "
     "cookie cookies copyright disclaimer disqus footer gdpr login masthead menu modal nav navbar navigation "
     "newsletter notice notification pagination popup promo promoted recommended related respond search share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say where or how something stands, not what it is about: `site-footer`, `related-posts`, `ad_slot_2`.
+PLACE_WORDS = set(
+    "area articles aside bar block body bottom box btn button buttons card cards center column container content div email "
+    "fixed form global group header inline inner item items js left letter links list main mobile news outer page panel "
+    "policy post posts primary reader readers region right row secondary section side site slot small sticky stories story "
+    "sub tag text the thread top unit user users wrap wrapper zone".split()
+)
 
 
 @dataclass
@@ -93,7 +104,7 @@ def read_blocks(page: str) -> list[Block]:
             continue
         if name in HIDDEN and not closes and not tag["rest"].endswith("/"):
             end = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
+            at = end.end() if end else len(page) if name in RAW else at
         elif name == "a":
             in_link = not closes
         elif name == "br":
@@ -117,15 +128,26 @@ def _move(open_elements: list[Container], containers: list[Container], name: str
                 break
         return
     parent = open_elements[-1]
-    labels = set(_WORD.findall(" ".join(_LABELS.findall(rest)).lower())) if rest else set()
-    article = parent.article or name in ("article", "main") or "main" in labels
+    names = " ".join(label.strip("\"'") for label in _LABELS.findall(rest)).split() if rest else []
+    article = parent.article or name in ("article", "main") or any("main" in _words(n) for n in names)
     furniture = (name in FURNITURE and name != "form") or (name == "header" and not parent.article)
-    named = name != "body" and (name == "form" or bool(labels & FURNITURE_NAMES))
+    named = name != "body" and (name == "form" or any(map(_names_furniture, names)))
     is_main = name == "main" or bool(rest and _MAIN_ROLE.search(rest))
     open_elements.append(Container(name, parent, furniture, named, article, is_main))
     containers.append(open_elements[-1])
 
 
+@lru_cache(maxsize=10_000)
+def _words(name: str) -> frozenset[str]:
+    """The lower-case words of a class name such as `site-footer`, `ad_slot` or `relatedPosts`."""
+    return frozenset(word.lower() for word in _WORD.findall(name))
+
+
+def _names_furniture(name: str) -> bool:
+    words = _words(name)
+    return bool(words & FURNITURE_NAMES) and words <= FURNITURE_NAMES | PLACE_WORDS
+
+
 def _place(blocks: list[tuple[Block, Container]], containers: list[Container]) -> None:
     """Say of each block whether it stands in furniture and in an article.
 

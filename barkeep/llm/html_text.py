@@ -23,15 +23,21 @@ LABELLED_PAGES = (
     ((2, 1.0, 0, 0, 0), (9, 0.0, 0, 0, 1), (40, 0.0, 0, 0, 1), (3, 0.0, 0, 0, 1), (60, 0.2, 0, 0, 1), (7, 0.6, 0, 0, 0)),
     ((30, 0.0, 1, 0, 0), (50, 0.0, 0, 0, 1), (65, 0.0, 0, 0, 1), (20, 0.9, 0, 0, 0), (15, 0.7, 0, 0, 0), (11, 0.0, 1, 0, 0)),
     ((12, 0.5, 1, 0, 0), (1, 0.0, 0, 0, 1), (25, 0.0, 0, 0, 1), (2, 0.0, 0, 0, 1), (33, 0.0, 1, 0, 0), (6, 1.0, 1, 0, 0)),
+    ((1, 1.0, 0, 0, 0), (2, 1.0, 0, 0, 0), (50, 0.0, 0, 1, 1), (80, 0.0, 0, 1, 1), (60, 0.0, 0, 0, 0), (1, 1.0, 0, 0, 0)),
+    ((1, 1.0, 0, 0, 0), (1, 0.0, 0, 0, 1), (45, 0.0, 0, 0, 1), (30, 0.1, 0, 0, 1), (1, 1.0, 0, 0, 0), (2, 1.0, 0, 0, 0)),
+    ((2, 0.0, 0, 0, 1), (9, 0.0, 0, 0, 1), (4, 0.0, 0, 0, 1), (12, 0.1, 0, 0, 1), (6, 0.0, 0, 0, 1), (3, 0.0, 0, 0, 1)),
+    ((1, 0.0, 0, 0, 1),),
+    ((5, 1.0, 0, 0, 0), (9, 0.0, 0, 1, 1), (4, 1.0, 0, 1, 1), (6, 1.0, 0, 1, 1), (3, 0.9, 0, 1, 1), (7, 1.0, 1, 1, 0)),
 )
 
 
 def features(blocks: list[Block]) -> np.ndarray:
-    """Per block: own words and link density, those of both neighbours, in furniture, left out of the article."""
+    """Per block: own words and link density, those of both neighbours, in furniture, outside and inside the article."""
     own = np.array([(b.n_words, b.link_density) for b in blocks], float).reshape(-1, 2)
     edge = np.zeros((1, 2))
     has_article = any(b.in_article and not b.in_furniture for b in blocks)
-    places = np.array([(b.in_furniture, has_article and not b.in_article) for b in blocks], float).reshape(-1, 2)
+    places = [(b.in_furniture, has_article and not b.in_article, b.in_article and not b.in_furniture) for b in blocks]
+    places = np.array(places, float).reshape(-1, 3)
     return np.hstack([own, np.vstack([edge, own])[:-1], np.vstack([own, edge])[1:], places])
 
 

@@ -33,6 +33,38 @@ def test_wrappers_named_after_furniture_keep_their_article():
         assert main_text(f"<body class='has-sidebar'>{page}</body>") == want, page
 
 
+def test_all_parts_of_an_article_stay():
+    story = "<p>" + "Some words of the story. " * 12 + "</p>"
+    for part, text in (
+        ("<section class='related-work'><p>Others did this before.</p></section>", "Others did this before."),
+        ("<div class='search-algorithms'><p>Trees are searched.</p></div>", "Trees are searched."),
+        ("<div id='commentary'><p>Remarks.</p></div><div class=alertness><p>Sleep.</p></div>", "Remarks. Sleep."),
+        ("<ul><li><a href=a>First source</a><li><a href=b>Second source</a></ul>", "First source Second source"),
+        ("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds.</p>", "So x=2 holds."),
+        ("<button>Share this</button><p>Then <button>open it.</p>", "Then open it."),
+        ("<div class='share-buttons'>Send</div><div class='relatedPosts'>More</div><div id=comments_area>Nonsense</div>", ""),
+    ):
+        page = f"<body><ul><li><a href=c>Start</a></ul><article>{story}{part}</article><footer>Someone</footer></body>"
+        assert main_text(page) == " ".join([("Some words of the story. " * 12).strip(), text]).strip(), part
+
+
+def test_pages_of_other_templates():
+    """Pages as common site software builds them, with made-up text."""
+    story = "A first paragraph with enough words to look like running text on any page. " * 3
+    blog = f"""<body class="home single-post"><div id="page" class="site"><header id="masthead" class="site-header">My blog</header>
+    <div id="content" class="site-content"><main id="main" class="site-main"><article id="post-1" class="post hentry">
+    <h1 class="entry-title">Title</h1><div class="entry-content"><p>{story}</p></div></article>
+    <div id="comments" class="comments-area"><ol><li>Well said.</ol></div></main></div>
+    <aside id="secondary" class="widget-area"><section class="widget widget_search">Find</section></aside></div></body>"""
+    manual = f"""<body><div class="navbar-fixed-top"><a href=/>Docs</a></div><div class="document"><div class="body" role="main">
+    <h1>Title</h1><p>{story}</p></div></div><div class="sidebar-left"><a href=/a>Contents</a></div></body>"""
+    old = f"<table><tr><td class=menu><a href=a>One</a><td><h1>Title</h1><p>{story}</table><div class=footer>(c)</div>"
+    for page in (blog, manual, old):
+        assert main_text(page) == f"Title {story}".strip()
+    assert main_text(f"<h1>Title</h1><p>{story}</p><p>Thanks.</p>") == f"Title {story}Thanks."
+    assert main_text("<p>Hello.</p>") == "Hello."
+
+
 def test_broken_and_missing_pages(spark):
     pages = [(1, "u", None), (2, "u", ""), (3, None, "<article><p>Cut off <a hre"), (3, None, "<article>x &#xD800; y"), (None, "u", "<")]
     rows = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
