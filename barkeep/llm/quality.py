@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 
-#: Frequent words of English, German, French and Spanish; running text holds several of them.
+#: Frequent words of over three letters in English, German, French and Spanish.
 STOP_WORDS = (
-    "the be to of and that have with in is for on as it this by an are or at was "
-    "der die das und ist in zu den von mit für auf im ein eine nicht sich des dem auch als "
-    "le la les de des et un une est que qui dans en pour sur au avec pas du ce par "
-    "el los las del y que en un una por con para es se no al lo como su"
+    "also been from have into more than that their there they this were what when which will with would your "
+    "auch dass dem eine einem einen einer eines nach nicht sich sind über werden wird "
+    "avec cette dans elle leur mais nous pour sont vous como cuando desde donde entre esta este para pero sobre también"
 ).split()
+#: Words that hold sentences together. In most languages they are short, so texts in languages without a list have many
+#: too, while lists of names, keywords or numbers have few.
+_STOP_WORD = rf"(?<![^\x20\x09-\x0D])(?:\p{{L}}{{1,3}}|{'|'.join(STOP_WORDS)})(?![^\x20\x09-\x0D])"
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,7 @@ BASE_RULES = (
 TEXT_RULES = (
     Rule("word_length", "word_chars", "n_words", low=2, high=15),
     Rule("symbols", "n_symbols", "n_words", high=0.25),
-    Rule("stop_words", "n_stop_words", "one", low=2),
+    Rule("stop_words", "n_stop_words", "n_words", low=0.05),
     Rule("repeated_lines", "n_dup_lines", "n_lines", high=0.5),
 )
 
@@ -55,13 +57,12 @@ def text_measures(text: Column) -> dict[str, Column]:
     """Counts of a text (null counts as empty), each a built-in expression.
 
     Words are runs of characters other than space and 0x09-0x0D; lines are split at line feeds, and lines
-    without a word do not count. `n_repeat_words` counts words inside three-word runs that the text holds
+    without a word do not count. `n_stop_words` counts words of up to three letters and STOP_WORDS. `n_repeat_words` counts words inside three-word runs that the text holds
     at least twice.
     """
     body = F.coalesce(text, F.lit(""))
     words = F.filter(F.split(body, SPACE), lambda w: w != "")
     lines = F.filter(F.split(body, "\n"), lambda line: F.translate(line, " \t\x0b\x0c\r", "") != "")
-    lower = F.transform(F.lit(STOP_WORDS), lambda w: w)
     return {
         "n_words": F.size(words).cast("long"),
         "word_chars": F.length(F.translate(body, " \t\n\x0b\x0c\r", "")).cast("long"),
@@ -69,7 +70,7 @@ def text_measures(text: Column) -> dict[str, Column]:
         "n_lines": F.size(lines).cast("long"),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         "n_repeat_words": let(words, _repeated_words).cast("long"),
-        "n_stop_words": F.size(F.array_intersect(F.split(F.lower(body), SPACE), lower)).cast("long"),
+        "n_stop_words": F.regexp_count(F.lower(body), F.lit(_STOP_WORD)).cast("long"),
     }
 
 
