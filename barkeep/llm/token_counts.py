@@ -59,10 +59,16 @@ def file_digest(path: str) -> str:
         return hashlib.file_digest(file, "sha256").hexdigest()
 
 
-def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tokens of every document under the lower-casing word vocabulary, flagging those above 2,048."""
+def document_token_counts(spark: SparkSession, tables_dir: str, cache: str | None = None) -> DataFrame:
+    """Tokens of every document under the lower-casing word vocabulary, flagging those above 2,048.
+
+    Counts stay in `cache`, by default a table in the folder that `spark.checkpoint.dir` names, so that later runs
+    encode only texts that no run before them had.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    cache = cache or (f"{shared.rstrip('/')}/barkeep-token-counts" if shared else None)
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), cache)
 
 
 def _counts(spark: SparkSession, path: str, version: str) -> DataFrame:
