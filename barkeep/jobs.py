@@ -355,6 +355,11 @@ def close_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timelines.close_panel(extract.landed_bars(timelines.LandedInUtc.at(spark, tables_dir)))
 
 
+def return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely every pair of instruments moves together from one UTC hour to the next."""
+    return timelines.return_correlations(extract.landed_bars(timelines.LandedInUtc.at(spark, tables_dir)))
+
+
 def outage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The holes in each hourly series of the merged table, and how much of each the backfill repair closes."""
     L = Landed.at(spark, tables_dir)

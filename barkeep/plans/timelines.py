@@ -37,15 +37,20 @@ def _unit(unit: str, column: str = "DateTime"):
     return F.date_trunc(unit, column).cast("timestamp_ntz")
 
 
+def hourly_closes(bars: DataFrame) -> DataFrame:
+    """(Instrument, hour, Close) of the last complete hourly bar in each hour; of equal times the last-arrived counts."""
+    hourly = drop_incomplete_bars(bars.where(F.col("TimeFrame") == HOURLY)).withColumn("hour", _unit("hour"))
+    newest = dedupe_keep_last(hourly, ["DateTime", "fetch_seq", "pos"], ["Instrument", "hour"])
+    return newest.select("Instrument", "hour", "Close")
+
+
 def close_panel(bars: DataFrame) -> DataFrame:
     """For every instrument and hour its last known Close, from hourly bars whose times are comparable.
 
     The panel has the hours in which any instrument has a complete bar; an instrument enters with its first one.
     ``age_hours`` tells how old the Close is. Of equal times the last-arrived bar counts.
     """
-    hourly = drop_incomplete_bars(bars.where(F.col("TimeFrame") == HOURLY)).withColumn("hour", _unit("hour"))
-    newest = dedupe_keep_last(hourly, ["DateTime", "fetch_seq", "pos"], ["Instrument", "hour"])
-    newest = newest.select("Instrument", "hour", "Close").checkpoint()
+    newest = hourly_closes(bars).checkpoint()
     # One row for each hour of the calendar that has a bar, so one task can number them.
     hours = newest.select("hour").distinct().withColumn("place", F.row_number().over(Window.orderBy("hour")))
     total = hours.select(F.max("place")).scalar()
@@ -58,6 +63,28 @@ def close_panel(bars: DataFrame) -> DataFrame:
     )
 
 
+def return_correlations(bars: DataFrame) -> DataFrame:
+    """How closely each pair of instruments moves together: the correlation of their hourly returns.
+
+    A return is the logarithm of a Close divided by that of the hour just before, so nights and holes give none. Pairs
+    need two common hours. The correlation is null where one of them has the same return throughout. Closes that are
+    not positive and finite are left out.
+    """
+    closes = hourly_closes(bars).where((F.col("Close") > 0) & (F.col("Close") < float("inf")))
+    by_hour = Window.partitionBy("Instrument").orderBy("hour")
+    an_hour_ago = F.lag("hour").over(by_hour) + F.expr("INTERVAL 1 HOUR")
+    change = F.ln("Close") - F.ln(F.lag("Close").over(by_hour))
+    returns = closes.select("Instrument", "hour", F.when(an_hour_ago == F.col("hour"), change).alias("change"))
+    returns = returns.where("change IS NOT NULL").checkpoint()
+    a, b = (returns.select("hour", F.col("Instrument").alias(f"instrument_{x}"), F.col("change").alias(x)) for x in "ab")
+    steady = [F.max(x) - F.min(x) < 1e-12 for x in "ab"]
+    correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("a", "b")))
+    pairs = a.join(b, "hour").where("instrument_a < instrument_b").groupBy("instrument_a", "instrument_b")
+    return pairs.agg(
+        F.count("*").alias("hours"), F.when(~(steady[0] | steady[1]), correlation).alias("correlation")
+    ).where("hours >= 2")
+
+
 def outage_gaps(table: DataFrame, repaired: DataFrame) -> DataFrame:
     """Runs of missing hours in each hourly series of ``table``, and how many of them ``repaired`` fills.
 

@@ -382,6 +382,17 @@ CLOSE_PANEL = f"""WITH {_LANDED}, offsets AS (
 SELECT hour_utc, grid.Instrument, Close, date_diff('hour', date_trunc('hour', instant), hour_utc) AS age_hours
 FROM grid ASOF JOIN bars ON grid.Instrument = bars.Instrument AND next_hour > instant"""
 
+#: Not in ALL, because sums of decimals in another order differ in their last digits.
+RETURN_CORRELATIONS = f"""WITH closes AS (
+  SELECT * FROM ({CLOSE_PANEL}) p WHERE age_hours = 0 AND Close > 0 AND isfinite(Close)
+), returns AS (
+  SELECT later.Instrument, later.hour_utc, ln(later.Close / earlier.Close) AS change FROM closes later JOIN closes earlier
+  ON later.Instrument = earlier.Instrument AND later.hour_utc = earlier.hour_utc + INTERVAL 1 HOUR
+)
+SELECT a.Instrument AS instrument_a, b.Instrument AS instrument_b, count(*) AS hours,
+       CASE WHEN least(max(a.change) - min(a.change), max(b.change) - min(b.change)) >= 1e-12 THEN corr(a.change, b.change) END AS correlation
+FROM returns a JOIN returns b ON a.hour_utc = b.hour_utc AND a.Instrument < b.Instrument GROUP BY ALL HAVING count(*) >= 2"""
+
 OUTAGE_GAPS = f"""WITH {_LANDED}, hours AS (
   SELECT DISTINCT Instrument, date_trunc('hour', DateTime)::TIMESTAMP AS hour FROM hourly_merge WHERE TimeFrame = '1h'
 ), spans AS (

@@ -11,12 +11,14 @@ from barkeep import jobs
 from barkeep.operators.filters import drop_incomplete_bars
 from barkeep.plans import extract
 from barkeep.plans.comparison import disagreements
+from barkeep.plans.timelines import return_correlations
+from barkeep.reference_sql import RETURN_CORRELATIONS
 from barkeep.schema import BAR_COLUMNS, BAR_SCHEMA
 from barkeep.session import scratch_path
 from barkeep.sources.history import import_history
 from barkeep.sources.landed import Landed
 from barkeep.sources.store import StoredTable
-from tests.compare import norm_rows
+from tests.compare import duckdb_rows, norm_rows
 from tests.conftest import data_dir
 
 
@@ -38,6 +40,26 @@ def test_weekly_context_never_looks_ahead(spark, folder):
     assert any(row[-5] for row in want)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_correlations_match_reference_sql(spark, folder):
+    names, want = duckdb_rows(RETURN_CORRELATIONS, data_dir(folder))
+    got = jobs.return_correlations(spark, data_dir(folder))
+    assert got.columns == names
+    assert {tuple(r[:3]): r[3] for r in got.collect()} == pytest.approx({r[:3]: r[3] for r in want}, abs=1e-9)
+    assert want
+
+
+def test_returns_need_neighbouring_hours_and_sound_prices(spark):
+    def bars(name, closes):  # hour: Close
+        return [(datetime(2024, 1, 1, hour), 1.0, 1.0, 1.0, close, name, "1h", "v", hour, 0) for hour, close in closes.items()]
+
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in BAR_SCHEMA) + ", fetch_seq long, pos int"
+    rows = bars("A", {1: 1.0, 2: 2.0, 3: 1.0, 4: 3.0, 6: 9.0}) + bars("B", {1: 7.0, 2: 14.0, 3: 7.0, 4: 21.0, 5: 1.0, 6: 2.0})
+    rows += bars("C", {1: 1.0, 2: 2.0, 3: 4.0, 4: 8.0}) + bars("D", {1: 1.0, 2: 2.0, 3: -1.0, 4: float("inf")})
+    found = {(r.instrument_a, r.instrument_b): (r.hours, r.correlation) for r in return_correlations(spark.createDataFrame(rows, columns)).collect()}
+    assert found == {("A", "B"): (3, pytest.approx(1.0)), ("A", "C"): (3, None), ("B", "C"): (3, None)}
+
+
 def test_copies_disagree_by_their_last_lines(spark):
     def copy(*rows):
         columns = "row_seq long, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in BAR_SCHEMA)
