@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from barkeep.llm import decontamination, licenses, packing, quality, similarity_join, substring_dedup, suffix_sort, token_counts
+from barkeep.llm import decontamination, licenses, packing, quality, similarity_join, substring_dedup, suffix_sort, token_counts, tokenizing
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -52,6 +52,18 @@ def test_quality_measures(docs, texts):
     assert quality.keep_good(docs).columns == docs.columns
 
 
+def test_running_text_of_any_language_is_kept(spark):
+    polish = (  # made up for the test
+        "Rano poszedł do sklepu, bo nie miał już chleba ani mleka. Na ulicy było cicho i zimno, a w oknach paliły się światła. "
+        "Sprzedawca znał go od lat, więc od razu podał mu to, co zwykle. Potem wrócił do domu, zjadł śniadanie i usiadł przy "
+        "oknie z książką, którą dostał od siostry na urodziny. Czytał aż do obiadu, choć za ścianą ktoś ćwiczył na pianinie."
+    )
+    names = " ".join(f"Keyword{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(80))
+    docs = spark.createDataFrame([(1, polish), (2, names)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
+    assert rows[1].kept and rows[2].broken_rules == ["stop_words"]
+
+
 def test_passages_of_earlier_documents_go(docs, texts):
     first: dict[tuple, int] = {}
     for doc_id, text in sorted(t for t in texts if t[0] is not None):
@@ -193,6 +205,18 @@ modification, are permitted provided that the following conditions are met:
         ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
         ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
         ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
+        ("/* SPDX-License-Identifier: MIT */", "MIT"), ("# SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"), ("MIT License\n\nCopyright", "MIT"),
+        ("Distributed under the MIT license. See `LICENSE` for more information.", "MIT"), ('[project]\nlicense: "ISC"', "ISC"),
+        ("This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details", "MIT"),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+         "provided that the above\ncopyright notice and this permission notice appear in all copies.", "ISC"),
+        (gpl.format("", ";", ";", "2.1").replace("program is free", "library is free").replace("General", "Lesser General"), "LGPL-2.1-or-later"),
+        (bsd.split("\n\n3.")[0] + '''\n\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED.''', "BSD-2-Clause"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL", "MPL-2.0"),
+        ("Released under the GNU GPL v3 or later.", "GPL-3.0-or-later"), ("He studied at\nMIT.\nThe licence was old.", None),
         ("This project is not licensed under the MIT License.", None), ("You can redistribute it. This program is free software.", None),
     ]
     docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(notices)], "doc_id long, text string")
@@ -211,7 +235,9 @@ def test_best_fit_uses_the_tightest_bin():
 def test_pieces_and_counts_equal_those_of_whole_texts(spark, tmp_path):
     from tokenizers import Tokenizer
 
-    texts = ["", "a  b   c \n\n  d", "It's <|endoftext|> here", " x    y ", "tab\t \tend ", "héllo wörld 123 " * 900, "a\0 b"]
+    texts = ["", "a  b   c \n\n  d", "It's <|endoftext|> here", " x    y ", "tab\t \tend ", "héllo wörld 123 " * 900, "a\0 b", "a" + " " * 9000 + "b"]
+    # Made-up strings of few characters, which merge in many ways.
+    texts += ["".join(random.Random(n).choices("aaehtin '\n-1é漢", k=300)) for n in range(40)]
     docs = spark.createDataFrame([*enumerate(texts), (None, None), (0, "")], "doc_id long, text string")
     library = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
     want = {i: [*library.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
@@ -233,6 +259,27 @@ def test_pieces_and_counts_equal_those_of_whole_texts(spark, tmp_path):
     assert spark.read.parquet(cache).count() == len(texts)
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
+def test_a_second_count_encodes_nothing(spark, docs, texts, tmp_path):
+    docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    cache = f"{tmp_path}/cache"
+    first = token_counts.document_token_counts(spark, str(tmp_path), cache).collect()
+    stored = spark.read.parquet(cache).count()
+    assert Counter(token_counts.document_token_counts(spark, str(tmp_path), cache).collect()) == Counter(first)
+    assert spark.read.parquet(cache).count() == stored == len({text or "" for _, text in texts})
+
+
+def test_tags_may_name_several_licences(spark):
+    docs = spark.createDataFrame([(1, "// SPDX-License-Identifier: (MIT OR Apache-2.0) AND BSD-3-Clause\nint x;")], "doc_id long, text string")
+    assert {r.license for r in licenses.find_licenses(docs).collect()} == {"MIT", "Apache-2.0", "BSD-3-Clause"}
+
+
+def test_merging_by_rank_needs_fitting_merges():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"ab": 256, b"bc": 257, b"abc": 258}
+    assert tokenizing.merges_follow_ranks([(b"a", b"b"), (b"b", b"c"), (b"ab", b"c")], ranks)
+    assert not tokenizing.merges_follow_ranks([(b"a", b"b"), (b"b", b"c"), (b"a", b"bc")], ranks)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for operator in (
