@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barkeep.functions.timestamps import offset_minutes, strip_offset, utc_from_offset
+from barkeep.functions.timestamps import utc_datetime
 from barkeep.operators.dedupe import dedupe_keep_last
 from barkeep.operators.filters import drop_incomplete_bars
 from barkeep.schema import HOURLY, PRICES, WEEKLY
@@ -29,8 +29,7 @@ class LandedInUtc(Landed):
         rows = super().table(name)
         if name not in ("quote_frames", "quote_blocks"):
             return rows
-        utc = utc_from_offset(strip_offset("ts"), F.coalesce(offset_minutes("ts"), F.lit(0)))
-        return rows.withColumn("ts", utc.cast("string"))
+        return rows.withColumn("ts", utc_datetime("ts").cast("string"))
 
 
 def _unit(unit: str, column: str = "DateTime"):

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from barkeep.functions.timestamps import iso_datetime, mixed_datetime, offset_minutes, strip_offset
+from barkeep.functions.timestamps import iso_datetime, mixed_datetime, offset_minutes, strip_offset, utc_datetime
 from barkeep.operators.ordering import bar_order, number_rows
 from barkeep.plans.merge import merge_backfill, merge_hourly
 from barkeep.schema import BAR_COLUMNS
@@ -238,3 +238,13 @@ def test_csv_import_recovers_line_order_across_files_and_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert order == [float(i) for i in range(60)]
     assert last.Close == 59.0
+
+
+def test_utc_of_times_with_and_without_offset(spark):
+    texts = {
+        "2024-10-14 09:00:00-04:00": "2024-10-14 13:00:00", "2024-10-14T00:10:00.5+0530": "2024-10-13 18:40:00.500000",
+        "2024-10-14 09:00:00Z": "2024-10-14 09:00:00", "2024-10-14 09:00:00": "2024-10-14 09:00:00",
+        "2024-10-14 09:00:00+19:00": "2024-10-13 14:00:00", "2024-10-14 09:00:00+01:00+02:00": "None", "2024-02-30 09:00:00Z": "None",
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", utc_datetime("t").alias("utc")).collect()
+    assert {r.t: str(r.utc) for r in rows} == texts
