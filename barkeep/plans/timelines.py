@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from barkeep.functions.timestamps import utc_datetime
 from barkeep.operators.dedupe import dedupe_keep_last
 from barkeep.operators.filters import drop_incomplete_bars
+from barkeep.plans.correlations import pair_correlations
 from barkeep.schema import HOURLY, PRICES, WEEKLY
 from barkeep.sources.landed import Landed
 
@@ -74,14 +75,7 @@ def return_correlations(bars: DataFrame) -> DataFrame:
     an_hour_ago = F.lag("hour").over(by_hour) + F.expr("INTERVAL 1 HOUR")
     change = F.ln("Close") - F.ln(F.lag("Close").over(by_hour))
     returns = closes.select("Instrument", "hour", F.when(an_hour_ago == F.col("hour"), change).alias("change"))
-    returns = returns.where("change IS NOT NULL").checkpoint()
-    a, b = (returns.select("hour", F.col("Instrument").alias(f"instrument_{x}"), F.col("change").alias(x)) for x in "ab")
-    steady = [F.max(x) - F.min(x) < 1e-12 for x in "ab"]
-    correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("a", "b")))
-    pairs = a.join(b, "hour").where("instrument_a < instrument_b").groupBy("instrument_a", "instrument_b")
-    return pairs.agg(
-        F.count("*").alias("hours"), F.when(~(steady[0] | steady[1]), correlation).alias("correlation")
-    ).where("hours >= 2")
+    return pair_correlations(returns.where("change IS NOT NULL"))
 
 
 def outage_gaps(table: DataFrame, repaired: DataFrame) -> DataFrame:
