@@ -1,8 +1,9 @@
 """Documents linked by the Jaccard similarity of their word shingles, exactly and without comparing all pairs.
 
 Two similar sets share a token among the first few of each, whatever common order the tokens are put in. The first
-order, rare tokens first, serves as an index. Pairs it proposes must also share such a token under the
-other orders before their sets are compared.
+order, rare tokens first, serves as an index. Sets of about equal size must even share many of these tokens, which few
+sets do by chance. Pairs that do, and whose sketches allow a link, must also share a first token under the other orders
+before their sets are compared. Whole sets are read and sent around only for pairs that pass the sketches.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.llm.components import connected_components, intermediate, written
@@ -82,13 +83,13 @@ def link_similar(docs: DataFrame) -> DataFrame:
     """
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    schema = f"doc_id long, n_shingles int, digest binary, frequent binary, {_SKETCH_FIELDS}"
+    schema = f"doc_id long, n_shingles int, digest binary, parity binary, frequent binary, {_SKETCH_FIELDS}"
     spark = docs.sparkSession
     with intermediate(spark):
         profiles = written(rows.mapInArrow(_profile, schema), "profiles")
         frequent = _frequent_tokens(profiles)
         known = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        same = {"size": "n_shingles"} | {name: name for name in _SKETCH_NAMES}
+        same = {"size": "n_shingles", "parity": "parity"} | {name: name for name in _SKETCH_NAMES}
         nodes = known.groupBy("digest").agg(F.min("doc_id").alias("node"), *[F.first(c).alias(name) for name, c in same.items()])
         nodes = written(nodes, "nodes", keep=True)
         profiles = profiles.where("n_shingles >= 0").join(nodes.select("digest", "node"), "digest", "left")
@@ -143,12 +144,13 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _profile_rows(ids: pa.Array, sets: list, frequent: list, sizes: list | None = None) -> pa.RecordBatch:
     digests = [hashlib.blake2b(tokens.tobytes(), digest_size=16).digest() for tokens in sets]
-    columns = [ids, pa.array(sizes or [len(s) for s in sets], pa.int32()), pa.array(digests), pa.array(frequent, pa.binary())]
+    bodies = [digests, [parity_bits(tokens) for tokens in sets], frequent]
+    columns = [ids, pa.array(sizes or [len(s) for s in sets], pa.int32()), *(pa.array(body, pa.binary()) for body in bodies)]
     width = 64 * len(_SKETCH_NAMES)
     bits = [np.bincount((s >> np.uint64(7)).astype(np.int64) % width, minlength=width) & 1 for s in sets]
     sketch = np.packbits(np.array(bits, np.uint8).reshape(-1, width), axis=1).view(np.int64)
     columns += [pa.array(np.ascontiguousarray(column)) for column in sketch.T]
-    return pa.record_batch(columns, names=["doc_id", "n_shingles", "digest", "frequent", *_SKETCH_NAMES])
+    return pa.record_batch(columns, names=["doc_id", "n_shingles", "digest", "parity", "frequent", *_SKETCH_NAMES])
 
 
 def _count(sets: list[np.ndarray]) -> bytes:
@@ -172,7 +174,7 @@ def _frequent_tokens(profiles: DataFrame) -> np.ndarray:
 
 
 def _prefix_index(rows: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(token, node, holders) for first tokens that two or more different sets of similar size have.
+    """(token, node, size, holders) for first tokens that two or more different sets of similar size have.
 
     Equal sets of a task travel once, under their smallest document.
     """
@@ -225,45 +227,58 @@ def _prefix_index(rows: DataFrame, frequent: np.ndarray) -> DataFrame:
             token, node, size = (c[np.lexsort((size, token))] for c in (token, node, size))
             near = (token[1:] == token[:-1]) & (100 * size[:-1].astype(np.int64) >= PERCENT * size[1:].astype(np.int64))
             near = np.append(False, near) | np.append(near, False)
-            token, node = token[near], node[near]
+            token, node, size = token[near], node[near], size[near]
             _, holders = np.unique(token, return_counts=True)
-            found = [token.view(np.int64), node, np.repeat(holders, holders).astype(np.int32)]
-            yield pa.record_batch([pa.array(c) for c in found], names=["token", "node", "holders"])
+            found = [token.view(np.int64), node, size, np.repeat(holders, holders).astype(np.int32)]
+            yield pa.record_batch([pa.array(c) for c in found], names=["token", "node", "size", "holders"])
 
     schema = "bucket int, token binary, node binary, digest binary, size binary"
     packs = rows.mapInArrow(scatter, schema).repartition("bucket").sortWithinPartitions("bucket")
-    return packs.mapInArrow(gather, "token long, node long, holders int")
+    return packs.mapInArrow(gather, "token long, node long, size int, holders int")
 
 
-def _sets(rows: DataFrame, nodes: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(node, size, parity, tokens, firsts) of some documents.
-
-    `parity` is a sketch as wide as the set needs; `firsts` joins the first tokens under the filtering orders.
-    """
+def _sets(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, tokens) of some documents."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            sets = shingle_sets(batch.column("text"))
-            firsts = [b"".join(first_tokens(s, frequent, k).tobytes() for k in range(1, ORDERS) if len(s)) for s in sets]
-            bodies = [[parity_bits(s) for s in sets], [s.tobytes() for s in sets], firsts]
-            columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int32())]
-            columns += [pa.array(body, pa.binary()) for body in bodies]
-            yield pa.record_batch(columns, names=["node", "size", "parity", "tokens", "firsts"])
+            sets = pa.array([tokens.tobytes() for tokens in shingle_sets(batch.column("text"))], pa.binary())
+            yield pa.record_batch([batch.column("doc_id"), sets], names=["node", "tokens"])
 
     nodes = nodes.withColumnRenamed("node", "doc_id")
     if nodes.count() <= BROADCAST_NODES:
         nodes = F.broadcast(nodes)
     chosen = rows.join(nodes, "doc_id", "left_semi")
-    return chosen.mapInArrow(describe, "node long, size int, parity binary, tokens binary, firsts binary")
+    return chosen.mapInArrow(describe, "node long, tokens binary").where(F.length("tokens") > 0)
 
 
 def _stars(index: DataFrame) -> DataFrame:
     """Pairs of each document with the best connected holder of each of its tokens, instead of all pairs of holders."""
     weight = index.groupBy("node").agg(F.sum("holders").alias("weight"))
-    centre = index.join(weight, "node").groupBy("token").agg(F.max(F.struct("weight", -F.col("node"))).alias("best"))
-    centre = centre.select("token", (-F.col("best")[F.lit("col2")]).alias("centre"))
-    pairs = index.join(centre, "token").where("node != centre")
-    return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+    best = F.max(F.struct("weight", -F.col("node"), "size"))
+    centre = index.join(weight, "node").groupBy("token").agg(best.alias("best"))
+    centre = centre.select("token", (-F.col("best")["col2"]).alias("node"), "best.size")
+    pairs = index.alias("x").join(centre.alias("y"), "token").where("x.node != y.node")
+    # Some of the tokens that a document shares with its best centre may have another one, so half of them are enough.
+    return _sharing(pairs, 0.5)
+
+
+def shared_first_tokens(small: Column, large: Column) -> Column:
+    """How many of their first tokens two linked sets of these sizes share at least.
+
+    Up to the k-th token that both have, a set has at most k such tokens and all those that the other lacks.
+    """
+    common = F.ceil(PERCENT * (small + large) / (100 + PERCENT))
+    return common - F.ceil(PERCENT * large / 100) + 1
+
+
+def _sharing(pairs: DataFrame, share: float = 1) -> DataFrame:
+    """The pairs (a, b) among rows x and y of the index that have enough first tokens in common."""
+    nodes, sizes = ([F.col(f"{side}.{name}").cast("long") for side in "xy"] for name in ("node", "size"))
+    columns = {"a": F.least(*nodes), "b": F.greatest(*nodes), "small": F.least(*sizes), "large": F.greatest(*sizes)}
+    counted = pairs.groupBy(*[column.alias(name) for name, column in columns.items()]).count()
+    enough = F.col("count") >= share * shared_first_tokens(F.col("small"), F.col("large"))
+    return counted.where(enough).select("a", "b").distinct()
 
 
 def _may_link(a: str, b: str):
@@ -278,31 +293,39 @@ def _may_link(a: str, b: str):
 
 
 def _pairs_across(index: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """Every pair with a common first token that lies in two components and may be linked."""
+    """Every pair with enough common first tokens that lies in two components and may be linked."""
     labelled = index.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = labelled.drop("holders").join(split.select("token"), "token").join(nodes.drop("digest"), "node")
+    open_ = labelled.drop("holders").join(split.select("token"), "token").join(nodes.select("node", *_SKETCH_NAMES), "node")
     open_ = written(open_, "open")
-    apart = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") < F.col("y.component")) & _may_link("x", "y")
-    pairs = open_.alias("x").join(open_.alias("y"), apart)
-    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    apart = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") < F.col("y.component"))
+    return _sharing(open_.alias("x").join(open_.alias("y"), apart & _may_link("x", "y")))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough. Only the texts of likely pairs are read again."""
-    likely = pairs.join(nodes.alias("x"), F.col("a") == F.col("x.node")).join(nodes.alias("y"), F.col("b") == F.col("y.node"))
-    likely = written(likely.where(_may_link("x", "y")).select("a", "b").distinct(), "likely")
-    chosen = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = written(_sets(rows, written(chosen, "chosen"), frequent), "sets")
+    """The pairs (a, b) whose sets are similar enough. Only the texts of pairs that pass all sketches are read again."""
 
-    def beside(pairs: DataFrame, *columns: str) -> DataFrame:
+    def beside(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
         for side in "ab":
-            own = sets.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
+            own = table.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
             pairs = pairs.join(own, side)
         return pairs
 
-    near = beside(likely, "size", "parity").mapInArrow(_near, "a long, b long")
-    return beside(written(near.distinct(), "near"), "tokens", "firsts").mapInArrow(_compare, "a long, b long")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = zip(*([np.frombuffer(x.as_py(), np.uint64) for x in batch.column(name)] for name in ("tokens_a", "tokens_b")))
+            linked = [_share_in_all_orders(a, b, frequent) and _similar(a, b) for a, b in sets]
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    with intermediate(rows.sparkSession):
+        sketches = nodes.drop("parity", "digest")
+        likely = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.node")).join(sketches.alias("y"), F.col("b") == F.col("y.node"))
+        likely = written(likely.where(_may_link("x", "y")).select("a", "b").distinct(), "likely")
+        near = beside(likely, nodes, "size", "parity").mapInArrow(_near, "a long, b long")
+        near = written(near.distinct(), "near", keep=True)
+    chosen = written(near.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "chosen")
+    sets = written(_sets(rows, chosen), "sets")
+    return beside(near, sets, "tokens").mapInArrow(compare, "a long, b long")
 
 
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -313,20 +336,9 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        columns = [batch.column(name) for name in ("tokens_a", "tokens_b", "firsts_a", "firsts_b")]
-        linked = [
-            _share_in_all_orders(*(np.frombuffer(x.as_py(), np.uint64) for x in row[2:]))
-            and _similar(*(np.frombuffer(x.as_py(), np.uint64) for x in row[:2]))
-            for row in zip(*columns)
-        ]
-        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-
-def _share_in_all_orders(a: np.ndarray, b: np.ndarray) -> bool:
-    parts = zip(a.reshape(ORDERS - 1, -1), b.reshape(ORDERS - 1, -1))
-    return all(len(np.intersect1d(x, y, assume_unique=True)) for x, y in parts)
+def _share_in_all_orders(a: np.ndarray, b: np.ndarray, frequent: np.ndarray) -> bool:
+    firsts = ([first_tokens(tokens, frequent, order) for tokens in (a, b)] for order in range(1, ORDERS))
+    return all(len(np.intersect1d(x, y, assume_unique=True)) for x, y in firsts)
 
 
 def _similar(a: np.ndarray, b: np.ndarray) -> bool:

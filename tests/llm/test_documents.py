@@ -127,6 +127,45 @@ def test_similar_documents_share_a_component(docs, texts):
     assert Counter(r.doc_id for r in kept.collect()) == {None: 2, **{i: 1 for i in (1, 4, 5, 6, 7, 8, 9, 11, 12, 13)}}
 
 
+def test_components_equal_those_of_comparing_all_pairs(spark):
+    draw, rows = random.Random(3), []
+    for family in range(12):
+        base = prose(200 + family, draw.choice([9, 30, 80, 200]))
+        for _ in range(12):
+            words = base[: draw.randint(-(-4 * len(base) // 5), len(base))]
+            for _ in range(draw.randint(0, 1 + len(words) // 50)):
+                words[draw.randrange(len(words))] = f"new{draw.random()}"
+            rows.append((len(rows), words))
+    sets = {i: {tuple(words[k : k + 5]) for k in range(len(words) - 4)} for i, words in rows}
+    want = {i: i for i in sets}
+    for i, a in sets.items():
+        for j, b in sets.items():
+            if i < j and want[i] != want[j] and 100 * len(a & b) >= 80 * len(a | b):
+                low, high = sorted((want[i], want[j]))
+                want = {k: low if component == high else component for k, component in want.items()}
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string").repartition(3)
+    assert {r.doc_id: r.component_id for r in similarity_join.link_similar(docs).collect()} == want
+
+
+def test_whole_sets_are_written_only_for_documents_that_are_much_alike(spark, monkeypatch):
+    draw, passages = random.Random(5), [prose(400 + i, 300) for i in range(20)]
+    rows = [(i, [word for passage in draw.sample(passages, 8) for word in passage]) for i in range(12)]
+    rows.append((12, [*rows[0][1][:-1], "changed"]))
+    sizes, written = [], similarity_join.written
+
+    def recorded(table, name, keep=False):
+        out = written(table, name, keep)
+        if name == "sets":
+            sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(similarity_join, "written", recorded)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in similarity_join.link_similar(docs).collect()}
+    assert found == {i: i % 12 for i in range(13)}
+    assert sum(sizes) == 2
+
+
 def test_different_texts_with_one_id_all_stay(spark):
     rows = [(1, " ".join(prose(seed, 40)), seed) for seed in (20, 21, 22, 20)] + [(2, " ".join(prose(21, 40)), 5)]
     kept = similarity_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, source long"))
